@@ -72,15 +72,26 @@ def sum_units(col: str | Column) -> Column:
     return F.sum(c).cast("bigint")
 
 
-def sql_round_ratio(num_units: str, den: str, places_scale: int) -> str:
-    """DuckDB text for ``num_units / den`` rounded half away from zero.
+def sql_ratio(num: str, den: str, places: int, den_scale: int = 0) -> str:
+    """DuckDB text for ``num / den`` rounded to ``places`` decimals, halves away from zero.
 
-    ``num_units`` must already be an integer expression (the numerator times
-    10**k); the result is divided by ``10**places_scale``. Used by the SQL
-    checks that sit beside the queries.
+    ``num`` may carry up to ``places + den_scale`` decimals and ``den`` up to
+    ``den_scale``; both are turned into exact integers first, so the rounding
+    is done in integer arithmetic. The result is a ``DECIMAL(38, places)``.
+    Used by the SQL checks that sit beside the queries.
     """
-    return (
-        f"(CASE WHEN ({den}) IS NULL OR ({num_units}) IS NULL OR ({den}) = 0 THEN NULL "
-        f"ELSE sign({num_units}) * sign({den}) * "
-        f"((2 * abs({num_units}) + abs({den})) // (2 * abs({den}))) END)"
-    )
+    c = f"CAST(({num}) * {10 ** (places + den_scale)} AS HUGEINT)"
+    n = f"CAST(({den}) * {10 ** den_scale} AS HUGEINT)"
+    unit = f"CAST('{10 ** -places:.{places}f}' AS DECIMAL({places + 1},{places}))"
+    q = f"sign({c}) * sign({n}) * ((2 * abs({c}) + abs({n})) // (2 * abs({n})))"
+    return f"(CASE WHEN ({n}) IS NULL OR ({c}) IS NULL OR ({n}) = 0 THEN NULL ELSE CAST({q} AS DECIMAL(38,0)) * {unit} END)"
+
+
+def sql_money_ratio(num: str, den: str) -> str:
+    """Money over a count, rounded to cents, as ``DECIMAL(28,2)`` in DuckDB."""
+    return f"CAST({sql_ratio(num, den, 2)} AS DECIMAL(28,2))"
+
+
+def sql_share(num: str, den: str, places: int = 4) -> str:
+    """Money over money as a double rounded to ``places``; null unless the divisor is above 0."""
+    return f"(CASE WHEN ({den}) > 0 THEN CAST({sql_ratio(num, den, places, den_scale=2)} AS DOUBLE) END)"

@@ -79,3 +79,18 @@ def dropped_rows(orders: DataFrame, customer_ids: DataFrame, product_ids: DataFr
         .when(F.col("_kp").isNull(), "unknown_product")
     )
     return tagged.select(*cols, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# SQL check for DuckDB over the raw tables: the order rows the fact drops.
+UNMATCHED_ORDER_LINES_SQL = """
+SELECT * FROM (
+    SELECT o.order_id, o.customer_id, o.product_id, o.quantity, o.order_date,
+           CASE WHEN o.order_date IS NULL THEN 'null_date'
+                WHEN o.customer_id IS NULL THEN 'null_customer'
+                WHEN c.customer_id IS NULL THEN 'unknown_customer'
+                WHEN o.product_id IS NULL THEN 'null_product'
+                WHEN p.product_id IS NULL THEN 'unknown_product' END AS reason
+    FROM order_lines o
+    LEFT JOIN (SELECT DISTINCT customer_id FROM customers) c ON o.customer_id = c.customer_id
+    LEFT JOIN (SELECT DISTINCT product_id FROM products) p ON o.product_id = p.product_id
+) WHERE reason IS NOT NULL"""

@@ -95,3 +95,40 @@ def bronze_quality_report(customers: DataFrame, products: DataFrame, order_lines
             )
         )
     )
+
+
+def _sql_conflicts(table: str, id_col: str) -> str:
+    return f"""(SELECT count(*) FROM {table} t JOIN (
+        SELECT {id_col} FROM (SELECT DISTINCT * FROM {table}) GROUP BY {id_col} HAVING count(*) > 1
+    ) k ON t.{id_col} IS NOT DISTINCT FROM k.{id_col})"""
+
+
+def _sql_repeats(table: str) -> str:
+    return f"((SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})))"
+
+
+# SQL check for DuckDB over the raw tables: the sixteen rule counts.
+BRONZE_QUALITY_REPORT_SQL = f"""
+WITH kc AS (SELECT DISTINCT customer_id FROM customers),
+     kp AS (SELECT DISTINCT product_id FROM products),
+     o AS (
+        SELECT o.*, kc.customer_id AS kc, kp.product_id AS kp FROM order_lines o
+        LEFT JOIN kc ON o.customer_id = kc.customer_id LEFT JOIN kp ON o.product_id = kp.product_id
+     )
+SELECT 'customers' AS table_name, 'null_id' AS check_name,
+       (SELECT count(*) FROM customers WHERE customer_id IS NULL) AS failing_rows
+UNION ALL SELECT 'customers', 'repeated_row', {_sql_repeats("customers")}
+UNION ALL SELECT 'customers', 'conflicting_id', {_sql_conflicts("customers", "customer_id")}
+UNION ALL SELECT 'products', 'null_id', (SELECT count(*) FROM products WHERE product_id IS NULL)
+UNION ALL SELECT 'products', 'repeated_row', {_sql_repeats("products")}
+UNION ALL SELECT 'products', 'conflicting_id', {_sql_conflicts("products", "product_id")}
+UNION ALL SELECT 'products', 'null_price', (SELECT count(*) FROM products WHERE price IS NULL)
+UNION ALL SELECT 'order_lines', 'null_id', (SELECT count(*) FROM order_lines WHERE order_id IS NULL)
+UNION ALL SELECT 'order_lines', 'repeated_row', {_sql_repeats("order_lines")}
+UNION ALL SELECT 'order_lines', 'null_customer', (SELECT count(*) FROM o WHERE customer_id IS NULL)
+UNION ALL SELECT 'order_lines', 'unknown_customer', (SELECT count(*) FROM o WHERE customer_id IS NOT NULL AND kc IS NULL)
+UNION ALL SELECT 'order_lines', 'null_product', (SELECT count(*) FROM o WHERE product_id IS NULL)
+UNION ALL SELECT 'order_lines', 'unknown_product', (SELECT count(*) FROM o WHERE product_id IS NOT NULL AND kp IS NULL)
+UNION ALL SELECT 'order_lines', 'null_date', (SELECT count(*) FROM o WHERE order_date IS NULL)
+UNION ALL SELECT 'order_lines', 'null_quantity', (SELECT count(*) FROM o WHERE quantity IS NULL)
+UNION ALL SELECT 'order_lines', 'nonpositive_quantity', (SELECT count(*) FROM o WHERE quantity <= 0)"""

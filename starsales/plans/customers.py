@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsales.functions import calendar as cal
-from starsales.functions.money import money_ratio, round_ratio, sum_money, sum_units
+from starsales.functions.money import money_ratio, round_ratio, sql_money_ratio, sql_ratio, sum_money, sum_units
 from starsales.operators.topk import top_per_group
 from starsales.plans.reports import inactive_flag
-from starsales.plans.star import Star, with_period
+from starsales.plans.star import Star, over_star, with_period
 
 
 def _per_customer(sales: DataFrame) -> DataFrame:
@@ -97,3 +97,56 @@ def inactive_customers_by_city(dim_customer: DataFrame, as_of: dt.date | str | N
         F.col("inactive_customers").cast("bigint").alias("inactive_customers"),
         round_ratio(F.col("inactive_customers"), F.col("customers"), 4).cast("double").alias("inactive_share"),
     ).orderBy(F.asc_nulls_last("city"))
+
+
+# SQL checks for DuckDB over the raw tables.
+CUSTOMER_SPEND_SUMMARY_SQL = over_star(f"""
+, per AS (
+    SELECT customer_key, CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_spent, count(DISTINCT order_id) AS n,
+           CAST(sum(quantity_sold) AS BIGINT) AS total_quantity, min(order_date) AS first_sale_date,
+           max(order_date) AS last_sale_date
+    FROM sales GROUP BY customer_key
+)
+SELECT c.customer_id, c.name, c.city, per.total_spent, coalesce(per.n, 0) AS total_orders, per.total_quantity,
+       {sql_money_ratio("per.total_spent", "coalesce(per.n, 0)")} AS avg_ticket, per.first_sale_date, per.last_sale_date
+FROM dim_customer c LEFT JOIN per ON c.customer_key = per.customer_key""")
+
+TOP_CUSTOMERS_BY_CITY_SQL = over_star("""
+, per AS (
+    SELECT customer_key, customer_id, city, CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_spent,
+           count(DISTINCT order_id) AS total_orders
+    FROM sales GROUP BY customer_key, customer_id, city
+)
+, r AS (
+    SELECT per.*, row_number() OVER (PARTITION BY city ORDER BY total_spent DESC NULLS LAST, customer_id) AS rank
+    FROM per
+)
+SELECT r.city, CAST(r.rank AS INTEGER) AS rank, r.customer_id, c.name, r.total_spent, r.total_orders
+FROM r JOIN dim_customer c ON r.customer_key = c.customer_key WHERE r.rank <= 3""")
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = over_star("""
+, a AS (SELECT year_month, count(DISTINCT customer_key) AS active_customers FROM sales GROUP BY year_month)
+, f AS (SELECT customer_key, min(year_month) AS year_month FROM sales GROUP BY customer_key)
+, n AS (SELECT year_month, count(*) AS new_customers FROM f GROUP BY year_month)
+SELECT a.year_month, a.active_customers, coalesce(n.new_customers, 0) AS new_customers,
+       a.active_customers - coalesce(n.new_customers, 0) AS returning_customers
+FROM a LEFT JOIN n ON a.year_month = n.year_month""")
+
+SIGNUP_COHORTS_SQL = over_star(f"""
+, b AS (SELECT DISTINCT customer_key FROM sales)
+, g AS (
+    SELECT strftime(c.created_at, '%Y-%m') AS year_month, count(*) AS signups, count(b.customer_key) AS buyers
+    FROM dim_customer c LEFT JOIN b ON c.customer_key = b.customer_key GROUP BY 1
+)
+SELECT year_month, signups, buyers, CAST({sql_ratio("buyers", "signups", 4)} AS DOUBLE) AS buyer_share FROM g""")
+
+INACTIVE_CUSTOMERS_BY_CITY_SQL = over_star(f"""
+, g AS (
+    SELECT city, count(*) AS customers,
+           count(*) FILTER (WHERE last_order_date IS NULL
+                            OR last_order_date < CAST(DATE '2026-01-01' - INTERVAL 3 MONTH AS DATE)) AS inactive_customers
+    FROM dim_customer GROUP BY city
+)
+SELECT city, customers, inactive_customers,
+       CAST({sql_ratio("inactive_customers", "customers", 4)} AS DOUBLE) AS inactive_share
+FROM g""")

@@ -14,9 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsales.functions import calendar as cal
-from starsales.functions.money import money_ratio, round_ratio_decimals, share, sum_money, sum_units
+from starsales.functions.money import (
+    money_ratio,
+    round_ratio_decimals,
+    share,
+    sql_money_ratio,
+    sql_ratio,
+    sql_share,
+    sum_money,
+    sum_units,
+)
 from starsales.operators.topk import top_per_group
-from starsales.plans.star import Star, with_period
+from starsales.plans.star import Star, over_star, with_period
 from starsales.schemas import FACT_COLUMNS, MONEY_TOTAL
 
 
@@ -260,3 +269,119 @@ def revenue_reconciliation(star: Star) -> DataFrame:
         "fact_total",
         (F.col("breakdown_total") == F.col("fact_total")).alias("matches"),
     )
+
+
+# SQL checks for DuckDB over the raw tables.
+_SUMS = """CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue,
+           CAST(sum(quantity_sold) AS BIGINT) AS total_quantity, count(DISTINCT order_id) AS total_orders"""
+
+_KPI_SELECT = f"""
+SELECT total_revenue, total_orders, total_quantity, {sql_money_ratio("total_revenue", "total_orders")} AS avg_ticket
+FROM g"""
+
+SALES_KPIS_SQL = over_star(f", g AS (SELECT {_SUMS} FROM sales)" + _KPI_SELECT)
+
+FILTERED_SALES_KPIS_SQL = over_star(
+    f""", g AS (SELECT {_SUMS} FROM sales
+    WHERE order_date BETWEEN DATE '2025-01-01' AND DATE '2025-06-30' AND category IN ('Informática', 'Celulares'))"""
+    + _KPI_SELECT
+)
+
+FILTER_SALES_SQL = over_star("""
+SELECT date_key, customer_key, product_key, order_id, quantity_sold, unit_price, total_revenue FROM sales
+WHERE order_date BETWEEN DATE '2025-01-01' AND DATE '2025-06-30' AND category IN ('Informática', 'Celulares')""")
+
+CATEGORY_PROFILE_SQL = over_star(f"""
+, g AS (
+    SELECT category, CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue, count(DISTINCT order_id) AS total_orders
+    FROM sales GROUP BY category
+)
+, t AS (SELECT CAST(sum(total_revenue) AS DECIMAL(28,2)) AS grand_total FROM sales)
+, s AS (SELECT min(total_revenue) AS smallest FROM g)
+SELECT category, total_revenue, total_orders, {sql_money_ratio("total_revenue", "total_orders")} AS avg_ticket,
+       {sql_share("total_revenue", "grand_total")} AS revenue_share,
+       {sql_share("total_revenue", "smallest")} AS revenue_multiple
+FROM g, t, s""")
+
+CITY_REVENUE_SHARE_SQL = over_star(f"""
+, g AS (SELECT city, CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue FROM sales GROUP BY city)
+, t AS (SELECT CAST(sum(total_revenue) AS DECIMAL(28,2)) AS grand_total FROM sales)
+SELECT city, total_revenue, {sql_share("total_revenue", "grand_total")} AS revenue_share FROM g, t""")
+
+MONTHLY_CATEGORY_SALES_SQL = over_star(f"""
+SELECT year_month, category, {_SUMS} FROM sales GROUP BY year_month, category""")
+
+MONTHLY_CITY_SALES_SQL = over_star(f"""
+, g AS (
+    SELECT year_month, city, CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue,
+           count(DISTINCT order_id) AS total_orders
+    FROM sales GROUP BY year_month, city
+)
+SELECT year_month, city, total_revenue, total_orders, {sql_money_ratio("total_revenue", "total_orders")} AS avg_ticket
+FROM g""")
+
+CATEGORY_CITY_REVENUE_SQL = over_star(f"""
+, g AS (
+    SELECT category, city, CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue,
+           count(DISTINCT order_id) AS total_orders
+    FROM sales GROUP BY category, city
+)
+, t AS (SELECT CAST(sum(total_revenue) AS DECIMAL(28,2)) AS grand_total FROM sales)
+SELECT category, city, total_revenue, total_orders, {sql_share("total_revenue", "grand_total")} AS revenue_share
+FROM g, t""")
+
+SALES_BY_WEEKDAY_SQL = over_star(f"""
+SELECT dayname(order_date) AS day_of_week, dayofweek(order_date) IN (0, 6) AS is_weekend, {_SUMS},
+       count(DISTINCT order_date) AS sales_days
+FROM sales GROUP BY 1, 2""")
+
+
+def _period_growth_sql(keys: str, index: str) -> str:
+    growth = sql_ratio("g.total_revenue - p.total_revenue", "p.total_revenue", 4, den_scale=2)
+    return over_star(f"""
+, g AS (SELECT {keys}, {index} AS idx, {_SUMS} FROM sales GROUP BY {keys})
+SELECT {", ".join("g." + k.strip() for k in keys.split(","))}, g.total_revenue, g.total_quantity, g.total_orders,
+       CAST({growth} AS DOUBLE) AS revenue_growth_pct
+FROM g LEFT JOIN g p ON p.idx = g.idx - 1""")
+
+
+QUARTERLY_SALES_SQL = _period_growth_sql("year, quarter", "year * 4 + quarter - 1")
+YEARLY_SALES_GROWTH_SQL = _period_growth_sql("year", "year")
+
+DAILY_SALES_SQL = over_star(f"""
+, d AS (SELECT order_date, {_SUMS} FROM sales GROUP BY order_date)
+SELECT d.order_date, d.total_revenue, d.total_quantity, d.total_orders,
+       CAST(sum(x.total_revenue) AS DECIMAL(28,2)) AS revenue_7d
+FROM d JOIN d x ON x.order_date BETWEEN d.order_date - 6 AND d.order_date
+GROUP BY d.order_date, d.total_revenue, d.total_quantity, d.total_orders""")
+
+TOP_CATEGORY_BY_MONTH_SQL = over_star(f"""
+, g AS (
+    SELECT year_month, category, CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue
+    FROM sales GROUP BY year_month, category
+)
+, m AS (SELECT year_month, CAST(sum(total_revenue) AS DECIMAL(28,2)) AS month_total FROM g GROUP BY year_month)
+, r AS (
+    SELECT g.*, row_number() OVER (PARTITION BY year_month
+                                   ORDER BY total_revenue DESC NULLS LAST, category ASC NULLS LAST) AS rn
+    FROM g
+)
+SELECT r.year_month, r.category, r.total_revenue, {sql_share("r.total_revenue", "m.month_total")} AS revenue_share
+FROM r JOIN m ON r.year_month = m.year_month WHERE rn = 1""")
+
+
+def _breakdown_sql(name: str, key: str) -> str:
+    return f"""SELECT '{name}' AS breakdown, CAST(sum(s) AS DECIMAL(28,2)) AS breakdown_total FROM
+        (SELECT sum(total_revenue) AS s FROM sales GROUP BY {key})"""
+
+
+REVENUE_RECONCILIATION_SQL = over_star(f"""
+, b AS (
+    {_breakdown_sql("category", "category")} UNION ALL
+    {_breakdown_sql("city", "city")} UNION ALL
+    {_breakdown_sql("year_month", "year_month")} UNION ALL
+    {_breakdown_sql("customer", "customer_key")} UNION ALL
+    {_breakdown_sql("product", "product_key")}
+)
+, t AS (SELECT CAST(sum(total_revenue) AS DECIMAL(28,2)) AS fact_total FROM sales)
+SELECT breakdown, breakdown_total, fact_total, breakdown_total = fact_total AS matches FROM b, t""")

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsales.functions import calendar as cal
-from starsales.functions.money import round_ratio, sum_units
+from starsales.functions.money import round_ratio, sql_ratio, sum_units
 from starsales.operators.topk import top_per_group
-from starsales.plans.star import Star
+from starsales.plans.star import Star, over_star
 
 WINDOW_MONTHS = 6
 
@@ -176,3 +176,86 @@ def growth_vs_category(star: Star, months: int = WINDOW_MONTHS) -> DataFrame:
         cat_pct.alias("category_growth_pct"),
         (F.col("growth_pct") - cat_pct).alias("pct_gap"),
     )
+
+
+# SQL checks for DuckDB over the raw tables.
+_WINDOW_CTE = """
+, latest AS (SELECT max(order_date) AS latest FROM sales)
+, growth_window AS (
+    SELECT CAST(date_trunc('month', last_day(CAST(latest - INTERVAL 1 MONTH AS DATE)) - INTERVAL 6 MONTH) AS DATE)
+               AS window_start,
+           last_day(CAST(latest - INTERVAL 1 MONTH AS DATE)) AS window_end
+    FROM latest
+)"""
+
+
+def _growth_cte(key: str) -> str:
+    return _WINDOW_CTE + f"""
+, per_month AS (
+    SELECT {key}, year_month, sum(quantity_sold) AS qty
+    FROM sales, growth_window WHERE order_date BETWEEN window_start AND window_end
+    GROUP BY {key}, year_month
+)
+, lagged AS (
+    SELECT {key}, lag(year_month) OVER (PARTITION BY {key} ORDER BY year_month) AS month_from,
+           year_month AS month_to, lag(qty) OVER (PARTITION BY {key} ORDER BY year_month) AS prev_qty, qty AS qty_to
+    FROM per_month
+)
+, growth AS (
+    SELECT {key}, month_from, month_to, CAST(coalesce(prev_qty, 0) AS BIGINT) AS qty_from, CAST(qty_to AS BIGINT) AS qty_to,
+           CAST(qty_to - coalesce(prev_qty, 0) AS BIGINT) AS growth_absolute,
+           CASE WHEN prev_qty <> 0 THEN CAST(qty_to - coalesce(prev_qty, 0) AS DOUBLE) / CAST(prev_qty AS DOUBLE) END
+               AS growth_pct
+    FROM lagged WHERE month_from IS NOT NULL
+)"""
+
+
+_ROUNDED_PCT_SQL = f"CASE WHEN growth_pct IS NOT NULL THEN CAST({sql_ratio('growth_absolute', 'qty_from', 4)} AS DOUBLE) END"
+
+GROWTH_WINDOW_SQL = over_star(_WINDOW_CTE + "\nSELECT window_start, window_end FROM growth_window")
+
+PRODUCT_MONTHLY_GROWTH_SQL = over_star(
+    _growth_cte("product_key")
+    + "\nSELECT product_key, month_from, month_to, qty_from, qty_to, growth_absolute, growth_pct FROM growth"
+)
+
+CATEGORY_MONTHLY_GROWTH_SQL = over_star(
+    _growth_cte("category")
+    + "\nSELECT category, month_from, month_to, qty_from, qty_to, growth_absolute, growth_pct FROM growth"
+)
+
+TOP_GROWTH_PRODUCTS_SQL = over_star(_growth_cte("product_key") + f"""
+, ranked AS (
+    SELECT p.product_id, p.name, g.*,
+           row_number() OVER (PARTITION BY g.month_to ORDER BY g.growth_absolute DESC, p.product_id) AS rn
+    FROM growth g JOIN dim_product p ON g.product_key = p.product_key
+    WHERE g.growth_absolute > 0
+)
+SELECT product_id, name, month_from, month_to, qty_from, qty_to, growth_absolute,
+       {_ROUNDED_PCT_SQL} AS growth_pct, CAST(rn AS INTEGER) AS rn
+FROM ranked WHERE rn = 1""")
+
+TOP_GROWTH_BY_PCT_SQL = over_star(_growth_cte("product_key") + f"""
+, ranked AS (
+    SELECT p.product_id, p.name, g.*,
+           row_number() OVER (PARTITION BY g.month_to
+                              ORDER BY g.growth_pct DESC, g.growth_absolute DESC, p.product_id) AS rn
+    FROM growth g JOIN dim_product p ON g.product_key = p.product_key
+    WHERE g.qty_from >= 10 AND g.growth_pct > 0
+)
+SELECT product_id, name, month_from, month_to, qty_from, qty_to, growth_absolute, {_ROUNDED_PCT_SQL} AS growth_pct
+FROM ranked WHERE rn = 1""")
+
+GROWTH_VS_CATEGORY_SQL = over_star(_growth_cte("product_key") + """
+, cat_month AS (SELECT category, year_month, sum(quantity_sold) AS units FROM sales GROUP BY category, year_month)
+, j AS (
+    SELECT p.product_id, p.category, g.month_from, g.month_to, g.growth_pct,
+           CAST(coalesce(f.units, 0) AS BIGINT) AS qf, CAST(coalesce(t.units, 0) AS BIGINT) AS qt
+    FROM growth g JOIN dim_product p ON g.product_key = p.product_key
+    LEFT JOIN cat_month f ON f.category IS NOT DISTINCT FROM p.category AND f.year_month = g.month_from
+    LEFT JOIN cat_month t ON t.category IS NOT DISTINCT FROM p.category AND t.year_month = g.month_to
+)
+SELECT product_id, category, month_from, month_to, growth_pct, qf AS category_qty_from, qt AS category_qty_to,
+       CASE WHEN qf <> 0 THEN CAST(qt - qf AS DOUBLE) / CAST(qf AS DOUBLE) END AS category_growth_pct,
+       growth_pct - CASE WHEN qf <> 0 THEN CAST(qt - qf AS DOUBLE) / CAST(qf AS DOUBLE) END AS pct_gap
+FROM j""")

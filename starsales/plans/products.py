@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsales.functions.money import sum_money, sum_units
 from starsales.operators.topk import top_per_group
-from starsales.plans.star import Star
+from starsales.plans.star import Star, over_star
 
 
 def product_sales_summary(star: Star) -> DataFrame:
@@ -41,3 +41,29 @@ def top_products_by_category(star: Star, n: int = 5) -> DataFrame:
     return top.join(names, "product_key", "left").select(
         "category", F.col("rank").cast("int").alias("rank"), "product_id", "name", "total_revenue", "total_quantity"
     )
+
+
+# SQL checks for DuckDB over the raw tables.
+PRODUCT_SALES_SUMMARY_SQL = over_star("""
+, per AS (
+    SELECT product_key, CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue,
+           CAST(sum(quantity_sold) AS BIGINT) AS total_quantity, count(DISTINCT order_id) AS total_orders,
+           count(DISTINCT customer_key) AS buyers
+    FROM sales GROUP BY product_key
+)
+SELECT p.product_id, p.name, p.category, per.total_revenue, per.total_quantity,
+       coalesce(per.total_orders, 0) AS total_orders, coalesce(per.buyers, 0) AS buyers
+FROM dim_product p LEFT JOIN per ON p.product_key = per.product_key""")
+
+TOP_PRODUCTS_BY_CATEGORY_SQL = over_star("""
+, per AS (
+    SELECT product_key, product_id, category, CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue,
+           CAST(sum(quantity_sold) AS BIGINT) AS total_quantity
+    FROM sales GROUP BY product_key, product_id, category
+)
+, r AS (
+    SELECT per.*, row_number() OVER (PARTITION BY category ORDER BY total_revenue DESC NULLS LAST, product_id) AS rank
+    FROM per
+)
+SELECT r.category, CAST(r.rank AS INTEGER) AS rank, r.product_id, p.name, r.total_revenue, r.total_quantity
+FROM r JOIN dim_product p ON r.product_key = p.product_key WHERE r.rank <= 5""")

@@ -18,17 +18,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsales.functions.money import money_ratio, sum_money, sum_units
-from starsales.plans.star import Star, with_period
-
-
-def order_totals(group_cols: list[str]) -> list:
-    """Revenue, distinct orders and units of a group, as aggregate columns."""
-    return [
-        sum_money("total_revenue").alias("total_revenue"),
-        F.count_distinct("order_id").alias("total_orders"),
-        sum_units("quantity_sold").alias("total_quantity"),
-    ]
+from starsales.functions.money import money_ratio, sql_money_ratio, sum_money, sum_units
+from starsales.plans.star import Star, over_star, with_period
 
 
 def top_customers(star: Star, n: int = 10) -> DataFrame:
@@ -113,3 +104,42 @@ def inactive_customers(dim_customer: DataFrame, as_of: dt.date | str | None = No
         .select("customer_id", "name", "email", "city", "last_order_date")
         .orderBy(F.desc_nulls_last("last_order_date"), F.asc("customer_id"))
     )
+
+
+# SQL checks for DuckDB over the raw tables, one per report above.
+TOP_CUSTOMERS_SQL = over_star(f"""
+, per AS (
+    SELECT customer_key, customer_id, CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_spent,
+           count(DISTINCT order_id) AS total_orders
+    FROM sales GROUP BY customer_key, customer_id
+)
+SELECT per.customer_id, c.name, per.total_spent, per.total_orders,
+       {sql_money_ratio("per.total_spent", "per.total_orders")} AS avg_ticket
+FROM per JOIN dim_customer c ON per.customer_key = c.customer_key
+ORDER BY per.total_spent DESC NULLS LAST, per.customer_id
+LIMIT 10""")
+
+SALES_BY_CATEGORY_SQL = over_star(f"""
+, g AS (
+    SELECT category, CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue,
+           CAST(sum(quantity_sold) AS BIGINT) AS total_quantity
+    FROM sales GROUP BY category
+)
+SELECT category, total_revenue, total_quantity, {sql_money_ratio("total_revenue", "total_quantity")} AS avg_price
+FROM g""")
+
+AVG_TICKET_BY_CITY_SQL = over_star(f"""
+, g AS (
+    SELECT city, CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue, count(DISTINCT order_id) AS total_orders
+    FROM sales GROUP BY city
+)
+SELECT city, total_revenue, total_orders, {sql_money_ratio("total_revenue", "total_orders")} AS avg_ticket FROM g""")
+
+MONTHLY_SALES_SQL = over_star("""
+SELECT year_month, CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue,
+       CAST(sum(quantity_sold) AS BIGINT) AS total_quantity, count(DISTINCT order_id) AS total_orders
+FROM sales GROUP BY year_month""")
+
+INACTIVE_CUSTOMERS_SQL = over_star("""
+SELECT customer_id, name, email, city, last_order_date FROM dim_customer
+WHERE last_order_date IS NULL OR last_order_date < CAST(DATE '2026-01-01' - INTERVAL 3 MONTH AS DATE)""")

@@ -66,3 +66,71 @@ def with_period(sales: DataFrame) -> DataFrame:
     return sales.withColumn("year_month", cal.year_month(d)).withColumn("year", F.year(d).cast("bigint")).withColumn(
         "quarter", F.quarter(d).cast("bigint")
     )
+
+
+# SQL for DuckDB over the raw tables (registered as views under their names)
+# that builds the same star; the checks beside each report start from it.
+STAR_SQL_CTES = """
+dim_product AS (
+    SELECT CAST(row_number() OVER (ORDER BY product_id) AS BIGINT) AS product_key,
+           product_id, name, category, CAST(price AS DECIMAL(10,2)) AS current_price
+    FROM products
+),
+unique_customers AS (
+    SELECT DISTINCT customer_id, name, email, city, created_at FROM customers
+),
+last_orders AS (
+    SELECT customer_id, max(order_date) AS last_order_date
+    FROM order_lines WHERE customer_id IS NOT NULL GROUP BY customer_id
+),
+dim_customer AS (
+    SELECT CAST(row_number() OVER (ORDER BY u.customer_id) AS BIGINT) AS customer_key,
+           u.customer_id, u.name, u.email, u.city, u.created_at, l.last_order_date
+    FROM unique_customers u LEFT JOIN last_orders l ON u.customer_id = l.customer_id
+),
+sales AS (
+    SELECT CAST(year(o.order_date) * 10000 + month(o.order_date) * 100 + day(o.order_date) AS BIGINT) AS date_key,
+           c.customer_key, p.product_key, o.order_id, o.quantity AS quantity_sold,
+           p.current_price AS unit_price,
+           CAST(o.quantity * p.current_price AS DECIMAL(18,2)) AS total_revenue,
+           o.order_date, o.customer_id, o.product_id, c.city, p.category,
+           strftime(o.order_date, '%Y-%m') AS year_month,
+           CAST(year(o.order_date) AS BIGINT) AS year, CAST(quarter(o.order_date) AS BIGINT) AS quarter
+    FROM order_lines o
+    JOIN dim_customer c ON o.customer_id = c.customer_id
+    JOIN dim_product p ON o.product_id = p.product_id
+    WHERE o.order_date IS NOT NULL
+)"""
+
+
+def over_star(body: str) -> str:
+    """A full DuckDB statement: the star's CTEs followed by ``body``.
+
+    ``body`` either starts with more CTEs (``, name AS (...)``) or is the
+    final ``SELECT``.
+    """
+    sep = "" if body.lstrip().startswith(",") else "\n"
+    return "WITH " + STAR_SQL_CTES + sep + body
+
+
+DIM_PRODUCT_SQL = over_star("SELECT product_key, product_id, name, category, current_price FROM dim_product")
+DIM_CUSTOMER_SQL = over_star(
+    "SELECT customer_key, customer_id, name, email, city, created_at, last_order_date FROM dim_customer"
+)
+FACT_SALES_SQL = over_star(
+    "SELECT date_key, customer_key, product_key, order_id, quantity_sold, unit_price, total_revenue FROM sales"
+)
+DIM_DATE_SQL = """
+WITH bounds AS (
+    SELECT coalesce(CAST(min(order_date) - INTERVAL 12 MONTH AS DATE), DATE '2026-01-01') AS lo,
+           coalesce(CAST(max(order_date) + INTERVAL 60 MONTH AS DATE), DATE '2026-01-01') AS hi
+    FROM order_lines
+),
+days AS (
+    SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM bounds
+)
+SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS BIGINT) AS date_key, d AS full_date,
+       CAST(year(d) AS BIGINT) AS year, CAST(quarter(d) AS BIGINT) AS quarter, CAST(month(d) AS BIGINT) AS month,
+       strftime(d, '%Y-%m') AS year_month, dayname(d) AS day_of_week, CAST(day(d) AS BIGINT) AS day_of_month,
+       dayofweek(d) IN (0, 6) AS is_weekend
+FROM days"""
