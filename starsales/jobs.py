@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starsales.plans import approx, customers, dashboard, growth, models, products, reports
 from starsales.plans.star import star_from_raw
 from starsales.operators import dims, fact, quality
-from starsales.sources.raw import read_raw
+from starsales.sources import landing
+from starsales.sources.raw import read_raw, read_table
 
 # Reporting date of the standard run: the first day after the bulk order
 # history, which ends on 2025-12-31.
@@ -240,3 +241,22 @@ def revenue_forecast(spark: SparkSession, raw_dir: str, horizon: int = 3) -> Dat
 
 def churn_risk(spark: SparkSession, raw_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     return models.churn_risk(star_from_raw(spark, raw_dir), as_of)
+
+
+# --- landed CSV files ---------------------------------------------------------
+
+
+def ingest_order_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return landing.ingest(read_table(spark, raw_dir, "landing_lines"), "orders")
+
+
+def ingest_product_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return landing.ingest(read_table(spark, raw_dir, "landing_lines"), "products")
+
+
+def ingest_customer_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return landing.ingest(read_table(spark, raw_dir, "landing_lines"), "customers")
+
+
+def landing_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return landing.rejects(read_table(spark, raw_dir, "landing_lines"))
