@@ -18,6 +18,7 @@ from starsales.plans.star import star_from_raw
 from starsales.operators import dims, fact, quality
 from starsales.sources import landing
 from starsales.sources.raw import read_raw, read_table
+from starsales.streaming import feed
 
 # Reporting date of the standard run: the first day after the bulk order
 # history, which ends on 2025-12-31.
@@ -260,3 +261,38 @@ def ingest_customer_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def landing_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
     return landing.rejects(read_table(spark, raw_dir, "landing_lines"))
+
+
+# --- order stream -------------------------------------------------------------
+# Each job runs the feed stream into a fresh folder under the cluster's
+# checkpoint folder (or resumes ``work_dir``) and reads its result.
+
+
+def incremental_fact_load(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
+    return feed.appended_fact(feed.run_from_raw(spark, raw_dir, work_dir))
+
+
+def skipped_feed_rows(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
+    return feed.skipped_rows(feed.run_from_raw(spark, raw_dir, work_dir))
+
+
+def unmatched_feed_rows(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
+    return feed.unmatched_rows(feed.run_from_raw(spark, raw_dir, work_dir))
+
+
+def customer_recency_merge(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
+    return feed.merged_customers(feed.run_from_raw(spark, raw_dir, work_dir))
+
+
+def live_monthly_sales(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
+    return feed.live_monthly(feed.run_from_raw(spark, raw_dir, work_dir))
+
+
+def live_sales_kpis(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
+    return feed.live_kpis(feed.run_from_raw(spark, raw_dir, work_dir))
+
+
+def live_inactive_customers(
+    spark: SparkSession, raw_dir: str, as_of: dt.date = STREAM_REPORT_DATE, work_dir: str | None = None
+) -> DataFrame:
+    return feed.live_inactive(feed.run_from_raw(spark, raw_dir, work_dir), as_of)
