@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starsales.plans import approx, customers, dashboard, growth, models, products, reports
 from starsales.plans.star import star_from_raw
 from starsales.operators import dims, fact, quality
-from starsales.sources import landing
+from starsales.session import new_work_dir
+from starsales.sources import bronze, gold, landing
 from starsales.sources.raw import read_raw, read_table
 from starsales.streaming import feed
 
@@ -296,3 +297,18 @@ def live_inactive_customers(
     spark: SparkSession, raw_dir: str, as_of: dt.date = STREAM_REPORT_DATE, work_dir: str | None = None
 ) -> DataFrame:
     return feed.live_inactive(feed.run_from_raw(spark, raw_dir, work_dir), as_of)
+
+
+# --- loads --------------------------------------------------------------------
+
+
+def load_bronze(spark: SparkSession, raw_dir: str, bronze_dir: str | None = None) -> DataFrame:
+    """Write the bronze tables (into a fresh folder under the checkpoint folder by default)."""
+    target = bronze_dir or new_work_dir(spark, "bronze")
+    return bronze.load_bronze(spark, read_raw(spark, raw_dir), target)
+
+
+def refresh_gold(spark: SparkSession, raw_dir: str, gold_dir: str | None = None, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Reload the gold star (into a fresh folder under the checkpoint folder by default)."""
+    target = gold_dir or new_work_dir(spark, "gold")
+    return gold.refresh_gold(spark, read_raw(spark, raw_dir), target, as_of)
