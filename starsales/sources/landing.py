@@ -25,31 +25,27 @@ HEADERS = {
 }
 
 _FIELD = r'("(?:[^"]++|"")*+"|[^,"][^,]*+|)'
-# Every field followed by a comma (one is appended to the line), matched back to back.
-_FIELDS_WITH_COMMA = r"\G" + _FIELD + ","
-_WELL_FORMED = r"\A(?:" + _FIELD + r",)*\z"
 _INTEGER = r"\A-?[0-9]+\z"
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _PRICE = r"\A-?[0-9]{1,8}(\.[0-9]{1,2})?\z"
 
 
+def line_pattern(n_fields: int) -> str:
+    """A whole line of exactly ``n_fields`` fields; group i captures field i as written."""
+    return r"\A" + ",".join([_FIELD] * n_fields) + r"\z"
+
+
 def clean_line(line: Column, line_no: Column) -> Column:
     """Drop one leading U+FEFF on line 1 and one trailing carriage return."""
     no_bom = F.when(line_no == 1, F.regexp_replace(line, r"\A\x{FEFF}", "")).otherwise(line)
     return F.regexp_replace(no_bom, r"\r\z", "")
 
 
-def split_fields(cleaned: Column) -> Column:
-    """The line's field values (quotes removed, spaces trimmed, empty as null)."""
-    raw = F.regexp_extract_all(F.concat(cleaned, F.lit(",")), F.lit(_FIELDS_WITH_COMMA), 1)
-    return F.transform(raw, lambda r: _unquote(r))
-
-
-def _unquote(r: Column) -> Column:
-    inner = F.substring(r, 2, 1_000_000_000)
-    quoted = F.regexp_replace(F.regexp_replace(inner, r'"\z', ""), '""', '"')
-    plain = F.regexp_replace(r, r"\A +| +\z", "")
-    value = F.when(r.startswith('"'), quoted).otherwise(plain)
+def field_value(raw: Column) -> Column:
+    """A field as written to its value: quotes removed, spaces trimmed, empty as null."""
+    quoted = F.regexp_replace(F.regexp_extract(raw, r'\A"(.*)"\z', 1), '""', '"')
+    plain = F.regexp_replace(raw, r"\A +| +\z", "")
+    value = F.when(raw.startswith('"'), quoted).otherwise(plain)
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
 
@@ -77,10 +73,10 @@ def classify(lines: DataFrame, kind: str) -> DataFrame:
     own = lines.where(F.col("file_name").startswith(f"{kind}_"))
     cleaned = own.withColumn("_clean", clean_line(F.col("line"), F.col("line_no")))
     skipped = F.col("_clean").rlike(r"\A *\z") | (F.col("_clean") == header)
-    well_formed = F.concat(F.col("_clean"), F.lit(",")).rlike(_WELL_FORMED)
-    with_fields = cleaned.withColumn("_f", F.when(well_formed, split_fields(F.col("_clean"))))
-    f = [F.col("_f")[i] for i in range(n_fields)]
-    shape_ok = well_formed & (F.size("_f") == n_fields)
+    pattern = line_pattern(n_fields)
+    shape_ok = F.col("_clean").rlike(pattern)
+    with_fields = cleaned
+    f = [field_value(F.regexp_extract(F.col("_clean"), pattern, i + 1)) for i in range(n_fields)]
 
     if kind == "orders":
         types_ok = f[0].isNotNull() & _int_ok(f[0]) & _int_ok(f[1]) & _int_ok(f[2]) & _int_ok(f[3]) & _date_ok(f[4])
@@ -93,29 +89,39 @@ def classify(lines: DataFrame, kind: str) -> DataFrame:
         typed = [f[0].try_cast("bigint"), f[1], f[2], f[3], _date(f[4])]
 
     status = F.when(skipped, "skipped").when(shape_ok & F.coalesce(types_ok, F.lit(False)), "valid").otherwise("rejected")
-    staged = with_fields.withColumn("status", status)
-    valid = F.col("status") == "valid"
     names = _typed_names(kind)
-    return staged.select(
-        "file_name", "line_no", "line", "status", *[F.when(valid, c).alias(n) for c, n in zip(typed, names)]
+    parsed = F.struct(status.alias("status"), *[c.alias(n) for c, n in zip(typed, names)])
+    return with_fields.select("file_name", "line_no", "line", parsed.alias("_p")).select(
+        "file_name", "line_no", "line", "_p.status", *[F.when(F.col("_p.status") == "valid", F.col(f"_p.{n}")).alias(n) for n in names]
     )
 
 
+def _only(df: DataFrame, status: str, cols: list[str]) -> DataFrame:
+    """Rows of ``classify`` output with one status.
+
+    The rows are chosen by exploding a zero-or-one element array rather than
+    by a filter, so the optimizer keeps the line parse in one projection
+    instead of copying it into a pushed-down filter.
+    """
+    row = F.struct(*[F.col(c) for c in cols])
+    keep = F.when(F.col("status") == status, F.array(row))
+    return df.select(F.explode(keep).alias("_r")).select("_r.*")
+
+
 def _typed_names(kind: str) -> list[str]:
     return HEADERS[kind].split(",")
 
 
 def ingest(lines: DataFrame, kind: str) -> DataFrame:
     """Typed rows of the valid lines of one file kind, keyed by file and line number."""
-    c = classify(lines, kind)
-    return c.where(F.col("status") == "valid").select("file_name", "line_no", *_typed_names(kind))
+    return _only(classify(lines, kind), "valid", ["file_name", "line_no", *_typed_names(kind)])
 
 
 def rejects(lines: DataFrame) -> DataFrame:
     """Every line of every known file kind that is neither skippable nor valid."""
     out = None
     for kind in HEADERS:
-        r = classify(lines, kind).where(F.col("status") == "rejected").select("file_name", "line_no", "line")
+        r = _only(classify(lines, kind), "rejected", ["file_name", "line_no", "line"])
         out = r if out is None else out.unionByName(r)
     return out
 

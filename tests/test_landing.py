@@ -118,3 +118,29 @@ def test_every_line_is_counted_once(spark, odd):
     valid = sum(jobs.__dict__[f"ingest_{k}_csv"](spark, odd).count() for k in ("order", "product", "customer"))
     skipped = sum(landing.classify(lines, k).where("status = 'skipped'").count() for k in HEADERS)
     assert valid + skipped + jobs.landing_rejects(spark, odd).count() == total
+
+
+def test_landed_files_round_trip_to_lines(spark, data_root, tmp_path):
+    from starsales.sources.csv_files import read_landed_lines
+
+    lines = read_table(spark, str(data_root / "sf0.001"), "landing_lines").collect()
+    by_file: dict[str, list] = {}
+    for r in lines:
+        by_file.setdefault(r.file_name, []).append((r.line_no, r.line))
+    for name, rows in by_file.items():
+        text = "\n".join(line for _, line in sorted(rows)) + "\n"
+        (tmp_path / name).write_bytes(text.encode("utf-8"))
+    back = read_landed_lines(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in back.collect()) == sorted((r.file_name, r.line_no, r.line) for r in lines)
+
+
+def test_clean_csv_reads_typed_and_fails_fast(spark, tmp_path):
+    from starsales.sources.csv_files import read_csv_table
+
+    # Catalog rows made up for the test, with accents, quotes and a dropped trailing zero.
+    (tmp_path / "ok.csv").write_text('product_id,name,category,price\n1,"Caneca, azul",Casa,12.5\n2,Pão,Mercearia,\n', "utf-8")
+    rows = sorted(tuple(r) for r in read_csv_table(spark, str(tmp_path / "ok.csv"), "products").collect())
+    assert [(r[0], r[1], str(r[3])) for r in rows] == [(1, "Caneca, azul", "12.50"), (2, "Pão", "None")]
+    (tmp_path / "bad.csv").write_text("product_id,name,category,price\nx1,a,b,1.00\n", "utf-8")
+    with pytest.raises(Exception):
+        read_csv_table(spark, str(tmp_path / "bad.csv"), "products").collect()
