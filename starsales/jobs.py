@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsales.plans import approx, customers, dashboard, growth, models, products, reports
+from starsales.plans import approx, customers, dashboard, feed_quality, growth, models, products, reports, retention
 from starsales.plans.star import star_from_raw
 from starsales.operators import dims, fact, quality
 from starsales.session import new_work_dir
@@ -218,6 +218,18 @@ def top_products_by_category(spark: SparkSession, raw_dir: str, n: int = 5) -> D
     return products.top_products_by_category(star_from_raw(spark, raw_dir), n)
 
 
+def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return retention.cohort_retention(star_from_raw(spark, raw_dir))
+
+
+def basket_size_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return retention.basket_size_by_month(star_from_raw(spark, raw_dir))
+
+
+def feed_arrival_lag(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return feed_quality.feed_arrival_lag(read_table(spark, raw_dir, "order_feed"))
+
+
 # --- approximate and modelled -----------------------------------------------
 
 

@@ -76,16 +76,14 @@ def unique_customers(customers: DataFrame) -> DataFrame:
     """
     attrs = F.struct("name", "email", "city", "created_at")
     grouped = customers.groupBy("customer_id").agg(F.min(attrs).alias("lo"), F.max(attrs).alias("hi"))
-    checked = grouped.select(
-        "customer_id",
-        F.when(
-            ~F.col("lo").eqNullSafe(F.col("hi")),
-            F.raise_error(F.lit("dim_customer: a customer_id is shared by rows that differ")),
-        )
-        .otherwise(F.col("lo"))
-        .alias("c"),
+    # The check is part of the id column, so no query can prune it away.
+    checked_id = F.when(
+        ~F.col("lo").eqNullSafe(F.col("hi")),
+        F.raise_error(F.lit("dim_customer: a customer_id is shared by rows that differ")).cast("bigint"),
+    ).otherwise(F.col("customer_id"))
+    return grouped.select(
+        checked_id.alias("customer_id"), "lo.name", "lo.email", "lo.city", "lo.created_at"
     )
-    return checked.select("customer_id", "c.name", "c.email", "c.city", "c.created_at")
 
 
 def customer_keys(customers: DataFrame) -> DataFrame:

@@ -37,29 +37,40 @@ def _cut_points(df: DataFrame, id_col: str) -> list[float]:
     return sorted(set(picked))
 
 
+def _checked_id(id_col: str, w, message: str):
+    """The id, or a failure when the previous row in id order has the same id."""
+    repeated = F.lag(F.col(id_col)).over(w) == F.col(id_col)
+    return F.when(repeated, F.raise_error(F.lit(message)).cast("bigint")).otherwise(F.col(id_col))
+
+
 def with_dense_key(df: DataFrame, id_col: str, key_col: str, fail_on_repeat: str | None = None) -> DataFrame:
     """Add ``key_col``, the 1-based rank of ``id_col`` (non-null, unique ids).
 
     With ``fail_on_repeat`` set, a repeated id makes the query fail with that
-    message when it runs, instead of silently giving two keys.
+    message when it runs, instead of silently giving two keys. The check is
+    attached to the id column itself, so it runs in every query that uses
+    the ids, even one that never reads the key.
     """
     cuts = _cut_points(df, id_col)
-    if cuts:
-        splits = [-math.inf, *cuts, math.inf]
-        bucketizer = Bucketizer(splits=splits, inputCol="_id_double", outputCol="_range")
-        ranged = bucketizer.transform(df.withColumn("_id_double", F.col(id_col).cast("double")))
-        ranged = ranged.withColumn("_range", F.col("_range").cast("int")).drop("_id_double")
-    else:
-        ranged = df.withColumn("_range", F.lit(0))
+    if not cuts:
+        # One range: the rank over the whole table is the key. The table is at
+        # most ROWS_PER_RANGE rows, so one task numbers it.
+        w = Window.orderBy(F.col(id_col))
+        keyed = df.withColumn(key_col, F.row_number().over(w).cast("bigint"))
+        if fail_on_repeat:
+            keyed = keyed.withColumn(id_col, _checked_id(id_col, w, fail_on_repeat))
+        return keyed
+
+    # Monotone in the id, so equal ids share a range and ranges keep id order.
+    splits = [-math.inf, *cuts, math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol="_id_double", outputCol="_range")
+    ranged = bucketizer.transform(df.withColumn("_id_double", F.col(id_col).cast("double")))
+    ranged = ranged.withColumn("_range", F.col("_range").cast("int")).drop("_id_double")
 
     w = Window.partitionBy("_range").orderBy(F.col(id_col))
     numbered = ranged.withColumn("_rn", F.row_number().over(w))
     if fail_on_repeat:
-        numbered = numbered.withColumn(
-            "_rn",
-            F.when(F.lag(F.col(id_col)).over(w) == F.col(id_col), F.raise_error(F.lit(fail_on_repeat)).cast("int"))
-            .otherwise(F.col("_rn")),
-        )
+        numbered = numbered.withColumn(id_col, _checked_id(id_col, w, fail_on_repeat))
 
     # One row per range: bounded by MAX_RANGES, so it is safe to broadcast.
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))

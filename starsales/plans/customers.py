@@ -15,7 +15,7 @@ from starsales.plans.star import Star, over_star, with_period
 
 
 def _per_customer(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("customer_key").agg(
+    return sales.groupBy("customer_id").agg(
         sum_money("total_revenue").alias("total_spent"),
         F.count_distinct("order_id").alias("total_orders"),
         sum_units("quantity_sold").alias("total_quantity"),
@@ -26,8 +26,8 @@ def _per_customer(sales: DataFrame) -> DataFrame:
 
 def customer_spend_summary(star: Star) -> DataFrame:
     """Spend, orders, units, ticket and first and last sale of every customer, buyers or not."""
-    c = star.dim_customer.select("customer_key", "customer_id", "name", "city")
-    j = c.join(_per_customer(star.sales), "customer_key", "left")
+    c = star.customers.select("customer_id", "name", "city")
+    j = c.join(_per_customer(star.sales), "customer_id", "left")
     orders = F.coalesce(F.col("total_orders"), F.lit(0)).cast("bigint")
     return j.select(
         "customer_id",
@@ -44,12 +44,12 @@ def customer_spend_summary(star: Star) -> DataFrame:
 
 def top_customers_by_city(star: Star, n: int = 3) -> DataFrame:
     """The ``n`` highest-spending customers of each city (ties: lower id)."""
-    per = star.sales.groupBy("customer_key", "customer_id", "city").agg(
+    per = star.sales.groupBy("customer_id", "city").agg(
         sum_money("total_revenue").alias("total_spent"), F.count_distinct("order_id").alias("total_orders")
     )
     top = top_per_group(per, ["city"], [F.desc_nulls_last("total_spent"), F.asc("customer_id")], n)
-    names = star.dim_customer.select("customer_key", "name")
-    return top.join(names, "customer_key", "left").select(
+    names = star.customers.select("customer_id", "name")
+    return top.join(names, "customer_id").select(
         "city", F.col("rank").cast("int").alias("rank"), "customer_id", "name", "total_spent", "total_orders"
     )
 
@@ -72,9 +72,9 @@ def monthly_active_customers(star: Star) -> DataFrame:
 
 def signup_cohorts(star: Star) -> DataFrame:
     """Sign-ups per month of ``created_at`` and how many of them ever bought."""
-    buyers = star.sales.select("customer_key").distinct().withColumn("_bought", F.lit(1))
-    c = star.dim_customer.select("customer_key", cal.year_month("created_at").alias("year_month"))
-    g = c.join(buyers, "customer_key", "left").groupBy("year_month").agg(
+    buyers = star.sales.select("customer_id").distinct().withColumn("_bought", F.lit(1))
+    c = star.customers.select("customer_id", cal.year_month("created_at").alias("year_month"))
+    g = c.join(buyers, "customer_id", "left").groupBy("year_month").agg(
         F.count(F.lit(1)).alias("signups"), F.count("_bought").alias("buyers")
     )
     return g.select(

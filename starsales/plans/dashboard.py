@@ -7,6 +7,7 @@ the grouped rows by a broadcast of exactly one row.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 from collections.abc import Sequence
 
@@ -114,6 +115,16 @@ def filter_sales(
     return star.sales.where(cond)
 
 
+def filter_star(star: Star, **filters) -> Star:
+    """The same star with only the sales rows that pass ``filter_sales``; dimensions unchanged.
+
+    Every report accepts the result, which is how a dashboard applies its
+    filters to all charts at once.
+    """
+    rows = filter_sales(star, **filters)
+    return dataclasses.replace(star, sales=rows, fact=rows.select(*FACT_COLUMNS))
+
+
 def filtered_sales_kpis(star: Star, **filters) -> DataFrame:
     return kpis(filter_sales(star, **filters))
 

@@ -12,14 +12,14 @@ from starsales.plans.star import Star, over_star
 
 def product_sales_summary(star: Star) -> DataFrame:
     """Revenue, units, orders and distinct buyers of every catalog product, sold or not."""
-    per = star.sales.groupBy("product_key").agg(
+    per = star.sales.groupBy("product_id").agg(
         sum_money("total_revenue").alias("total_revenue"),
         sum_units("quantity_sold").alias("total_quantity"),
         F.count_distinct("order_id").alias("total_orders"),
         F.count_distinct("customer_key").alias("buyers"),
     )
-    p = star.dim_product.select("product_key", "product_id", "name", "category")
-    j = p.join(per, "product_key", "left")
+    p = star.products.select("product_id", "name", "category")
+    j = p.join(per, "product_id", "left")
     return j.select(
         "product_id",
         "name",
@@ -37,8 +37,8 @@ def top_products_by_category(star: Star, n: int = 5) -> DataFrame:
         sum_money("total_revenue").alias("total_revenue"), sum_units("quantity_sold").alias("total_quantity")
     )
     top = top_per_group(per, ["category"], [F.desc_nulls_last("total_revenue"), F.asc("product_id")], n)
-    names = star.dim_product.select("product_key", "name")
-    return top.join(names, "product_key", "left").select(
+    names = star.products.select("product_id", "name")
+    return top.join(names, "product_id").select(
         "category", F.col("rank").cast("int").alias("rank"), "product_id", "name", "total_revenue", "total_quantity"
     )
 

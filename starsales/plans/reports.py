@@ -29,9 +29,10 @@ def top_customers(star: Star, n: int = 10) -> DataFrame:
         F.count_distinct("order_id").alias("total_orders"),
     )
     top = per_customer.orderBy(F.desc_nulls_last("total_spent"), F.asc("customer_id")).limit(n)
-    names = star.dim_customer.select("customer_key", "name")
+    # At most n rows: broadcasting them turns the name lookup into a scan of the customers.
+    names = star.customers.select("customer_id", "name")
     return (
-        top.join(names, "customer_key", "left")
+        F.broadcast(top).join(names, "customer_id")
         .select(
             "customer_id",
             "name",

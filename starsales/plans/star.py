@@ -22,11 +22,23 @@ from starsales.sources.raw import Raw, read_raw
 
 @dataclass(frozen=True)
 class Star:
+    """The gold tables plus two views reports use.
+
+    ``sales`` is the fact with order date, business ids, city and category
+    attached. ``customers`` and ``products`` are the dimensions' attributes
+    by business id (``customer_id, name, email, city, created_at`` and
+    ``product_id, name, category, current_price``); looking names up there
+    needs no surrogate keys, so a report over raw tables does not rebuild
+    the key assignment a second time.
+    """
+
     dim_date: DataFrame
     dim_product: DataFrame
     dim_customer: DataFrame
     fact: DataFrame
     sales: DataFrame
+    customers: DataFrame
+    products: DataFrame
 
 
 def build_star(raw: Raw, as_of: dt.date | str | None = None) -> Star:
@@ -41,6 +53,8 @@ def build_star(raw: Raw, as_of: dt.date | str | None = None) -> Star:
         dim_customer=customer_dim,
         fact=fact.fact_rows(sales),
         sales=sales,
+        customers=dims.unique_customers(raw.customers),
+        products=product_dim.select("product_id", "name", "category", "current_price"),
     )
 
 
@@ -53,7 +67,9 @@ def star_from_tables(dim_date: DataFrame, dim_product: DataFrame, dim_customer:
         .join(p, "product_key")
         .withColumn("order_date", cal.key_to_date("date_key"))
     )
-    return Star(dim_date, dim_product, dim_customer, fact_sales, sales)
+    customers = dim_customer.select("customer_id", "name", "email", "city", "created_at")
+    products = dim_product.select("product_id", "name", "category", "current_price")
+    return Star(dim_date, dim_product, dim_customer, fact_sales, sales, customers, products)
 
 
 def star_from_raw(spark: SparkSession, raw_dir: str, as_of: dt.date | str | None = None) -> Star:
@@ -134,3 +150,11 @@ SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS BIGINT) AS date_key, d
        strftime(d, '%Y-%m') AS year_month, dayname(d) AS day_of_week, CAST(day(d) AS BIGINT) AS day_of_month,
        dayofweek(d) IN (0, 6) AS is_weekend
 FROM days"""
+
+
+def register_views(star: Star) -> None:
+    """Expose the star to SQL users as temporary views: dim_date, dim_product, dim_customer, fact_sales."""
+    star.dim_date.createOrReplaceTempView("dim_date")
+    star.dim_product.createOrReplaceTempView("dim_product")
+    star.dim_customer.createOrReplaceTempView("dim_customer")
+    star.fact.createOrReplaceTempView("fact_sales")

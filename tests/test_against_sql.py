@@ -6,7 +6,7 @@ import pytest
 
 from starsales import jobs
 from starsales.operators import fact, quality
-from starsales.plans import customers, dashboard, growth, products, reports, star
+from starsales.plans import customers, dashboard, feed_quality, growth, products, reports, retention, star
 from tests.helpers import assert_same
 
 CASES = [
@@ -48,6 +48,9 @@ CASES = [
     (jobs.inactive_customers_by_city, customers.INACTIVE_CUSTOMERS_BY_CITY_SQL),
     (jobs.product_sales_summary, products.PRODUCT_SALES_SUMMARY_SQL),
     (jobs.top_products_by_category, products.TOP_PRODUCTS_BY_CATEGORY_SQL),
+    (jobs.cohort_retention, retention.COHORT_RETENTION_SQL),
+    (jobs.basket_size_by_month, retention.BASKET_SIZE_BY_MONTH_SQL),
+    (jobs.feed_arrival_lag, feed_quality.FEED_ARRIVAL_LAG_SQL),
 ]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 import pandas as pd
@@ -74,7 +75,7 @@ def test_segments_cover_every_customer_once(star):
 
 def test_forecast_beats_forecasting_zero_on_held_out_months(star):
     cutoff = dt.date(2025, 10, 1)
-    held = Star(star.dim_date, star.dim_product, star.dim_customer, star.fact, star.sales.where(F.col("order_date") < cutoff))
+    held = dataclasses.replace(star, sales=star.sales.where(F.col("order_date") < cutoff))
     fc = models.revenue_forecast(held, 3).toPandas()
     actual = dashboard.monthly_category_sales(star).where("year_month >= '2025-10'").toPandas()
     j = fc.merge(actual, on=["category", "year_month"], how="inner")
@@ -93,3 +94,16 @@ def test_churn_scores_rank_real_churners_higher(star):
     ranks = pd.concat([pos, neg]).rank()
     auc = (ranks.iloc[: len(pos)].sum() - len(pos) * (len(pos) + 1) / 2) / (len(pos) * len(neg))
     assert auc > 0.6
+
+
+def test_filtered_star_feeds_every_report(spark, star):
+    from starsales.plans import reports
+    from starsales.plans.star import register_views
+
+    sliced = dashboard.filter_star(star, start=dt.date(2025, 1, 1), end=dt.date(2025, 6, 30), cities=None, categories=None)
+    months = [r.year_month for r in reports.monthly_sales(sliced).collect()]
+    assert months == [f"2025-0{m}" for m in range(1, 7)]
+    kpi = dashboard.kpis(sliced.sales).first()
+    assert kpi.total_revenue == sum(r.total_revenue for r in reports.monthly_sales(sliced).collect())
+    register_views(star)
+    assert spark.sql("SELECT count(*) AS n FROM fact_sales").first().n == star.fact.count()

@@ -60,3 +60,17 @@ def test_load_bronze_round_trip_and_refusals(spark, odd):
     with pytest.raises(ValueError):
         bronze.load_bronze(spark, Raw(bad, raw.products, raw.order_lines), other)
     assert not bronze.table_exists(spark, f"{other}/customers")
+
+
+def test_reports_fail_on_repeated_ids_even_without_keys(spark, sf001):
+    from starsales.plans.star import build_star
+
+    raw = read_raw(spark, sf001)
+    doubled = Raw(raw.customers, raw.products.unionByName(raw.products.limit(1)), raw.order_lines)
+    with pytest.raises(Exception):
+        reports.top_customers(build_star(doubled)).collect()
+    # A second, different row for an existing customer id, made up for the test.
+    first = raw.customers.limit(1).withColumn("name", raw.customers["name"].substr(1, 1))
+    conflicting = Raw(raw.customers.unionByName(first), raw.products, raw.order_lines)
+    with pytest.raises(Exception):
+        reports.sales_by_category(build_star(conflicting)).collect()
