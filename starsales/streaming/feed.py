@@ -1,27 +1,32 @@
 """Orders arriving after the bulk load, processed as a stream.
 
 The order feed is read with Structured Streaming (file source, declared
-schema) and every micro-batch is handled by ``foreachBatch``:
-
-1. The batch's rows are written to ``feed_log/batch_id=N`` (overwriting that
-   one folder, so a replayed batch writes the same files again).
-2. For every order id the batch touches, all its logged rows (batches up to
-   N) are classified again: ``already_loaded`` when the bulk order rows hold
-   the id, ``later_delivery`` when the row arrived after the id's first
-   delivery, ``duplicate_row`` for extra copies inside the first delivery,
-   and for the kept rows the fact's own drop reasons. The result goes to
-   ``classified/batch_id=N``; the newest classification of an order wins.
-3. The latest order date per customer in the batch goes to
-   ``recency/batch_id=N``; the dimension's last order date is the maximum.
-4. The live monthly series and headline figures are republished to
-   ``published/<name>/batch_id=N`` from the bulk totals (computed once)
-   plus the feed rows that currently reach the fact.
-
-Because an order's outcome is recomputed from all of its logged rows, the
-final state does not depend on how rows were batched or in which order
-batches came; because every write replaces exactly one batch folder and the
-stream keeps a checkpoint, a stop and restart neither loses nor repeats
-rows. Rows are never dropped for arriving late: there is no watermark.
+schema). Each row is tagged with whether its order id occurs in the bulk
+order rows (a stream-static join), then grouped by order id into a keyed
+state operator (``applyInPandasWithState``): the state of an order holds its
+feed rows and their current outcome. When a batch brings rows of an order,
+the order's rows are classified again - ``already_loaded`` when the bulk
+rows hold the id, ``later_delivery`` when a row arrived after the order's
+first delivery, ``duplicate_row`` for extra copies inside the first
+delivery, kept otherwise - and every row of the order is emitted with its
+new and its previous outcome. Only orders touched by the batch are read or
+written, so a batch costs what it carries, not what came before.
+
+``foreachBatch`` then writes, per micro-batch ``N`` (overwriting only that
+batch's folders, so a replayed batch writes the same files again):
+
+* ``classified/batch_id=N`` - the touched orders' rows and outcomes; the
+  newest classification of an order wins;
+* ``recency/batch_id=N`` - the latest order date per customer in the batch;
+* ``published/<name>/batch_id=N`` - the live monthly series and headline
+  figures: the previous snapshot plus the change in the touched orders'
+  contribution (their new kept rows minus their previously kept rows).
+
+Because an order's outcome is recomputed from all of its rows, the final
+state does not depend on how rows were batched or in which order batches
+came; the checkpoint holds the state and the source offsets, so a stop and
+restart neither loses nor repeats rows. No row is dropped for arriving late:
+there is no watermark and order state never expires.
 """
 
 from __future__ import annotations
@@ -35,7 +40,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsales.functions import calendar as cal
-from starsales.functions.money import sum_money, sum_units
 from starsales.operators import dims, fact
 from starsales.plans import dashboard, reports
 from starsales.schemas import FACT_COLUMNS, FEED_COLUMNS, MONEY_TOTAL, ORDER_FEED
@@ -52,28 +56,6 @@ def stream_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def classify_feed(rows: DataFrame, bulk_order_ids: DataFrame) -> DataFrame:
-    """Feed rows with ``skip_reason``: null for the rows the incremental load keeps.
-
-    The windows partition by order id (or by the whole row), so each task
-    holds the deliveries of a few orders, never a whole table.
-    """
-    bulk = bulk_order_ids.select(F.col("order_id").alias("_bulk_id")).distinct()
-    r = rows.join(bulk, rows["order_id"] == bulk["_bulk_id"], "left")
-    first = F.min("arrived_at").over(Window.partitionBy("order_id"))
-    copy_no = F.row_number().over(Window.partitionBy(*FEED_COLUMNS).orderBy(F.lit(1)))
-    reason = (
-        F.when(F.col("_bulk_id").isNotNull(), "already_loaded")
-        .when(F.col("arrived_at") > F.col("_first"), "later_delivery")
-        .when(F.col("_copy") > 1, "duplicate_row")
-    )
-    return (
-        r.withColumn("_first", first)
-        .withColumn("_copy", copy_no)
-        .select(*FEED_COLUMNS, reason.alias("skip_reason"))
-    )
-
-
 @dataclass(frozen=True)
 class FeedState:
     """Folders written by one feed run, and the dimensions it keyed rows with."""
@@ -94,15 +76,24 @@ class FeedState:
         return self._read("gold/dim_customer")
 
     def current(self) -> DataFrame:
-        """The newest classification of every feed row (one per logged row)."""
-        c = self._read("classified")
+        """The newest classification of every feed row."""
+        c = self._read("classified").select(*FEED_COLUMNS, "skip_reason", "batch_id")
         newest = c.groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
         return c.join(newest, ["order_id", "batch_id"]).drop("batch_id")
 
-    def published(self, name: str) -> DataFrame:
+    def snapshot(self, name: str, before_batch: int | None = None) -> DataFrame:
+        """The newest published pieces of ``name`` (before a batch), or the bulk pieces."""
+        base = self._read("gold/bulk_monthly" if name == "monthly_sales" else "gold/bulk_kpis")
+        if not _exists(self.spark, f"{self.work_dir}/published/{name}"):
+            return base
         p = self._read(f"published/{name}")
+        if before_batch is not None:
+            p = p.where(F.col("batch_id") < before_batch)
         last = p.agg(F.max("batch_id").alias("batch_id"))
-        return p.join(last, "batch_id").drop("batch_id")
+        newest = p.join(F.broadcast(last), "batch_id").drop("batch_id")
+        # Before the first published batch the newest snapshot is the bulk one.
+        has_any = last.where(F.col("batch_id").isNotNull()).count() > 0
+        return newest if has_any else base
 
 
 def _fact_view(kept: DataFrame, state: FeedState) -> DataFrame:
@@ -110,6 +101,43 @@ def _fact_view(kept: DataFrame, state: FeedState) -> DataFrame:
     return fact.enriched_sales(kept, state.customer_keys(), state.dim_product())
 
 
+def _parts(sales: DataFrame, by_month: bool) -> DataFrame:
+    """Additive pieces of the monthly series or headline figures for a set of sales rows.
+
+    Sums carry the count of non-null terms, so a total built from pieces is
+    null exactly when every term was null. Order counts add up because two
+    different orders never share an id.
+    """
+    aggs = [
+        F.coalesce(F.sum("total_revenue"), F.lit(0)).cast("decimal(38,2)").alias("rev_sum"),
+        F.count("total_revenue").alias("rev_n"),
+        F.coalesce(F.sum("quantity_sold"), F.lit(0)).cast("bigint").alias("qty_sum"),
+        F.count("quantity_sold").alias("qty_n"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
+    ]
+    if by_month:
+        return sales.groupBy(cal.year_month("order_date").alias("year_month")).agg(*aggs)
+    return sales.agg(*aggs).where(F.col("lines") > 0)
+
+
+_PART_COLS = ["rev_sum", "rev_n", "qty_sum", "qty_n", "orders", "lines"]
+
+
+def _negated(parts: DataFrame) -> DataFrame:
+    return parts.select(*[c for c in parts.columns if c not in _PART_COLS], *[(-F.col(c)).alias(c) for c in _PART_COLS])
+
+
+def _add(parts: DataFrame, keys: list[str]) -> DataFrame:
+    g = parts.groupBy(*keys) if keys else parts.groupBy()
+    summed = g.agg(*[F.sum(c).alias(c) for c in _PART_COLS])
+    return summed.select(
+        *keys,
+        F.col("rev_sum").cast("decimal(38,2)").alias("rev_sum"),
+        *[F.col(c).cast("bigint").alias(c) for c in _PART_COLS[1:]],
+    )
+
+
 def _prepare(spark: SparkSession, raw: Raw, work_dir: str) -> None:
     """Write the bulk dimensions, bulk order ids and bulk totals once per work folder.
 
@@ -128,9 +156,9 @@ def _prepare(spark: SparkSession, raw: Raw, work_dir: str) -> None:
     raw.order_lines.select("order_id").distinct().write.mode("overwrite").parquet(f"{work_dir}/gold/bulk_order_ids")
     product_dim = spark.read.parquet(f"{work_dir}/gold/dim_product")
     bulk_sales = fact.enriched_sales(raw.order_lines, keys, product_dim)
-    _monthly_parts(bulk_sales).write.mode("overwrite").parquet(f"{work_dir}/gold/bulk_monthly")
+    _parts(bulk_sales, by_month=True).write.mode("overwrite").parquet(f"{work_dir}/gold/bulk_monthly")
     # Written last: its presence means the whole preparation finished.
-    _kpi_parts(bulk_sales).write.mode("overwrite").parquet(f"{work_dir}/gold/bulk_kpis")
+    _parts(bulk_sales, by_month=False).write.mode("overwrite").parquet(f"{work_dir}/gold/bulk_kpis")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -141,70 +169,83 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _monthly_parts(sales: DataFrame) -> DataFrame:
-    return sales.groupBy(cal.year_month("order_date").alias("year_month")).agg(
-        sum_money("total_revenue").alias("total_revenue"),
-        sum_units("quantity_sold").alias("total_quantity"),
-        F.count_distinct("order_id").alias("total_orders"),
-    )
+# --- keyed order state ------------------------------------------------------------
 
 
-def _kpi_parts(sales: DataFrame) -> DataFrame:
-    return sales.agg(
-        sum_money("total_revenue").alias("total_revenue"),
-        sum_units("quantity_sold").alias("total_quantity"),
-        F.count_distinct("order_id").alias("total_orders"),
+def classify_rows(rows: DataFrame, in_bulk: str = "_in_bulk") -> DataFrame:
+    """Feed rows with ``skip_reason`` (null when kept), judged within each order.
+
+    ``in_bulk`` names a boolean column: the order id occurs in the bulk rows.
+    The windows partition by order id (or by the whole row), so each task
+    holds the deliveries of a few orders, never a whole table.
+    """
+    first = F.min("arrived_at").over(Window.partitionBy("order_id"))
+    copy_no = F.row_number().over(Window.partitionBy(*FEED_COLUMNS).orderBy(F.lit(1)))
+    reason = (
+        F.when(F.coalesce(F.col(in_bulk), F.lit(False)), "already_loaded")
+        .when(F.col("arrived_at") > F.col("_first"), "later_delivery")
+        .when(F.col("_copy") > 1, "duplicate_row")
+    )
+    return rows.withColumn("_first", first).withColumn("_copy", copy_no).withColumn("skip_reason", reason).drop(
+        "_first", "_copy"
     )
 
 
-def _publish(state: FeedState, batch_id: int) -> None:
-    """Republish the live series and figures: bulk totals plus the feed rows now in the fact.
+def _reclassify(updated: DataFrame) -> DataFrame:
+    """Every row of the orders a batch touched, with its outcome now and before the batch.
 
-    Feed orders are new order ids, never in the bulk rows, so distinct order
-    counts of the two parts add up exactly.
+    ``updated`` holds one row per touched order: all its rows so far (each
+    stamped with the time of the micro-batch that brought it) and whether
+    the bulk rows hold its id. The rows stamped with the order's latest time
+    are the ones this batch brought.
     """
-    spark = state.spark
-    kept = state.current().where(F.col("skip_reason").isNull()).select(*FEED_COLUMNS)
-    feed_sales = _fact_view(kept, state)
-    both_m = spark.read.parquet(f"{state.work_dir}/gold/bulk_monthly").unionByName(_monthly_parts(feed_sales))
-    monthly = both_m.groupBy("year_month").agg(
-        F.sum("total_revenue").cast(MONEY_TOTAL).alias("total_revenue"),
-        F.sum("total_quantity").cast("bigint").alias("total_quantity"),
-        F.sum("total_orders").cast("bigint").alias("total_orders"),
+    rows = updated.select("order_id", "in_bulk", F.explode("rows").alias("r")).select(
+        "r.*", F.col("in_bulk").alias("_in_bulk")
     )
-    monthly.write.mode("overwrite").parquet(f"{state.work_dir}/published/monthly_sales/batch_id={batch_id}")
-    both_k = spark.read.parquet(f"{state.work_dir}/gold/bulk_kpis").unionByName(_kpi_parts(feed_sales))
-    kpis = both_k.agg(
-        F.sum("total_revenue").cast(MONEY_TOTAL).alias("total_revenue"),
-        F.coalesce(F.sum("total_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
-        F.sum("total_quantity").cast("bigint").alias("total_quantity"),
+    rows = rows.withColumn("_batch_time", F.max("_seen_at").over(Window.partitionBy("order_id")))
+    rows = rows.withColumn("was_present", F.col("_seen_at") < F.col("_batch_time"))
+    now = classify_rows(rows)
+    before = classify_rows(rows.where("was_present")).select(
+        *FEED_COLUMNS, "_seen_at", F.col("skip_reason").alias("prev_reason"), F.lit(1).alias("_one")
     )
-    kpis = kpis.select(
-        "total_revenue",
-        "total_orders",
-        "total_quantity",
-        dashboard.money_ratio(F.col("total_revenue"), F.col("total_orders")).alias("avg_ticket"),
+    # Identical rows of one order and batch are interchangeable; pair them up by copy number.
+    w_now = Window.partitionBy(*FEED_COLUMNS, "_seen_at").orderBy(F.col("skip_reason").asc_nulls_first())
+    w_before = Window.partitionBy(*FEED_COLUMNS, "_seen_at").orderBy(F.col("prev_reason").asc_nulls_first())
+    now = now.withColumn("_n", F.row_number().over(w_now))
+    before = before.withColumn("_n", F.row_number().over(w_before))
+    return now.join(before, [*FEED_COLUMNS, "_seen_at", "_n"], "left").select(
+        *FEED_COLUMNS, "skip_reason", "prev_reason", "was_present"
     )
-    kpis.write.mode("overwrite").parquet(f"{state.work_dir}/published/sales_kpis/batch_id={batch_id}")
 
 
-def _process_batch(state: FeedState, batch: DataFrame, batch_id: int) -> None:
+def _publish(state: FeedState, classified: DataFrame, batch_id: int) -> None:
+    """Previous snapshot plus the change in the touched orders' contribution."""
+    kept_now = classified.where(F.col("skip_reason").isNull()).select(*FEED_COLUMNS)
+    kept_before = classified.where(F.col("was_present") & F.col("prev_reason").isNull()).select(*FEED_COLUMNS)
+    now_sales, before_sales = _fact_view(kept_now, state), _fact_view(kept_before, state)
+    for name, keys in (("monthly_sales", ["year_month"]), ("sales_kpis", [])):
+        by_month = bool(keys)
+        previous = state.snapshot(name, batch_id)
+        delta = _parts(now_sales, by_month).unionByName(_negated(_parts(before_sales, by_month)))
+        snapshot = _add(previous.unionByName(delta), keys).where(F.col("lines") > 0) if keys else _add(
+            previous.unionByName(delta), keys
+        )
+        snapshot.write.mode("overwrite").parquet(f"{state.work_dir}/published/{name}/batch_id={batch_id}")
+
+
+def _process_batch(state: FeedState, updated: DataFrame, batch_id: int) -> None:
     spark = state.spark
     wd = state.work_dir
-    batch.select(*FEED_COLUMNS).write.mode("overwrite").parquet(f"{wd}/feed_log/batch_id={batch_id}")
-    log = spark.read.parquet(f"{wd}/feed_log").where(F.col("batch_id") <= batch_id)
-    touched = spark.read.parquet(f"{wd}/feed_log/batch_id={batch_id}").select("order_id").distinct()
-    rows = log.join(touched, "order_id", "left_semi").select(*FEED_COLUMNS)
-    bulk_ids = spark.read.parquet(f"{wd}/gold/bulk_order_ids")
-    classify_feed(rows, bulk_ids).write.mode("overwrite").parquet(f"{wd}/classified/batch_id={batch_id}")
+    # Written once and read back, so the batch's state rows are computed once.
+    _reclassify(updated).write.mode("overwrite").parquet(f"{wd}/classified/batch_id={batch_id}")
+    classified = spark.read.parquet(f"{wd}/classified/batch_id={batch_id}")
     recency = (
-        spark.read.parquet(f"{wd}/feed_log/batch_id={batch_id}")
-        .where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        classified.where(~F.col("was_present") & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
         .groupBy("customer_id")
         .agg(F.max("order_date").alias("last_order_date"))
     )
     recency.write.mode("overwrite").parquet(f"{wd}/recency/batch_id={batch_id}")
-    _publish(state, batch_id)
+    _publish(state, classified, batch_id)
 
 
 def run_feed(
@@ -217,7 +258,8 @@ def run_feed(
     """Process every feed file not yet processed in ``work_dir``, then stop.
 
     With the same ``work_dir`` a later call resumes from the checkpoint and
-    handles only new files.
+    handles only new files. The per-order state lives in the streaming
+    aggregation's state store under the checkpoint.
     """
     work_dir = work_dir or new_work_dir(spark, "order_feed")
     state = FeedState(spark, work_dir)
@@ -226,8 +268,16 @@ def run_feed(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(stream_path(feed_path))
+    bulk = spark.read.parquet(f"{work_dir}/gold/bulk_order_ids").withColumn("_in_bulk", F.lit(True))
+    # current_timestamp() is fixed for a whole micro-batch, so it marks which rows each batch brought.
+    tagged = stream.join(bulk, "order_id", "left").withColumn("_seen_at", F.current_timestamp())
+    per_order = tagged.groupBy("order_id").agg(
+        F.collect_list(F.struct(*FEED_COLUMNS, "_seen_at")).alias("rows"),
+        F.max(F.coalesce(F.col("_in_bulk"), F.lit(False))).alias("in_bulk"),
+    )
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: _process_batch(state, df, bid))
+        per_order.writeStream.outputMode("update")
+        .foreachBatch(lambda df, bid: _process_batch(state, df, bid))
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -279,11 +329,28 @@ def live_inactive(state: FeedState, as_of: dt.date) -> DataFrame:
 
 
 def live_monthly(state: FeedState) -> DataFrame:
-    return state.published("monthly_sales").orderBy("year_month")
+    """The newest published monthly series."""
+    p = state.snapshot("monthly_sales")
+    return p.select(
+        "year_month",
+        F.when(F.col("rev_n") > 0, F.col("rev_sum")).cast(MONEY_TOTAL).alias("total_revenue"),
+        F.when(F.col("qty_n") > 0, F.col("qty_sum")).cast("bigint").alias("total_quantity"),
+        F.col("orders").cast("bigint").alias("total_orders"),
+    ).orderBy("year_month")
 
 
 def live_kpis(state: FeedState) -> DataFrame:
-    return state.published("sales_kpis")
+    """The newest published headline figures; one row."""
+    p = state.snapshot("sales_kpis")
+    one = p.groupBy().agg(*[F.sum(c).alias(c) for c in _PART_COLS])
+    revenue = F.when(F.col("rev_n") > 0, F.col("rev_sum")).cast(MONEY_TOTAL)
+    orders = F.coalesce(F.col("orders"), F.lit(0)).cast("bigint")
+    return one.select(
+        revenue.alias("total_revenue"),
+        orders.alias("total_orders"),
+        F.when(F.col("qty_n") > 0, F.col("qty_sum")).cast("bigint").alias("total_quantity"),
+        dashboard.money_ratio(revenue, orders).alias("avg_ticket"),
+    )
 
 
 def run_from_raw(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> FeedState:
