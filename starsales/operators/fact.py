@@ -22,13 +22,16 @@ from starsales.schemas import FACT_COLUMNS, LINE_REVENUE
 DROP_REASONS = ("null_date", "null_customer", "unknown_customer", "null_product", "unknown_product")
 
 
-def enriched_sales(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def enriched_sales(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, extra_cols: list[str] | None = None
+) -> DataFrame:
     """Order rows that reach the fact, priced and carrying key attributes.
 
     ``customers`` needs ``customer_id, customer_key, city``; ``products`` needs
     ``product_id, product_key, category, current_price``. The result has the
     fact's columns plus ``order_date, customer_id, product_id, city, category``
-    so reports can group without joining the dimensions again.
+    so reports can group without joining the dimensions again. ``extra_cols``
+    of ``orders`` are carried through unchanged.
     """
     o = orders.where(
         F.col("order_date").isNotNull() & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
@@ -50,6 +53,7 @@ def enriched_sales(orders: DataFrame, customers: DataFrame, products: DataFrame)
         "product_id",
         "city",
         "category",
+        *(extra_cols or []),
     )
 
 

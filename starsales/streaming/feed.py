@@ -82,18 +82,21 @@ class FeedState:
         return c.join(newest, ["order_id", "batch_id"]).drop("batch_id")
 
     def snapshot(self, name: str, before_batch: int | None = None) -> DataFrame:
-        """The newest published pieces of ``name`` (before a batch), or the bulk pieces."""
+        """The published pieces of ``name`` before ``before_batch`` (or the newest), else the bulk pieces.
+
+        Every batch publishes, so the snapshot before batch N is batch N-1's;
+        only the final read has to look for the newest batch.
+        """
         base = self._read("gold/bulk_monthly" if name == "monthly_sales" else "gold/bulk_kpis")
-        if not _exists(self.spark, f"{self.work_dir}/published/{name}"):
+        root = f"{self.work_dir}/published/{name}"
+        if before_batch is not None:
+            previous = f"{root}/batch_id={before_batch - 1}"
+            return self.spark.read.parquet(previous) if before_batch > 0 and _exists(self.spark, previous) else base
+        if not _exists(self.spark, root):
             return base
         p = self._read(f"published/{name}")
-        if before_batch is not None:
-            p = p.where(F.col("batch_id") < before_batch)
-        last = p.agg(F.max("batch_id").alias("batch_id"))
-        newest = p.join(F.broadcast(last), "batch_id").drop("batch_id")
-        # Before the first published batch the newest snapshot is the bulk one.
-        has_any = last.where(F.col("batch_id").isNotNull()).count() > 0
-        return newest if has_any else base
+        newest = p.agg(F.max("batch_id").alias("batch_id"))
+        return p.join(F.broadcast(newest), "batch_id").drop("batch_id")
 
 
 def _fact_view(kept: DataFrame, state: FeedState) -> DataFrame:
@@ -108,14 +111,7 @@ def _parts(sales: DataFrame, by_month: bool) -> DataFrame:
     null exactly when every term was null. Order counts add up because two
     different orders never share an id.
     """
-    aggs = [
-        F.coalesce(F.sum("total_revenue"), F.lit(0)).cast("decimal(38,2)").alias("rev_sum"),
-        F.count("total_revenue").alias("rev_n"),
-        F.coalesce(F.sum("quantity_sold"), F.lit(0)).cast("bigint").alias("qty_sum"),
-        F.count("quantity_sold").alias("qty_n"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
-    ]
+    aggs = _part_aggs()
     if by_month:
         return sales.groupBy(cal.year_month("order_date").alias("year_month")).agg(*aggs)
     return sales.agg(*aggs).where(F.col("lines") > 0)
@@ -124,8 +120,15 @@ def _parts(sales: DataFrame, by_month: bool) -> DataFrame:
 _PART_COLS = ["rev_sum", "rev_n", "qty_sum", "qty_n", "orders", "lines"]
 
 
-def _negated(parts: DataFrame) -> DataFrame:
-    return parts.select(*[c for c in parts.columns if c not in _PART_COLS], *[(-F.col(c)).alias(c) for c in _PART_COLS])
+def _part_aggs() -> list:
+    return [
+        F.coalesce(F.sum("total_revenue"), F.lit(0)).cast("decimal(38,2)").alias("rev_sum"),
+        F.count("total_revenue").alias("rev_n"),
+        F.coalesce(F.sum("quantity_sold"), F.lit(0)).cast("bigint").alias("qty_sum"),
+        F.count("quantity_sold").alias("qty_n"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
+    ]
 
 
 def _add(parts: DataFrame, keys: list[str]) -> DataFrame:
@@ -172,64 +175,72 @@ def _exists(spark: SparkSession, path: str) -> bool:
 # --- keyed order state ------------------------------------------------------------
 
 
-def classify_rows(rows: DataFrame, in_bulk: str = "_in_bulk") -> DataFrame:
-    """Feed rows with ``skip_reason`` (null when kept), judged within each order.
-
-    ``in_bulk`` names a boolean column: the order id occurs in the bulk rows.
-    The windows partition by order id (or by the whole row), so each task
-    holds the deliveries of a few orders, never a whole table.
-    """
-    first = F.min("arrived_at").over(Window.partitionBy("order_id"))
-    copy_no = F.row_number().over(Window.partitionBy(*FEED_COLUMNS).orderBy(F.lit(1)))
-    reason = (
-        F.when(F.coalesce(F.col(in_bulk), F.lit(False)), "already_loaded")
-        .when(F.col("arrived_at") > F.col("_first"), "later_delivery")
-        .when(F.col("_copy") > 1, "duplicate_row")
-    )
-    return rows.withColumn("_first", first).withColumn("_copy", copy_no).withColumn("skip_reason", reason).drop(
-        "_first", "_copy"
-    )
-
-
 def _reclassify(updated: DataFrame) -> DataFrame:
     """Every row of the orders a batch touched, with its outcome now and before the batch.
 
     ``updated`` holds one row per touched order: all its rows so far (each
     stamped with the time of the micro-batch that brought it) and whether
-    the bulk rows hold its id. The rows stamped with the order's latest time
-    are the ones this batch brought.
+    the bulk rows hold its id. Rows stamped with the order's latest time are
+    the ones this batch brought; the others were present before.
+
+    Outcomes: ``already_loaded`` when the bulk rows hold the id,
+    ``later_delivery`` when the row arrived after the order's first
+    delivery, ``duplicate_row`` for a second or later copy of an identical
+    row, null (kept) otherwise. Every window partitions by order id, so one
+    shuffle serves them all and a task holds whole orders, never a table.
+    Among identical rows those present before sort first, so the copy kept
+    before stays the kept one.
     """
     rows = updated.select("order_id", "in_bulk", F.explode("rows").alias("r")).select(
         "r.*", F.col("in_bulk").alias("_in_bulk")
     )
-    rows = rows.withColumn("_batch_time", F.max("_seen_at").over(Window.partitionBy("order_id")))
-    rows = rows.withColumn("was_present", F.col("_seen_at") < F.col("_batch_time"))
-    now = classify_rows(rows)
-    before = classify_rows(rows.where("was_present")).select(
-        *FEED_COLUMNS, "_seen_at", F.col("skip_reason").alias("prev_reason"), F.lit(1).alias("_one")
+    order = Window.partitionBy("order_id")
+    rows = (
+        rows.withColumn("was_present", F.col("_seen_at") < F.max("_seen_at").over(order))
+        .withColumn("_first_now", F.min("arrived_at").over(order))
+        .withColumn("_first_before", F.min(F.when(F.col("was_present"), F.col("arrived_at"))).over(order))
     )
-    # Identical rows of one order and batch are interchangeable; pair them up by copy number.
-    w_now = Window.partitionBy(*FEED_COLUMNS, "_seen_at").orderBy(F.col("skip_reason").asc_nulls_first())
-    w_before = Window.partitionBy(*FEED_COLUMNS, "_seen_at").orderBy(F.col("prev_reason").asc_nulls_first())
-    now = now.withColumn("_n", F.row_number().over(w_now))
-    before = before.withColumn("_n", F.row_number().over(w_before))
-    return now.join(before, [*FEED_COLUMNS, "_seen_at", "_n"], "left").select(
-        *FEED_COLUMNS, "skip_reason", "prev_reason", "was_present"
+    ordered = Window.partitionBy("order_id").orderBy(*FEED_COLUMNS[1:], F.desc("was_present"))
+    ident = F.struct(*FEED_COLUMNS)
+    same_as_previous = F.coalesce(F.lag(ident).over(ordered).eqNullSafe(ident), F.lit(False))
+    previous_present = F.coalesce(F.lag("was_present").over(ordered), F.lit(False))
+    rows = rows.withColumn("_dup", same_as_previous).withColumn("_dup_before", same_as_previous & previous_present)
+    now = (
+        F.when(F.col("_in_bulk"), "already_loaded")
+        .when(F.col("arrived_at") > F.col("_first_now"), "later_delivery")
+        .when(F.col("_dup"), "duplicate_row")
     )
+    before = (
+        F.when(~F.col("was_present"), F.lit(None))
+        .when(F.col("_in_bulk"), "already_loaded")
+        .when(F.col("arrived_at") > F.col("_first_before"), "later_delivery")
+        .when(F.col("_dup_before"), "duplicate_row")
+    )
+    return rows.select(*FEED_COLUMNS, now.alias("skip_reason"), before.alias("prev_reason"), "was_present")
 
 
 def _publish(state: FeedState, classified: DataFrame, batch_id: int) -> None:
-    """Previous snapshot plus the change in the touched orders' contribution."""
-    kept_now = classified.where(F.col("skip_reason").isNull()).select(*FEED_COLUMNS)
-    kept_before = classified.where(F.col("was_present") & F.col("prev_reason").isNull()).select(*FEED_COLUMNS)
-    now_sales, before_sales = _fact_view(kept_now, state), _fact_view(kept_before, state)
+    """Previous snapshot plus the change in the touched orders' contribution.
+
+    The touched orders' rows kept now count +1 and their rows kept before
+    this batch count -1; both go through one pricing join.
+    """
+    kept_now = classified.where(F.col("skip_reason").isNull()).select(*FEED_COLUMNS, F.lit(1).alias("_sign"))
+    kept_before = classified.where(F.col("was_present") & F.col("prev_reason").isNull()).select(
+        *FEED_COLUMNS, F.lit(-1).alias("_sign")
+    )
+    sales = fact.enriched_sales(
+        kept_now.unionByName(kept_before), state.customer_keys(), state.dim_product(), extra_cols=["_sign"]
+    )
     for name, keys in (("monthly_sales", ["year_month"]), ("sales_kpis", [])):
-        by_month = bool(keys)
-        previous = state.snapshot(name, batch_id)
-        delta = _parts(now_sales, by_month).unionByName(_negated(_parts(before_sales, by_month)))
-        snapshot = _add(previous.unionByName(delta), keys).where(F.col("lines") > 0) if keys else _add(
-            previous.unionByName(delta), keys
+        grouped = sales.groupBy("_sign", *([cal.year_month("order_date").alias("year_month")] if keys else []))
+        signed = grouped.agg(*_part_aggs()).select(
+            *keys, *[(F.col(c) * F.col("_sign")).alias(c) for c in _PART_COLS]
         )
+        previous = state.snapshot(name, batch_id)
+        snapshot = _add(previous.unionByName(signed), keys)
+        if keys:
+            snapshot = snapshot.where(F.col("lines") > 0)
         snapshot.write.mode("overwrite").parquet(f"{state.work_dir}/published/{name}/batch_id={batch_id}")
 
 

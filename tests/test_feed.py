@@ -95,3 +95,43 @@ def test_batching_order_and_restart_do_not_change_results(spark, small, one_batc
     assert first.current().count() > 0
     again = feed.run_feed(spark, raw, f"{src}/part*", work, files_per_batch=1)
     assert _results(again) == _results(one_batch)
+
+
+def test_split_deliveries_and_a_late_earlier_delivery(spark, small):
+    import datetime as dt
+
+    raw = read_raw(spark, small)
+    cust = raw.customers.orderBy("customer_id").first().customer_id
+    prod = raw.products.orderBy("product_id").first().product_id
+    t1, t2, t5, t6 = (dt.datetime(2026, 1, d, 12) for d in (1, 2, 5, 6))
+    day = dt.date(2025, 12, 30)
+    # Deliveries made up for the test: order 900000001's first delivery (t2) is split over
+    # two files with copies in each, and an earlier delivery (t1) lands last.
+    files = [
+        [(900000001, cust, prod, 1, day, t2), (900000001, cust, prod, 1, day, t2), (900000002, cust, prod, 3, day, t5)],
+        [(900000001, cust, prod, 1, day, t2), (900000001, cust, prod, 2, day, t2), (900000002, cust, prod, 3, day, t5),
+         (900000002, cust, prod, 3, day, t6)],
+        [(900000001, cust, prod, 1, day, t1)],
+    ]
+    schema = read_table(spark, small, "order_feed").schema
+    src = tempfile.mkdtemp(prefix="feed-made-")
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{src}/part{i:03d}")
+    state = feed.run_feed(spark, raw, f"{src}/part*", tempfile.mkdtemp(prefix="feed-made-"), files_per_batch=1)
+    reasons = sorted((r.order_id, r.arrived_at.day, r.reason) for r in feed.skipped_rows(state).collect())
+    assert reasons == [
+        (900000001, 2, "later_delivery"),
+        (900000001, 2, "later_delivery"),
+        (900000001, 2, "later_delivery"),
+        (900000001, 2, "later_delivery"),
+        (900000002, 5, "duplicate_row"),
+        (900000002, 6, "later_delivery"),
+    ]
+    assert sorted((r.order_id, r.quantity_sold) for r in feed.appended_fact(state).collect()) == [
+        (900000001, 1),
+        (900000002, 3),
+    ]
+    bulk_orders = raw.order_lines.join(
+        feed.FeedState(spark, state.work_dir).customer_keys(), "customer_id"
+    ).join(raw.products, "product_id").where("order_date IS NOT NULL").select("order_id").distinct().count()
+    assert feed.live_kpis(state).first().total_orders == bulk_orders + 2
