@@ -17,10 +17,11 @@ LATE_AFTER_DAYS = 7
 
 def feed_arrival_lag(order_feed: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per arrival month (UTC): rows, distinct orders, dated rows, mean and max lag in days, late rows and their share."""
-    lag = F.datediff(F.to_date("arrived_at"), F.col("order_date"))
-    rows = order_feed.select(
-        F.date_format("arrived_at", "yyyy-MM").alias("arrival_month"), "order_id", lag.alias("lag_days")
-    )
+    # Arrival days and months are taken on the UTC clock, whatever the session's time zone.
+    session_tz = order_feed.sparkSession.conf.get("spark.sql.session.timeZone")
+    utc_clock = F.to_utc_timestamp("arrived_at", session_tz)
+    lag = F.datediff(F.to_date(utc_clock), F.col("order_date"))
+    rows = order_feed.select(F.date_format(utc_clock, "yyyy-MM").alias("arrival_month"), "order_id", lag.alias("lag_days"))
     g = rows.groupBy("arrival_month").agg(
         F.count(F.lit(1)).alias("feed_rows"),
         F.count_distinct("order_id").alias("orders"),

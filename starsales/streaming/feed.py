@@ -41,14 +41,12 @@ from pyspark.sql import functions as F
 
 from starsales.functions import calendar as cal
 from starsales.operators import dims, fact
-from starsales.plans import dashboard, reports
-from starsales.schemas import FACT_COLUMNS, FEED_COLUMNS, MONEY_TOTAL, ORDER_FEED
+from starsales.functions.money import money_ratio
+from starsales.plans import reports
+from starsales.schemas import FACT_COLUMNS, FACT_SALES, FEED_COLUMNS, MONEY_TOTAL, ORDER_FEED
 from starsales.session import new_work_dir
 from starsales.sources.raw import Raw, read_raw
 
-SKIP_REASONS = ("already_loaded", "later_delivery", "duplicate_row")
-
-
 def stream_path(path: str) -> str:
     """A path the file stream source accepts: a folder as is, a single file as a glob of itself."""
     if path.endswith("/") or os.path.isdir(path) or any(ch in path for ch in "*?[{"):
@@ -157,6 +155,9 @@ def _prepare(spark: SparkSession, raw: Raw, work_dir: str) -> None:
         f"{work_dir}/gold/dim_customer"
     )
     raw.order_lines.select("order_id").distinct().write.mode("overwrite").parquet(f"{work_dir}/gold/bulk_order_ids")
+    raw.order_lines.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).write.mode(
+        "overwrite"
+    ).parquet(f"{work_dir}/gold/dim_date_bounds")
     product_dim = spark.read.parquet(f"{work_dir}/gold/dim_product")
     bulk_sales = fact.enriched_sales(raw.order_lines, keys, product_dim)
     _parts(bulk_sales, by_month=True).write.mode("overwrite").parquet(f"{work_dir}/gold/bulk_monthly")
@@ -256,6 +257,19 @@ def _process_batch(state: FeedState, updated: DataFrame, batch_id: int) -> None:
         .agg(F.max("order_date").alias("last_order_date"))
     )
     recency.write.mode("overwrite").parquet(f"{wd}/recency/batch_id={batch_id}")
+    new_rows = classified.where(~F.col("was_present"))
+    new_rows.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).write.mode("overwrite").parquet(
+        f"{wd}/date_bounds/batch_id={batch_id}"
+    )
+    kept = classified.where(F.col("skip_reason").isNull()).select(*FEED_COLUMNS)
+    touched = classified.select("order_id").distinct()
+    # The touched orders' fact rows as of this batch (none when an order has no kept row left).
+    facts = _fact_view(kept, state).select(*FACT_COLUMNS)
+    facts.unionByName(
+        touched.join(facts.select("order_id").distinct(), "order_id", "left_anti").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "order_id" else F.col("order_id") for f in FACT_SALES.fields]
+        )
+    ).write.mode("overwrite").parquet(f"{wd}/fact/batch_id={batch_id}")
     _publish(state, classified, batch_id)
 
 
@@ -320,8 +334,23 @@ def unmatched_rows(state: FeedState) -> DataFrame:
 
 
 def appended_fact(state: FeedState) -> DataFrame:
-    """The fact rows the feed appends: kept rows that pass the fact's rules."""
-    return _fact_view(_kept(state), state).select(*FACT_COLUMNS)
+    """The fact rows the feed appends: kept rows that pass the fact's rules.
+
+    Each batch wrote the touched orders' fact rows; the newest batch of an
+    order wins, and an order whose newest batch left no kept row wrote one
+    marker row without a date key, which is dropped here.
+    """
+    f = state._read("fact")
+    newest = f.groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
+    return f.join(newest, ["order_id", "batch_id"]).where(F.col("date_key").isNotNull()).select(*FACT_COLUMNS)
+
+
+def extended_dim_date(state: FeedState, as_of: dt.date | None = None) -> DataFrame:
+    """The calendar dimension widened to cover the order dates the feed brought."""
+    bulk = state.spark.read.parquet(f"{state.work_dir}/gold/dim_date_bounds")
+    both = bulk.unionByName(state._read("date_bounds").select("lo", "hi"))
+    dates = both.select(F.explode(F.array("lo", "hi")).alias("order_date"))
+    return dims.dim_date(dates, as_of)
 
 
 def merged_customers(state: FeedState) -> DataFrame:
@@ -360,7 +389,7 @@ def live_kpis(state: FeedState) -> DataFrame:
         revenue.alias("total_revenue"),
         orders.alias("total_orders"),
         F.when(F.col("qty_n") > 0, F.col("qty_sum")).cast("bigint").alias("total_quantity"),
-        dashboard.money_ratio(revenue, orders).alias("avg_ticket"),
+        money_ratio(revenue, orders).alias("avg_ticket"),
     )
 
 

@@ -135,3 +135,12 @@ def test_split_deliveries_and_a_late_earlier_delivery(spark, small):
         feed.FeedState(spark, state.work_dir).customer_keys(), "customer_id"
     ).join(raw.products, "product_id").where("order_date IS NOT NULL").select("order_id").distinct().count()
     assert feed.live_kpis(state).first().total_orders == bulk_orders + 2
+
+
+def test_calendar_is_widened_to_feed_dates(spark, small, one_batch):
+    cal = feed.extended_dim_date(one_batch)
+    rows = read_table(spark, small, "order_feed").agg({"order_date": "max"}).first()[0]
+    hi = cal.agg({"full_date": "max"}).first()[0]
+    assert hi.year * 12 + hi.month == rows.year * 12 + rows.month + 60
+    days = cal.count()
+    assert days == (cal.agg({"full_date": "max"}).first()[0] - cal.agg({"full_date": "min"}).first()[0]).days + 1
