@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsales.functions import calendar as cal
 from starsales.operators.keys import with_dense_key
-from starsales.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT
+from starsales.schemas import DIM_CUSTOMER, DIM_DATE
 
 # The calendar reaches this far before the first and after the last order.
 MONTHS_BEFORE = 12

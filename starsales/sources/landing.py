@@ -75,7 +75,6 @@ def classify(lines: DataFrame, kind: str) -> DataFrame:
     skipped = F.col("_clean").rlike(r"\A *\z") | (F.col("_clean") == header)
     pattern = line_pattern(n_fields)
     shape_ok = F.col("_clean").rlike(pattern)
-    with_fields = cleaned
     f = [field_value(F.regexp_extract(F.col("_clean"), pattern, i + 1)) for i in range(n_fields)]
 
     if kind == "orders":
@@ -91,7 +90,7 @@ def classify(lines: DataFrame, kind: str) -> DataFrame:
     status = F.when(skipped, "skipped").when(shape_ok & F.coalesce(types_ok, F.lit(False)), "valid").otherwise("rejected")
     names = _typed_names(kind)
     parsed = F.struct(status.alias("status"), *[c.alias(n) for c, n in zip(typed, names)])
-    return with_fields.select("file_name", "line_no", "line", parsed.alias("_p")).select(
+    return cleaned.select("file_name", "line_no", "line", parsed.alias("_p")).select(
         "file_name", "line_no", "line", "_p.status", *[F.when(F.col("_p.status") == "valid", F.col(f"_p.{n}")).alias(n) for n in names]
     )
 
