@@ -279,12 +279,15 @@ def run_feed(
     feed_path: str,
     work_dir: str | None = None,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> FeedState:
     """Process every feed file not yet processed in ``work_dir``, then stop.
 
     With the same ``work_dir`` a later call resumes from the checkpoint and
     handles only new files. The per-order state lives in the streaming
-    aggregation's state store under the checkpoint.
+    aggregation's state store under the checkpoint, split into
+    ``state_partitions`` parts (by default the cluster's parallelism). That
+    number is fixed when the checkpoint is created; later runs reuse it.
     """
     work_dir = work_dir or new_work_dir(spark, "order_feed")
     state = FeedState(spark, work_dir)
@@ -300,13 +303,20 @@ def run_feed(
         F.collect_list(F.struct(*FEED_COLUMNS, "_seen_at")).alias("rows"),
         F.max(F.coalesce(F.col("_in_bulk"), F.lit(False))).alias("in_bulk"),
     )
-    query = (
+    writer = (
         per_order.writeStream.outputMode("update")
         .foreachBatch(lambda df, bid: _process_batch(state, df, bid))
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
+    # The stateful shuffle's width is read when the query starts and kept in the checkpoint.
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
     return state
 
