@@ -83,7 +83,7 @@ def monthly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def inactive_customers(spark: SparkSession, raw_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     raw = read_raw(spark, raw_dir)
-    return reports.inactive_customers(dims.dim_customer(raw.customers, raw.order_lines), as_of)
+    return reports.inactive_customers(dims.customer_recency(raw.customers, raw.order_lines), as_of)
 
 
 def growth_window(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -207,7 +207,7 @@ def signup_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def inactive_customers_by_city(spark: SparkSession, raw_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     raw = read_raw(spark, raw_dir)
-    return customers.inactive_customers_by_city(dims.dim_customer(raw.customers, raw.order_lines), as_of)
+    return customers.inactive_customers_by_city(dims.customer_recency(raw.customers, raw.order_lines), as_of)
 
 
 def product_sales_summary(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -104,6 +104,15 @@ def last_order_dates(order_lines: DataFrame) -> DataFrame:
     )
 
 
+def customer_recency(customers: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Customers (copies collapsed) with their last order date, without surrogate keys.
+
+    Enough for inactivity reports, which never need a key, so they skip the
+    key assignment entirely.
+    """
+    return unique_customers(customers).join(last_order_dates(order_lines), "customer_id", "left")
+
+
 def dim_customer(customers: DataFrame, order_lines: DataFrame, keyed: DataFrame | None = None) -> DataFrame:
     """Customers keyed 1..N in id order, with their last order date (null if none)."""
     keyed = keyed if keyed is not None else customer_keys(customers)
