@@ -52,7 +52,7 @@ def dim_date(order_lines: DataFrame, as_of: dt.date | str | None = None) -> Data
     return calendar_rows(days).select([F.col(f.name).cast(f.dataType) for f in DIM_DATE.fields])
 
 
-def dim_product(products: DataFrame) -> DataFrame:
+def dim_product(products: DataFrame, cuts: list[float] | None = None) -> DataFrame:
     """Products keyed 1..N in product id order; values copied as stored.
 
     A repeated product id fails the query rather than giving two keys.
@@ -62,6 +62,7 @@ def dim_product(products: DataFrame) -> DataFrame:
         "product_id",
         "product_key",
         fail_on_repeat="dim_product: a product_id occurs more than once",
+        cuts=cuts,
     )
     return keyed.select(
         "product_key", "product_id", "name", "category", F.col("price").cast("decimal(10,2)").alias("current_price")
@@ -86,9 +87,9 @@ def unique_customers(customers: DataFrame) -> DataFrame:
     )
 
 
-def customer_keys(customers: DataFrame) -> DataFrame:
+def customer_keys(customers: DataFrame, cuts: list[float] | None = None) -> DataFrame:
     """Distinct customers with their dense key, without order data."""
-    return with_dense_key(unique_customers(customers), "customer_id", "customer_key")
+    return with_dense_key(unique_customers(customers), "customer_id", "customer_key", cuts=cuts)
 
 
 def last_order_dates(order_lines: DataFrame) -> DataFrame:

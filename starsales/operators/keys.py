@@ -22,19 +22,32 @@ ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 1024
 
 
-def _cut_points(df: DataFrame, id_col: str) -> list[float]:
-    probes = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
-    row = df.agg(
-        F.count(F.col(id_col)).alias("n"),
-        F.percentile_approx(F.col(id_col).cast("double"), probes, 10_000).alias("q"),
-    ).first()
-    n, quantiles = row["n"], row["q"] or []
+def _pick(n: int, quantiles: list[float]) -> list[float]:
     ranges = min(MAX_RANGES, max(1, math.ceil(n / ROWS_PER_RANGE)))
     if ranges == 1:
         return []
     step = MAX_RANGES // ranges
-    picked = [quantiles[i * step - 1] for i in range(1, ranges)]
-    return sorted(set(picked))
+    return sorted({quantiles[i * step - 1] for i in range(1, ranges)})
+
+
+def cut_points(tables: list[tuple[DataFrame, str]]) -> list[list[float]]:
+    """Range cut points for several (table, id column) pairs, computed in one Spark job.
+
+    Each table contributes one aggregate row (its id count and 1,023
+    approximate quantiles); the rows are unioned and collected together, so
+    the driver receives at most 1,023 numbers per table.
+    """
+    probes = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
+    rows = None
+    for i, (df, id_col) in enumerate(tables):
+        one = df.agg(
+            F.lit(i).alias("i"),
+            F.count(F.col(id_col)).alias("n"),
+            F.percentile_approx(F.col(id_col).cast("double"), probes, 10_000).alias("q"),
+        )
+        rows = one if rows is None else rows.unionByName(one)
+    found = {r["i"]: r for r in rows.collect()}
+    return [_pick(found[i]["n"], found[i]["q"] or []) for i in range(len(tables))]
 
 
 def _checked_id(id_col: str, w, message: str):
@@ -43,15 +56,19 @@ def _checked_id(id_col: str, w, message: str):
     return F.when(repeated, F.raise_error(F.lit(message)).cast("bigint")).otherwise(F.col(id_col))
 
 
-def with_dense_key(df: DataFrame, id_col: str, key_col: str, fail_on_repeat: str | None = None) -> DataFrame:
+def with_dense_key(
+    df: DataFrame, id_col: str, key_col: str, fail_on_repeat: str | None = None, cuts: list[float] | None = None
+) -> DataFrame:
     """Add ``key_col``, the 1-based rank of ``id_col`` (non-null, unique ids).
 
     With ``fail_on_repeat`` set, a repeated id makes the query fail with that
     message when it runs, instead of silently giving two keys. The check is
     attached to the id column itself, so it runs in every query that uses
-    the ids, even one that never reads the key.
+    the ids, even one that never reads the key. ``cuts`` from
+    :func:`cut_points` may be passed in to share one job among tables.
     """
-    cuts = _cut_points(df, id_col)
+    if cuts is None:
+        cuts = cut_points([(df, id_col)])[0]
     if not cuts:
         # One range: the rank over the whole table is the key. The table is at
         # most ROWS_PER_RANGE rows, so one task numbers it.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starsales.functions import calendar as cal
 from starsales.operators import dims, fact
+from starsales.operators.keys import cut_points
 from starsales.sources.raw import Raw, read_raw
 
 
@@ -42,9 +43,15 @@ class Star:
 
 
 def build_star(raw: Raw, as_of: dt.date | str | None = None) -> Star:
-    """The four gold tables computed from the raw tables, lazily."""
-    product_dim = dims.dim_product(raw.products)
-    keyed_customers = dims.customer_keys(raw.customers)
+    """The four gold tables computed from the raw tables, lazily.
+
+    Only the key ranges of both dimensions are computed now, in one job.
+    """
+    customer_cuts, product_cuts = cut_points(
+        [(dims.unique_customers(raw.customers), "customer_id"), (raw.products, "product_id")]
+    )
+    product_dim = dims.dim_product(raw.products, cuts=product_cuts)
+    keyed_customers = dims.customer_keys(raw.customers, cuts=customer_cuts)
     customer_dim = dims.dim_customer(raw.customers, raw.order_lines, keyed=keyed_customers)
     sales = fact.enriched_sales(raw.order_lines, keyed_customers, product_dim)
     return Star(
