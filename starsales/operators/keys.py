@@ -31,23 +31,38 @@ def _pick(n: int, quantiles: list[float]) -> list[float]:
 
 
 def cut_points(tables: list[tuple[DataFrame, str]]) -> list[list[float]]:
-    """Range cut points for several (table, id column) pairs, computed in one Spark job.
+    """Range cut points for several (table, id column) pairs.
 
-    Each table contributes one aggregate row (its id count and 1,023
-    approximate quantiles); the rows are unioned and collected together, so
-    the driver receives at most 1,023 numbers per table.
+    One job counts the ids of every table; only tables too large for one
+    range then get approximate quantiles, again in one job for all of them.
+    The driver receives one count and at most 1,023 numbers per table.
     """
-    probes = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
-    rows = None
-    for i, (df, id_col) in enumerate(tables):
-        one = df.agg(
-            F.lit(i).alias("i"),
-            F.count(F.col(id_col)).alias("n"),
-            F.percentile_approx(F.col(id_col).cast("double"), probes, 10_000).alias("q"),
-        )
-        rows = one if rows is None else rows.unionByName(one)
-    found = {r["i"]: r for r in rows.collect()}
-    return [_pick(found[i]["n"], found[i]["q"] or []) for i in range(len(tables))]
+
+    def union_of(frames: list[DataFrame]) -> DataFrame:
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    counts = union_of(
+        [df.agg(F.lit(i).alias("i"), F.count(F.col(c)).alias("n")) for i, (df, c) in enumerate(tables)]
+    ).collect()
+    n = {r["i"]: r["n"] for r in counts}
+    large = [i for i in range(len(tables)) if n[i] > ROWS_PER_RANGE]
+    quantiles: dict[int, list[float]] = {}
+    if large:
+        probes = [k / MAX_RANGES for k in range(1, MAX_RANGES)]
+        rows = union_of(
+            [
+                tables[i][0].agg(
+                    F.lit(i).alias("i"),
+                    F.percentile_approx(F.col(tables[i][1]).cast("double"), probes, 10_000).alias("q"),
+                )
+                for i in large
+            ]
+        ).collect()
+        quantiles = {r["i"]: r["q"] or [] for r in rows}
+    return [_pick(n[i], quantiles.get(i, [])) for i in range(len(tables))]
 
 
 def _checked_id(id_col: str, w, message: str):

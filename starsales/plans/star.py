@@ -46,10 +46,10 @@ def build_star(raw: Raw, as_of: dt.date | str | None = None) -> Star:
     """The four gold tables computed from the raw tables, lazily.
 
     Only the key ranges of both dimensions are computed now, in one job.
+    Cut points only balance the ranges (keys are exact whatever they are),
+    so they are taken from the raw id columns, copies included.
     """
-    customer_cuts, product_cuts = cut_points(
-        [(dims.unique_customers(raw.customers), "customer_id"), (raw.products, "product_id")]
-    )
+    customer_cuts, product_cuts = cut_points([(raw.customers, "customer_id"), (raw.products, "product_id")])
     product_dim = dims.dim_product(raw.products, cuts=product_cuts)
     keyed_customers = dims.customer_keys(raw.customers, cuts=customer_cuts)
     customer_dim = dims.dim_customer(raw.customers, raw.order_lines, keyed=keyed_customers)
