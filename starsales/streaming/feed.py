@@ -102,19 +102,9 @@ def _fact_view(kept: DataFrame, state: FeedState) -> DataFrame:
     return fact.enriched_sales(kept, state.customer_keys(), state.dim_product())
 
 
-def _parts(sales: DataFrame, by_month: bool) -> DataFrame:
-    """Additive pieces of the monthly series or headline figures for a set of sales rows.
-
-    Sums carry the count of non-null terms, so a total built from pieces is
-    null exactly when every term was null. Order counts add up because two
-    different orders never share an id.
-    """
-    aggs = _part_aggs()
-    if by_month:
-        return sales.groupBy(cal.year_month("order_date").alias("year_month")).agg(*aggs)
-    return sales.agg(*aggs).where(F.col("lines") > 0)
-
-
+# Additive pieces of the monthly series and headline figures. Sums carry the count
+# of non-null terms, so a total built from pieces is null exactly when every term
+# was; order counts add up because two different orders never share an id.
 _PART_COLS = ["rev_sum", "rev_n", "qty_sum", "qty_n", "orders", "lines"]
 
 
@@ -160,9 +150,24 @@ def _prepare(spark: SparkSession, raw: Raw, work_dir: str) -> None:
     ).parquet(f"{work_dir}/gold/dim_date_bounds")
     product_dim = spark.read.parquet(f"{work_dir}/gold/dim_product")
     bulk_sales = fact.enriched_sales(raw.order_lines, keys, product_dim)
-    _parts(bulk_sales, by_month=True).write.mode("overwrite").parquet(f"{work_dir}/gold/bulk_monthly")
-    # Written last: its presence means the whole preparation finished.
-    _parts(bulk_sales, by_month=False).write.mode("overwrite").parquet(f"{work_dir}/gold/bulk_kpis")
+    # The bulk fact is priced once: both totals come from its (month, order) pieces,
+    # kept only while this function runs.
+    per_order = bulk_sales.groupBy(cal.year_month("order_date").alias("year_month"), "order_id").agg(
+        F.coalesce(F.sum("total_revenue"), F.lit(0)).cast("decimal(38,2)").alias("rev_sum"),
+        F.count("total_revenue").alias("rev_n"),
+        F.coalesce(F.sum("quantity_sold"), F.lit(0)).cast("bigint").alias("qty_sum"),
+        F.count("quantity_sold").alias("qty_n"),
+        F.count(F.lit(1)).alias("lines"),
+    ).persist()
+    try:
+        sums = [F.sum(c).alias(c) for c in ("rev_sum", "rev_n", "qty_sum", "qty_n", "lines")]
+        monthly = per_order.groupBy("year_month").agg(*sums, F.count(F.lit(1)).alias("orders"))
+        monthly.select("year_month", *_PART_COLS).write.mode("overwrite").parquet(f"{work_dir}/gold/bulk_monthly")
+        kpis = per_order.agg(*sums, F.count_distinct("order_id").alias("orders")).where(F.col("lines") > 0)
+        # Written last: its presence means the whole preparation finished.
+        kpis.select(*_PART_COLS).write.mode("overwrite").parquet(f"{work_dir}/gold/bulk_kpis")
+    finally:
+        per_order.unpersist()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
