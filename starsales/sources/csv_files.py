@@ -5,7 +5,7 @@ Two readers:
 * :func:`read_landed_lines` turns every file into ``file_name, line_no,
   line`` rows (the form :mod:`starsales.sources.landing` parses), keeping
   byte-order marks, carriage returns and malformed lines for the parser to
-  judge. A file is read whole by one task and split into lines there, which
+  assess. A file is read whole by one task and split into lines there, which
   is what numbering lines requires; landed files are daily extracts, so one
   file bounds one task.
 * :func:`read_csv_table` reads clean, headed CSV files straight into a typed
