@@ -13,7 +13,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsales.plans import approx, customers, dashboard, feed_quality, growth, models, products, reports, retention
+from starsales.plans import (
+    approx,
+    customers,
+    dashboard,
+    feed_quality,
+    growth,
+    models,
+    products,
+    reports,
+    retention,
+    returns,
+)
 from starsales.plans.star import star_from_raw
 from starsales.operators import dims, fact, quality
 from starsales.session import new_work_dir
@@ -226,6 +237,10 @@ def basket_size_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return retention.basket_size_by_month(star_from_raw(spark, raw_dir))
 
 
+def returns_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return returns.returns_by_category(star_from_raw(spark, raw_dir))
+
+
 def feed_arrival_lag(spark: SparkSession, raw_dir: str) -> DataFrame:
     return feed_quality.feed_arrival_lag(read_table(spark, raw_dir, "order_feed"))
 

@@ -6,7 +6,7 @@ import pytest
 
 from starsales import jobs
 from starsales.operators import fact, quality
-from starsales.plans import customers, dashboard, feed_quality, growth, products, reports, retention, star
+from starsales.plans import customers, dashboard, feed_quality, growth, products, reports, retention, returns, star
 from tests.helpers import assert_same
 
 CASES = [
@@ -51,6 +51,7 @@ CASES = [
     (jobs.cohort_retention, retention.COHORT_RETENTION_SQL),
     (jobs.basket_size_by_month, retention.BASKET_SIZE_BY_MONTH_SQL),
     (jobs.feed_arrival_lag, feed_quality.FEED_ARRIVAL_LAG_SQL),
+    (jobs.returns_by_category, returns.RETURNS_BY_CATEGORY_SQL),
 ]
 
 
