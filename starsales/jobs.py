@@ -264,6 +264,10 @@ def customer_segments(spark: SparkSession, raw_dir: str, as_of: dt.date = REPORT
     return models.customer_segments(star_from_raw(spark, raw_dir), as_of)
 
 
+def customer_segment_migration(spark: SparkSession, raw_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    return models.customer_segment_migration(star_from_raw(spark, raw_dir), as_of)
+
+
 def revenue_forecast(spark: SparkSession, raw_dir: str, horizon: int = 3) -> DataFrame:
     return models.revenue_forecast(star_from_raw(spark, raw_dir), horizon)
 

@@ -107,3 +107,14 @@ def test_filtered_star_feeds_every_report(spark, star):
     assert kpi.total_revenue == sum(r.total_revenue for r in reports.monthly_sales(sliced).collect())
     register_views(star)
     assert spark.sql("SELECT count(*) AS n FROM fact_sales").first().n == star.fact.count()
+
+
+def test_segment_migration_accounts_for_every_customer(star):
+    moves = models.customer_segment_migration(star, dt.date(2026, 1, 1)).toPandas()
+    assert moves["customers"].sum() == star.dim_customer.count()
+    shares = moves.groupby("segment_from")["share_of_from"].sum()
+    assert ((shares - 1.0).abs() < 0.001 * moves.groupby("segment_from").size()).all()
+    before = models.customer_segments(star, dt.date(2025, 10, 1)).toPandas()["segment"].value_counts()
+    after = models.customer_segments(star, dt.date(2026, 1, 1)).toPandas()["segment"].value_counts()
+    assert moves.groupby("segment_from")["customers"].sum().to_dict() == before.to_dict()
+    assert moves.groupby("segment_to")["customers"].sum().to_dict() == after.to_dict()
