@@ -272,6 +272,10 @@ def revenue_forecast(spark: SparkSession, raw_dir: str, horizon: int = 3) -> Dat
     return models.revenue_forecast(star_from_raw(spark, raw_dir), horizon)
 
 
+def category_forecast_accuracy(spark: SparkSession, raw_dir: str, horizon: int = 3) -> DataFrame:
+    return models.category_forecast_accuracy(star_from_raw(spark, raw_dir), horizon)
+
+
 def churn_risk(spark: SparkSession, raw_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     return models.churn_risk(star_from_raw(spark, raw_dir), as_of)
 

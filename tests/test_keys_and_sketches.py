@@ -118,3 +118,13 @@ def test_segment_migration_accounts_for_every_customer(star):
     after = models.customer_segments(star, dt.date(2026, 1, 1)).toPandas()["segment"].value_counts()
     assert moves.groupby("segment_from")["customers"].sum().to_dict() == before.to_dict()
     assert moves.groupby("segment_to")["customers"].sum().to_dict() == after.to_dict()
+
+
+def test_forecast_backtest_adds_up(star):
+    acc = models.category_forecast_accuracy(star, 3).toPandas()
+    actual = dashboard.monthly_category_sales(star).where("year_month >= '2025-10'").toPandas()
+    want = actual.groupby(actual["category"].fillna("<null>"))["total_revenue"].sum()
+    got = acc.set_index(acc["category"].fillna("<null>"))["actual_revenue"]
+    for cat, value in got.items():
+        assert value == want.get(cat, 0)
+    assert (acc["abs_error"] >= 0).all()
