@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +57,13 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/starsales/{purpose}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per session, for jobs that run Python there."""
+    context = spark.sparkContext
+    if not any(name.endswith("/starsales.zip") for name in context.listFiles):
+        archive = f"{tempfile.mkdtemp(prefix='starsales-')}/starsales.zip"
+        with zipfile.PyZipFile(archive, "w") as package:
+            package.writepy(str(Path(__file__).parent))
+        context.addPyFile(archive)
