@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from starsales.llm.packing import pack_documents
+from starsales.llm.quality_classifier import classify_quality
+from starsales.llm.quality_rules import judge_quality
 from starsales.llm.repeated_strings import remove_repeats
 from starsales.llm.simhash import near_duplicates
 from starsales.session import ship_package
@@ -34,3 +36,15 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without 100-byte strings that also start earlier."""
     return remove_repeats(_table(spark, folder, "documents"), length=100).drop("kept")
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents judged by fixed quality rules and an isolation forest."""
+    judged = judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return judged.drop("n_capitals", "n_distinct_words")
+
+
+def classified_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of low quality or toxicity, and whether it is kept."""
+    docs = classify_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return docs.select("doc_id", "unfit", "kept")
