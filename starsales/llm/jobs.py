@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsales.llm.decontamination import find_benchmark_leaks
 from starsales.llm.packing import pack_documents
 from starsales.llm.quality_classifier import classify_quality
 from starsales.llm.quality_rules import judge_quality
@@ -48,3 +49,8 @@ def classified_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of low quality or toxicity, and whether it is kept."""
     docs = classify_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return docs.select("doc_id", "unfit", "kept")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold at least four fifths of a benchmark item."""
+    return find_benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
