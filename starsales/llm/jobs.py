@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsales.llm.decontamination import find_benchmark_leaks
 from starsales.llm.packing import pack_documents
 from starsales.llm.quality_classifier import classify_quality
 from starsales.llm.quality_rules import judge_quality
 from starsales.llm.repeated_strings import remove_repeats
+from starsales.llm.secret_scan import BASE_KINDS, scan_versions, span_text
 from starsales.llm.simhash import near_duplicates
 from starsales.session import ship_package
 
@@ -54,3 +56,13 @@ def classified_quality(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold at least four fifths of a benchmark item."""
     return find_benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: counts of the base kinds, their digest, and all spans."""
+    found, _ = scan_versions(_table(spark, folder, "documents"), "doc_id")
+    base = F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))
+    kinds = F.transform("found", lambda s: s["kind"])
+    counts = [(F.size("found") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
+    digest = F.sha2(span_text(base), 256).alias("base_sha256")
+    return found.select(F.col("path").alias("doc_id"), *counts, digest, span_text(F.col("found")).alias("spans"))
