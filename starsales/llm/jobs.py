@@ -9,13 +9,25 @@ from pyspark.sql import functions as F
 
 from starsales.llm.decontamination import find_benchmark_leaks
 from starsales.llm.packing import pack_documents
+from starsales.llm.perspectives import rotate_perspectives
 from starsales.llm.quality_classifier import classify_quality
 from starsales.llm.quality_rules import judge_quality
 from starsales.llm.repeated_strings import remove_repeats
 from starsales.llm.secret_scan import BASE_KINDS, scan_versions, span_text
 from starsales.llm.simhash import near_duplicates
+from starsales.llm.token_counts import count_tokens
+from starsales.llm.url_trust import judge_urls
 from starsales.session import ship_package
 
+# Parts of the web to take or leave, whatever their hosts' links say.
+URL_RULES = [
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     ship_package(spark)
@@ -66,3 +78,18 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     counts = [(F.size("found") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
     digest = F.sha2(span_text(base), 256).alias("base_sha256")
     return found.select(F.col("path").alias("doc_id"), *counts, digest, span_text(F.col("found")).alias("spans"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by its host's links."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def rotated_dialogues(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation rendered from every participant's point of view."""
+    return rotate_perspectives(_table(spark, folder, "conversations"))
+
+
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens a unigram tokenizer makes of each document."""
+    return count_tokens(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))

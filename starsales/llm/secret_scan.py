@@ -126,3 +126,27 @@ def scan_versions(versions: DataFrame, path: str, ledger: DataFrame | None = Non
 def span_text(found: Column) -> Column:
     """Findings as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by ``mark``; other columns and texts stay as they are.
+
+    Overlapping secrets become one mark.
+    """
+    found, _ = scan_versions(docs.withColumn("path", F.lit(None)), "path")
+    found = found.where(F.size("found") > 0).groupBy(F.col("blob").alias("_blob")).agg(F.first("found").alias("_found"))
+    text, start = F.col("text"), F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    cut = F.aggregate(
+        "_found",
+        start,
+        lambda seen, s: F.struct(
+            F.when(s["start"] >= seen["at"], F.concat(seen["out"], F.substring(text, seen["at"] + 1, s["start"] - seen["at"]), F.lit(mark)))
+            .otherwise(seen["out"])
+            .alias("out"),
+            F.greatest(seen["at"], s["end"]).alias("at"),
+        ),
+        lambda seen: F.concat(seen["out"], F.substring(text, seen["at"] + 1, F.length(text))),
+    )
+    clean = F.when(F.col("_found").isNull(), text).otherwise(cut)
+    joined = docs.join(found, F.sha2(F.coalesce(text.cast("string"), F.lit("")), 256) == F.col("_blob"), "left")
+    return joined.select(*[clean.alias("text") if c == "text" else F.col(c) for c in docs.columns])
