@@ -23,6 +23,8 @@ from starsales.llm.sorted_groups import group_starts, whole_groups
 from starsales.llm.staging import staged
 
 DIGIT = 32
+BROADCAST_IDS = 1_000_000
+SIDE_BITS = 24
 CHUNK = 1 << 20
 BATCH = 1 << 25  # bytes of text whose rows are sent together
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -62,7 +64,8 @@ def _landmarks(data: np.ndarray, length: int) -> np.ndarray:
     """One row for each position that is the smallest digit of some ``length``-byte string.
 
     Columns: the digit's hash, the hash of all bytes of the strings that share it, where the
-    first starts, where the last stops.
+    first starts, where the last stops, and short hashes of the digit with what stands before and
+    behind it. Every string around the digit holds one of those two sides whole.
     """
     digits = _digits(data)
     ranked = (digits & np.uint64(0xFFFFFFFF << 32)) | np.arange(len(digits), dtype=np.uint64)
@@ -71,7 +74,14 @@ def _landmarks(data: np.ndarray, length: int) -> np.ndarray:
     stop = np.append(first[1:], len(least)) - 1 + length
     place = least[first]
     whole = _mixed(_string_hashes(digits, first, stop, 2 * length - DIGIT) + (place - first).astype(np.uint64))
-    return np.stack([digits[place].view(np.int64), whole.view(np.int64), first, stop], axis=1)
+    half = (length - DIGIT) // 2
+    sides = np.zeros(len(place), np.uint64)
+    for begin in (place - half, place):
+        inside = (begin >= 0) & (begin + DIGIT + half <= len(data))
+        at = np.where(inside, begin, 0)
+        side = np.where(inside, _string_hashes(digits, at, at + DIGIT + half, DIGIT + half), digits[place] + first.astype(np.uint64))
+        sides = sides << np.uint64(SIDE_BITS) | _mixed(side) >> np.uint64(64 - SIDE_BITS)
+    return np.stack([digits[place].view(np.int64), whole.view(np.int64), first, stop, sides.view(np.int64)], axis=1)
 
 
 def _parts(data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -84,9 +94,11 @@ def _bytes(text: pa.Scalar) -> np.ndarray:
     return np.frombuffer((text.as_py() or "").encode(), np.uint8)
 
 
-# Suffixes to compare; rows that are found already have ``found`` set and group by document.
-SUFFIXES = "digit long, whole long, doc_id long, start long, stop long, found long"
-SPANS = "doc_id long, start long, stop long, open boolean"
+# Suffixes to compare; strings that are found already have ``sides`` -1 and group by document.
+SUFFIXES = "digit long, whole long, doc_id long, start long, stop long, sides long"
+# ``open`` spans have strings left to compare: those with the bytes before the digit, behind it, or both.
+SPANS = "doc_id long, start long, stop long, open int"
+BEFORE, BEHIND = 1, 2
 
 
 def _first_of_equals(rows: np.ndarray) -> np.ndarray:
@@ -100,17 +112,16 @@ def _suffix_rows(held: list[np.ndarray]) -> pa.RecordBatch:
     rows = np.concatenate(held)
     rows = rows[np.lexsort((rows[:, 3], rows[:, 2], rows[:, 1], rows[:, 0]))]
     later = (rows[:, 2:4] != _first_of_equals(rows)[:, 2:4]).any(axis=1)
-    spans = rows[later][:, 2:]
+    spans = rows[later][:, 2:5]
     spans = spans[np.lexsort((spans[:, 1], spans[:, 0]))]
     if len(spans):  # join those that touch
         new = np.concatenate([[True], (spans[1:, 0] != spans[:-1, 0]) | (spans[1:, 1] > spans[:-1, 2])])
         at = np.flatnonzero(new)
         spans = np.stack([spans[at, 0], spans[at, 1], np.maximum.reduceat(spans[:, 2], at)], axis=1)
-    left, blank = rows[~later], np.zeros(len(spans), np.int64)
-    left = np.concatenate([left, np.zeros((len(left), 1), np.int64)], axis=1)
-    known = np.stack([spans[:, 0], blank, *spans.T, blank + 1], axis=1)
-    names = ["digit", "whole", "doc_id", "start", "stop", "found"]
-    return pa.record_batch([pa.array(c) for c in np.concatenate([left, known]).T], names=names)
+    blank = np.zeros(len(spans), np.int64)
+    known = np.stack([spans[:, 0], blank, *spans.T, blank - 1], axis=1)
+    names = ["digit", "whole", "doc_id", "start", "stop", "sides"]
+    return pa.record_batch([pa.array(c) for c in np.concatenate([rows[~later], known]).T], names=names)
 
 
 def _suffixes(docs: DataFrame, length: int) -> DataFrame:
@@ -122,8 +133,9 @@ def _suffixes(docs: DataFrame, length: int) -> DataFrame:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = _bytes(text)
                 for at, part in _parts(data, length) if len(data) >= length else ():
-                    digit, whole, start, stop = _landmarks(part, length).T
-                    held.append(np.stack([digit, whole, np.full(len(digit), doc_id), start + at, stop + at], axis=1))
+                    digit, whole, start, stop, sides = _landmarks(part, length).T
+                    ids = np.full(len(digit), doc_id)
+                    held.append(np.stack([digit, whole, ids, start + at, stop + at, sides], axis=1))
                     size += len(part)
                     if size >= BATCH:
                         yield _suffix_rows(held)
@@ -134,22 +146,37 @@ def _suffixes(docs: DataFrame, length: int) -> DataFrame:
     return docs.where("doc_id is not null").mapInArrow(scan, SUFFIXES)
 
 
+def _with_spans(docs: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents without and with ``spans``, the latter with arrays of their starts and stops.
+
+    While the ids are few enough to broadcast, only texts with spans are shuffled.
+    """
+    lists = staged(spans.groupBy("doc_id").agg(*[F.collect_list(c).alias(f"{c}s") for c in ("start", "stop", "open")]), "spans")
+    ids = lists.select("doc_id")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return docs.join(ids, "doc_id", "left_anti"), docs.join(ids, "doc_id", "left_semi").join(lists, "doc_id")
+
+
 def _strings(docs: DataFrame, spans: DataFrame, length: int) -> DataFrame:
     """The last pass's rows: every string of the open spans, with the hash of all its bytes."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for doc_id, text, starts, stops in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
+            for doc_id, text, *spans in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
                 data = _bytes(text)
-                for start, stop in zip(starts.as_py(), stops.as_py()):
+                for start, stop, sides in zip(*(column.as_py() for column in spans)):
                     own = data[start:stop]
                     if len(own) < length:
                         continue
+                    digits = _digits(own)
+                    middle = int(np.argmin(digits >> np.uint64(32))) - (length - DIGIT) // 2
                     first = np.arange(len(own) - length + 1)
-                    hashes = _string_hashes(_digits(own), first, first + length, length).view(np.int64)
-                    ids = np.full(len(first), doc_id)
-                    held.append(np.stack([hashes, hashes, ids, first + start, first + start + length], axis=1))
+                    first = first[(first <= middle) & bool(sides & BEFORE) | (first >= middle) & bool(sides & BEHIND)]
+                    hashes = _string_hashes(digits, first, first + length, length).view(np.int64)
+                    ids, blank = np.full(len(first), doc_id), np.zeros(len(first), np.int64)
+                    held.append(np.stack([hashes, blank, ids, first + start, first + start + length, blank], axis=1))
                     size += len(first)
                     if size >= BATCH // DIGIT:
                         yield _suffix_rows(held)
@@ -157,26 +184,38 @@ def _strings(docs: DataFrame, spans: DataFrame, length: int) -> DataFrame:
         if held:
             yield _suffix_rows(held)
 
-    open_spans = spans.where("open").groupBy("doc_id").agg(F.collect_list("start"), F.collect_list("stop"))
-    return docs.join(open_spans, "doc_id").mapInArrow(scan, SUFFIXES)
+    _, listed = _with_spans(docs, spans.where("open > 0"))
+    return listed.mapInArrow(scan, SUFFIXES)
+
+
+def _shared_sides(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which sides each ``first`` row has in common with one of the same digit and other bytes."""
+    digit = np.cumsum(group_starts(rows, 1))
+    kinds = group_starts(rows, 2)
+    shared = np.zeros(len(rows), np.int32)
+    for which, shift in ((BEHIND, 0), (BEFORE, SIDE_BITS)):
+        side = (digit << SIDE_BITS) | (rows[:, 5] >> shift & ((1 << SIDE_BITS) - 1))
+        _, same, count = np.unique(side[kinds], return_inverse=True, return_counts=True)
+        shared[kinds] |= np.where(count[same] > 1, which, 0).astype(np.int32)
+    return np.where(first, shared[np.flatnonzero(kinds)[np.cumsum(kinds) - 1]], 0)
 
 
 def _compared(suffixes: DataFrame) -> DataFrame:
     """Spans that repeat an earlier string as a whole, and ``open`` ones that may do so in part.
 
-    A span stays open if its digit also occurs among other bytes: the next pass looks at its strings.
+    A span stays open if its digit also occurs among other bytes, but with the same bytes on one side:
+    the next pass looks at its strings.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, 1):
-            found = rows[:, 5] == 1
+            found = rows[:, 5] == -1
             known, rows = rows[found], rows[~found]
             later = (rows[:, 2:4] != _first_of_equals(rows)[:, 2:4]).any(axis=1)
-            digit = np.cumsum(group_starts(rows, 1)) - 1
-            kinds = np.bincount(digit[group_starts(rows, 2)])
-            keep = later | (kinds[digit] > 1)
+            sides = _shared_sides(rows, ~later)
+            keep = later | (sides > 0)
             columns = np.concatenate([known[:, 2:5], rows[keep, 2:5]]).T
-            still_open = np.concatenate([np.zeros(len(known), bool), ~later[keep]])
+            still_open = np.concatenate([np.zeros(len(known), np.int32), sides[keep]]).astype(np.int32)
             yield pa.record_batch([*map(pa.array, columns), pa.array(still_open)], names=["doc_id", "start", "stop", "open"])
 
     dealt = suffixes.repartition("digit").sortWithinPartitions("digit", "whole", "doc_id", "start")
@@ -222,6 +261,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         raise ValueError(f"length must be at least {2 * DIGIT}")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     spans = staged(_compared(_suffixes(docs, length)), "spans")
-    found = spans.where("not open").drop("open").union(_compared(_strings(docs, spans, length)).drop("open"))
-    found = found.groupBy("doc_id").agg(F.collect_list("start"), F.collect_list("stop"))
-    return docs.join(found, "doc_id", "left").mapInArrow(_cut, KEPT)
+    found = spans.where("open = 0").union(_compared(_strings(docs, spans, length)))
+    whole, listed = _with_spans(docs, found)
+    none = F.lit(None).cast("array<long>")
+    return whole.select("*", none.alias("starts"), none.alias("stops")).union(listed.drop("opens")).mapInArrow(_cut, KEPT)
