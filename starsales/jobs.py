@@ -3,7 +3,7 @@
 Every function takes ``(spark, raw_dir)`` plus keyword parameters with the
 defaults of the standard reporting run. ``raw_dir`` holds ``customers``,
 ``products``, ``order_lines``, ``order_feed`` and ``landing_lines`` as
-Parquet. Results are lazy DataFrames; nothing is collected.
+Parquet. Results are DataFrames; keys, growth windows and models run small jobs while a query is built.
 """
 
 from __future__ import annotations
@@ -12,20 +12,23 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsales.plans import (
     approx,
+    baskets,
     customers,
     dashboard,
     feed_quality,
     growth,
     models,
+    pricing,
     products,
     reports,
     retention,
     returns,
 )
-from starsales.plans.star import star_from_raw
+from starsales.plans.star import Star, star_from_raw
 from starsales.operators import dims, fact, quality
 from starsales.session import new_work_dir
 from starsales.sources import bronze, gold, landing
@@ -241,6 +244,18 @@ def returns_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     return returns.returns_by_category(star_from_raw(spark, raw_dir))
 
 
+def products_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return baskets.products_bought_together(star_from_raw(spark, raw_dir))
+
+
+def price_fact_at_sale_date(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return pricing.price_fact_at_sale_date(star_from_raw(spark, raw_dir), read_table(spark, raw_dir, "price_history"))
+
+
+def price_effect_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return pricing.price_effect_by_category(star_from_raw(spark, raw_dir), read_table(spark, raw_dir, "price_history"))
+
+
 def feed_arrival_lag(spark: SparkSession, raw_dir: str) -> DataFrame:
     return feed_quality.feed_arrival_lag(read_table(spark, raw_dir, "order_feed"))
 
@@ -260,12 +275,20 @@ def ticket_quantiles_by_category(spark: SparkSession, raw_dir: str) -> DataFrame
     return approx.ticket_quantiles_by_category(star_from_raw(spark, raw_dir))
 
 
-def customer_segments(spark: SparkSession, raw_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    return models.customer_segments(star_from_raw(spark, raw_dir), as_of)
+def _after_last_sale(star: Star) -> dt.date:
+    """The day after the latest sale, so that a report leaves none out."""
+    last = star.sales.agg(F.max("order_date").alias("d")).first()["d"]
+    return last + dt.timedelta(days=1) if last else REPORT_DATE
 
 
-def customer_segment_migration(spark: SparkSession, raw_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    return models.customer_segment_migration(star_from_raw(spark, raw_dir), as_of)
+def customer_segments(spark: SparkSession, raw_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    star = star_from_raw(spark, raw_dir)
+    return models.customer_segments(star, as_of or _after_last_sale(star))
+
+
+def customer_segment_migration(spark: SparkSession, raw_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    star = star_from_raw(spark, raw_dir)
+    return models.customer_segment_migration(star, as_of or _after_last_sale(star))
 
 
 def revenue_forecast(spark: SparkSession, raw_dir: str, horizon: int = 3) -> DataFrame:
@@ -276,8 +299,9 @@ def category_forecast_accuracy(spark: SparkSession, raw_dir: str, horizon: int =
     return models.category_forecast_accuracy(star_from_raw(spark, raw_dir), horizon)
 
 
-def churn_risk(spark: SparkSession, raw_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    return models.churn_risk(star_from_raw(spark, raw_dir), as_of)
+def churn_risk(spark: SparkSession, raw_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    star = star_from_raw(spark, raw_dir)
+    return models.churn_risk(star, as_of or _after_last_sale(star))
 
 
 # --- landed CSV files ---------------------------------------------------------

@@ -65,12 +65,12 @@ def fact_rows(sales: DataFrame) -> DataFrame:
 def dropped_rows(orders: DataFrame, customer_ids: DataFrame, product_ids: DataFrame, extra_cols: list[str] | None = None) -> DataFrame:
     """Order rows the fact drops, each with the first reason that applies.
 
-    ``customer_ids`` and ``product_ids`` are one-column frames of the known
-    ids. Each lookup is a left join that keeps every order row.
+    ``customer_ids`` and ``product_ids`` hold each known id
+    once. Each lookup is a left join that keeps every order row.
     """
     cols = ["order_id", "customer_id", "product_id", "quantity", "order_date", *(extra_cols or [])]
-    known_c = customer_ids.select(F.col("customer_id").alias("_kc")).distinct()
-    known_p = product_ids.select(F.col("product_id").alias("_kp")).distinct()
+    known_c = customer_ids.select(F.col("customer_id").alias("_kc"))
+    known_p = product_ids.select(F.col("product_id").alias("_kp"))
     o = orders.select(*cols)
     tagged = o.join(known_c, o["customer_id"] == known_c["_kc"], "left").join(
         known_p, o["product_id"] == known_p["_kp"], "left"

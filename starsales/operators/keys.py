@@ -1,7 +1,7 @@
 """Dense surrogate keys 1..N in business-id order, without a global sort task.
 
 ``row_number() over (order by id)`` moves every row into one task. Instead the
-ids are cut into ranges at approximate quantiles (a bounded list of cut points
+ids are cut into ranges at approximate quantiles (a cut point for about two million ids
 is the only thing collected to the driver), rows are numbered within their
 range, and each range adds the row count of all earlier ranges. The keys are
 the exact ranks of the ids and do not depend on where the cuts fall, on row
@@ -11,58 +11,41 @@ order or on partitioning.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per range: large enough that small tables use one range, small enough
-# that one range sorts comfortably in one task.
+# Rows that sort comfortably in one task.
 ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 1024
-
-
-def _pick(n: int, quantiles: list[float]) -> list[float]:
-    ranges = min(MAX_RANGES, max(1, math.ceil(n / ROWS_PER_RANGE)))
-    if ranges == 1:
-        return []
-    step = MAX_RANGES // ranges
-    return sorted({quantiles[i * step - 1] for i in range(1, ranges)})
 
 
 def cut_points(tables: list[tuple[DataFrame, str]]) -> list[list[float]]:
-    """Range cut points for several (table, id column) pairs.
+    """Range cut points for several (table, id column) pairs, about ``ROWS_PER_RANGE`` ids apart.
 
-    One job counts the ids of every table; only tables too large for one
-    range then get approximate quantiles, again in one job for all of them.
-    The driver receives one count and at most 1,023 numbers per table.
+    One job counts the ids of every table, another finds the quantiles at the cuts. The
+    driver receives one number per range.
     """
 
     def union_of(frames: list[DataFrame]) -> DataFrame:
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return reduce(DataFrame.unionByName, frames)
 
     counts = union_of(
         [df.agg(F.lit(i).alias("i"), F.count(F.col(c)).alias("n")) for i, (df, c) in enumerate(tables)]
     ).collect()
-    n = {r["i"]: r["n"] for r in counts}
-    large = [i for i in range(len(tables)) if n[i] > ROWS_PER_RANGE]
-    quantiles: dict[int, list[float]] = {}
-    if large:
-        probes = [k / MAX_RANGES for k in range(1, MAX_RANGES)]
-        rows = union_of(
-            [
-                tables[i][0].agg(
-                    F.lit(i).alias("i"),
-                    F.percentile_approx(F.col(tables[i][1]).cast("double"), probes, 10_000).alias("q"),
-                )
-                for i in large
-            ]
-        ).collect()
-        quantiles = {r["i"]: r["q"] or [] for r in rows}
-    return [_pick(n[i], quantiles.get(i, [])) for i in range(len(tables))]
+    ranges = {r["i"]: max(1, math.ceil(r["n"] / ROWS_PER_RANGE)) for r in counts}
+    probes = [
+        tables[i][0].agg(
+            F.lit(i).alias("i"),
+            # An error of a twentieth of a range at most.
+            F.percentile_approx(F.col(tables[i][1]).cast("double"), [k / n for k in range(1, n)], 20 * n).alias("q"),
+        )
+        for i, n in ranges.items()
+        if n > 1
+    ]
+    found = {r["i"]: sorted(set(r["q"])) for r in union_of(probes).collect()} if probes else {}
+    return [found.get(i, []) for i in range(len(tables))]
 
 
 def _checked_id(id_col: str, w, message: str):
@@ -84,17 +67,8 @@ def with_dense_key(
     """
     if cuts is None:
         cuts = cut_points([(df, id_col)])[0]
-    if not cuts:
-        # One range: the rank over the whole table is the key. The table is at
-        # most ROWS_PER_RANGE rows, so one task numbers it.
-        w = Window.orderBy(F.col(id_col))
-        keyed = df.withColumn(key_col, F.row_number().over(w).cast("bigint"))
-        if fail_on_repeat:
-            keyed = keyed.withColumn(id_col, _checked_id(id_col, w, fail_on_repeat))
-        return keyed
-
     # Monotone in the id, so equal ids share a range and ranges keep id order.
-    splits = [-math.inf, *cuts, math.inf]
+    splits = [-math.inf, *(cuts or [0.0]), math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol="_id_double", outputCol="_range")
     ranged = bucketizer.transform(df.withColumn("_id_double", F.col(id_col).cast("double")))
     ranged = ranged.withColumn("_range", F.col("_range").cast("int")).drop("_id_double")
@@ -104,11 +78,11 @@ def with_dense_key(
     if fail_on_repeat:
         numbered = numbered.withColumn(id_col, _checked_id(id_col, w, fail_on_repeat))
 
-    # One row per range: bounded by MAX_RANGES, so it is safe to broadcast.
+    # One row for about ROWS_PER_RANGE ids: left to adaptive execution, which broadcasts it by its size.
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range",
         (F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, subset=["_offset"])
-    keyed = numbered.join(F.broadcast(offsets), "_range")
+    keyed = numbered.join(offsets, "_range")
     return keyed.withColumn(key_col, (F.col("_offset") + F.col("_rn")).cast("bigint")).drop("_range", "_rn", "_offset")

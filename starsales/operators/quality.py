@@ -3,7 +3,7 @@
 Each table is scanned by a few aggregations: null and range checks are
 conditional counts in one pass, repeated and conflicting rows come from a
 grouping by all columns (combined map-side), and unknown references are
-left joins against the distinct known ids.
+counted per id before the ids are looked up.
 """
 
 from __future__ import annotations
@@ -37,6 +37,16 @@ def _repeats_and_conflicts(df: DataFrame, id_col: str) -> DataFrame:
     return repeated.crossJoin(conflicting)
 
 
+def _unknown(order_lines: DataFrame, known: DataFrame, id_col: str, name: str) -> DataFrame:
+    """One row: how many order rows name an id that ``known`` lacks.
+
+    Rows are counted per id first, so a very active customer is one row in the lookup.
+    """
+    per_id = order_lines.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"))
+    missing = per_id.join(known.select(id_col), id_col, "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias(name))
+
+
 def _as_rows(table: str, stats: DataFrame, checks: list[str]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).cast("bigint").alias("failing_rows")) for c in checks])
     return stats.select(F.lit(table).alias("table_name"), F.explode(pairs).alias("r")).select(
@@ -57,22 +67,19 @@ def bronze_quality_report(customers: DataFrame, products: DataFrame, order_lines
         .crossJoin(_repeats_and_conflicts(products, "product_id"))
     )
 
-    known_c = customers.select(F.col("customer_id").alias("_kc")).where(F.col("_kc").isNotNull()).distinct()
-    known_p = products.select(F.col("product_id").alias("_kp")).where(F.col("_kp").isNotNull()).distinct()
-    o = order_lines
-    looked_up = o.join(known_c, o["customer_id"] == known_c["_kc"], "left").join(
-        known_p, o["product_id"] == known_p["_kp"], "left"
+    o_stats = (
+        order_lines.agg(
+            _count_if(F.col("order_id").isNull()).alias("null_id"),
+            _count_if(F.col("customer_id").isNull()).alias("null_customer"),
+            _count_if(F.col("product_id").isNull()).alias("null_product"),
+            _count_if(F.col("order_date").isNull()).alias("null_date"),
+            _count_if(F.col("quantity").isNull()).alias("null_quantity"),
+            _count_if(F.col("quantity") <= 0).alias("nonpositive_quantity"),
+        )
+        .crossJoin(_unknown(order_lines, customers, "customer_id", "unknown_customer"))
+        .crossJoin(_unknown(order_lines, products, "product_id", "unknown_product"))
+        .crossJoin(_repeats(order_lines))
     )
-    o_stats = looked_up.agg(
-        _count_if(F.col("order_id").isNull()).alias("null_id"),
-        _count_if(F.col("customer_id").isNull()).alias("null_customer"),
-        _count_if(F.col("customer_id").isNotNull() & F.col("_kc").isNull()).alias("unknown_customer"),
-        _count_if(F.col("product_id").isNull()).alias("null_product"),
-        _count_if(F.col("product_id").isNotNull() & F.col("_kp").isNull()).alias("unknown_product"),
-        _count_if(F.col("order_date").isNull()).alias("null_date"),
-        _count_if(F.col("quantity").isNull()).alias("null_quantity"),
-        _count_if(F.col("quantity") <= 0).alias("nonpositive_quantity"),
-    ).crossJoin(_repeats(o))
 
     return (
         _as_rows("customers", c_stats, ["null_id", "repeated_row", "conflicting_id"])

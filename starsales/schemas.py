@@ -33,6 +33,12 @@ PRODUCTS = _schema(
     ("price", PRICE),
 )
 
+PRICE_HISTORY = _schema(
+    ("product_id", T.LongType()),
+    ("price", PRICE),
+    ("valid_from", T.DateType()),
+)
+
 ORDER_LINES = _schema(
     ("order_id", T.LongType()),
     ("customer_id", T.LongType()),
@@ -59,6 +65,7 @@ LANDING_LINES = _schema(
 RAW_TABLES: dict[str, T.StructType] = {
     "customers": CUSTOMERS,
     "products": PRODUCTS,
+    "price_history": PRICE_HISTORY,
     "order_lines": ORDER_LINES,
     "order_feed": ORDER_FEED,
     "landing_lines": LANDING_LINES,

@@ -46,6 +46,7 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return (
         spark.read.schema(CSV_SCHEMAS[table])
         .option("header", "true")
+        .option("enforceSchema", "false")  # columns in another order fail instead of being swapped
         .option("mode", "FAILFAST")
         .option("dateFormat", "yyyy-MM-dd")
         .option("encoding", "UTF-8")

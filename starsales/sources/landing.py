@@ -43,7 +43,7 @@ def clean_line(line: Column, line_no: Column) -> Column:
 
 def field_value(raw: Column) -> Column:
     """A field as written to its value: quotes removed, spaces trimmed, empty as null."""
-    quoted = F.regexp_replace(F.regexp_extract(raw, r'\A"(.*)"\z', 1), '""', '"')
+    quoted = F.regexp_replace(F.regexp_extract(raw, r'(?s)\A"(.*)"\z', 1), '""', '"')
     plain = F.regexp_replace(raw, r"\A +| +\z", "")
     value = F.when(raw.startswith('"'), quoted).otherwise(plain)
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)

@@ -88,8 +88,8 @@ class FeedState:
         base = self._read("gold/bulk_monthly" if name == "monthly_sales" else "gold/bulk_kpis")
         root = f"{self.work_dir}/published/{name}"
         if before_batch is not None:
-            previous = f"{root}/batch_id={before_batch - 1}"
-            return self.spark.read.parquet(previous) if before_batch > 0 and _exists(self.spark, previous) else base
+            # Starting again from the bulk totals would lose what earlier batches added, so a missing snapshot fails.
+            return self.spark.read.parquet(f"{root}/batch_id={before_batch - 1}") if before_batch > 0 else base
         if not _exists(self.spark, root):
             return base
         p = self._read(f"published/{name}")

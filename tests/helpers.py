@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-RAW = ("customers", "products", "order_lines", "order_feed", "landing_lines")
+RAW = ("customers", "products", "price_history", "order_lines", "order_feed", "landing_lines")
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -6,7 +6,7 @@ import pytest
 
 from starsales import jobs
 from starsales.operators import fact, quality
-from starsales.plans import customers, dashboard, feed_quality, growth, products, reports, retention, returns, star
+from starsales.plans import baskets, customers, dashboard, feed_quality, growth, pricing, products, reports, retention, returns, star
 from tests.helpers import assert_same
 
 CASES = [
@@ -52,6 +52,9 @@ CASES = [
     (jobs.basket_size_by_month, retention.BASKET_SIZE_BY_MONTH_SQL),
     (jobs.feed_arrival_lag, feed_quality.FEED_ARRIVAL_LAG_SQL),
     (jobs.returns_by_category, returns.RETURNS_BY_CATEGORY_SQL),
+    (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (jobs.price_fact_at_sale_date, pricing.PRICE_FACT_AT_SALE_DATE_SQL),
+    (jobs.price_effect_by_category, pricing.PRICE_EFFECT_BY_CATEGORY_SQL),
 ]
 
 

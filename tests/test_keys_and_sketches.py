@@ -32,6 +32,16 @@ def test_dense_keys_equal_global_rank_whatever_the_ranges(spark, monkeypatch):
         assert sorted(got.collect()) == sorted(want.collect())
 
 
+@pytest.mark.parametrize("ranges", [2, 3, 350, 5000])
+def test_no_key_range_exceeds_twice_the_mean(spark, monkeypatch, ranges):
+    rows = 100_000
+    monkeypatch.setattr(keys, "ROWS_PER_RANGE", rows // ranges)
+    cuts = keys.cut_points([(spark.range(rows), "id")])[0]
+    bounds = [-1, *map(int, cuts), rows - 1]
+    assert len(cuts) >= ranges - 1
+    assert max(b - a for a, b in zip(bounds, bounds[1:])) <= 2 * rows / ranges
+
+
 def test_repeated_id_fails_the_key_build(spark):
     df = spark.createDataFrame([(1,), (2,), (2,)], "k long")
     with pytest.raises(Exception):

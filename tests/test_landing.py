@@ -144,3 +144,10 @@ def test_clean_csv_reads_typed_and_fails_fast(spark, tmp_path):
     (tmp_path / "bad.csv").write_text("product_id,name,category,price\nx1,a,b,1.00\n", "utf-8")
     with pytest.raises(Exception):
         read_csv_table(spark, str(tmp_path / "bad.csv"), "products").collect()
+
+
+def test_quoted_text_keeps_line_separators(spark):
+    # A line made up for the test: a name with U+2028, U+0085 and a carriage return inside.
+    name = "A\u2028B\u0085C\rD"
+    lines = spark.createDataFrame([("customers_x.csv", 2, f'7,"{name}",,,')], "file_name string, line_no long, line string")
+    assert landing.ingest(lines, "customers").first()["name"] == name
