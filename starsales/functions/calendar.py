@@ -29,6 +29,22 @@ def key_to_date(key: str | Column) -> Column:
     )
 
 
+def sold_between(start=None, end=None) -> Column:
+    """Whether a sales row lies within the given days; a null bound is no limit.
+
+    Both the date and its key are compared: raw tables store the one and the gold fact
+    the other, and a scan can only skip by what it stores.
+    """
+    within = F.lit(True)
+    if start is not None:
+        first = F.lit(start).cast("date")
+        within = within & (F.col("order_date") >= first) & (F.col("date_key") >= date_key(first))
+    if end is not None:
+        last = F.lit(end).cast("date")
+        within = within & (F.col("order_date") <= last) & (F.col("date_key") <= date_key(last))
+    return within
+
+
 def year_month(d: str | Column) -> Column:
     """The sortable month label ``yyyy-MM``."""
     return F.date_format(_c(d), "yyyy-MM")

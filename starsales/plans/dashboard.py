@@ -103,11 +103,7 @@ def filter_sales(
     category or city matches no list. The date bounds are literals, so they
     reach the scan of a stored fact.
     """
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (F.col("order_date") >= F.lit(start).cast("date"))
-    if end is not None:
-        cond = cond & (F.col("order_date") <= F.lit(end).cast("date"))
+    cond = cal.sold_between(start, end)
     if categories is not None:
         cond = cond & F.coalesce(F.col("category").isin(list(categories)), F.lit(False))
     if cities is not None:

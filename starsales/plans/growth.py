@@ -45,7 +45,7 @@ def sales_in_window(star: Star, months: int = WINDOW_MONTHS) -> DataFrame:
     start, end = _window_bounds(star, months)
     if start is None:
         return star.sales.where(F.lit(False))
-    return star.sales.where(F.col("order_date").between(F.lit(start), F.lit(end)))
+    return star.sales.where(cal.sold_between(start, end))
 
 
 def _pct(num: Column, den: Column) -> Column:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from starsales.plans.star import Star, star_from_tables
 from starsales.sources.raw import Raw
 
 GOLD = ("dim_date", "dim_product", "dim_customer", "fact_sales")
+# A table of the complete loads and their folders.
+POINTER = "versions"
 
 
 def _validate(name: str, df: DataFrame, id_col: str, key_cols: list[str]) -> None:
@@ -24,15 +28,31 @@ def _validate(name: str, df: DataFrame, id_col: str, key_cols: list[str]) -> Non
         raise ValueError(f"{name}: {row['rows']} rows, {row['ids']} distinct ids, nulls {nulls}")
 
 
+def _latest(spark: SparkSession, gold_dir: str) -> int | None:
+    try:
+        return spark.read.parquet(f"{gold_dir.rstrip('/')}/{POINTER}").agg(F.max("version")).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def current_folder(spark: SparkSession, gold_dir: str) -> str:
+    """Where the tables of the latest complete load lie."""
+    versions = spark.read.parquet(f"{gold_dir.rstrip('/')}/{POINTER}")
+    return versions.orderBy(F.desc("version"), "folder").first()["folder"]
+
+
 def refresh_gold(spark: SparkSession, raw: Raw, gold_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Replace the four gold tables from the raw tables, dimensions first.
+    """Replace the four gold tables from the raw tables.
 
-    Every dimension is validated before anything is written, so a bad load
-    leaves the previous tables in place. The fact is built from the written
-    dimensions, which fixes its keys and cuts the plan's lineage, and is
+    Each load writes a version of its own; readers move to it once all four tables are
+    complete, so a load that fails anywhere leaves the previous star whole. The fact is built
+    from the written dimensions, which fixes its keys and cuts the plan's lineage, and is
     sorted by date within each file so date filters skip row groups.
     """
-    root = gold_dir.rstrip("/")
+    version = (_latest(spark, gold_dir) or 0) + 1
+    root = f"{gold_dir.rstrip('/')}/version_{version}_{uuid.uuid4().hex}"
     date_dim = dims.dim_date(raw.order_lines, as_of)
     product_dim = dims.dim_product(raw.products)
     keys = dims.customer_keys(raw.customers)
@@ -49,6 +69,9 @@ def refresh_gold(spark: SparkSession, raw: Raw, gold_dir: str, as_of: dt.date |
     sales = fact.enriched_sales(raw.order_lines, stored_customers, stored_products)
     fact.fact_rows(sales).sortWithinPartitions("date_key").write.mode("overwrite").parquet(f"{root}/fact_sales")
 
+    pointer = spark.range(1).select(F.lit(version).alias("version"), F.lit(root).alias("folder"))
+    pointer.coalesce(1).write.mode("append").parquet(f"{gold_dir.rstrip('/')}/{POINTER}")
+
     counts = [
         spark.read.parquet(f"{root}/{t}").agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
             F.lit(t).alias("table_name"), "row_count"
@@ -63,6 +86,6 @@ def refresh_gold(spark: SparkSession, raw: Raw, gold_dir: str, as_of: dt.date |
 
 def read_star(spark: SparkSession, gold_dir: str) -> Star:
     """A star over written gold tables, for reports that should not rebuild it."""
-    root = gold_dir.rstrip("/")
+    root = current_folder(spark, gold_dir)
     t = {name: spark.read.parquet(f"{root}/{name}") for name in GOLD}
     return star_from_tables(t["dim_date"], t["dim_product"], t["dim_customer"], t["fact_sales"])

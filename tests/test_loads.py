@@ -6,9 +6,11 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsales.plans import reports
 from starsales.plans.star import build_star
+from starsales.schemas import FACT_COLUMNS
 from starsales.sources import bronze, gold
 from starsales.sources.raw import Raw, read_raw
 
@@ -39,11 +41,29 @@ def test_refresh_gold_refuses_a_repeated_product_before_writing(spark, sf001):
     raw = read_raw(spark, sf001)
     target = tempfile.mkdtemp(prefix="gold-")
     gold.refresh_gold(spark, raw, target, dt.date(2026, 1, 1))
-    before = _rows(spark.read.parquet(f"{target}/dim_product"))
+    before = _rows(gold.read_star(spark, target).dim_product)
     doubled = Raw(raw.customers, raw.products.unionByName(raw.products.limit(1)), raw.order_lines)
     with pytest.raises(Exception):
         gold.refresh_gold(spark, doubled, target, dt.date(2026, 1, 1))
-    assert _rows(spark.read.parquet(f"{target}/dim_product")) == before
+    assert _rows(gold.read_star(spark, target).dim_product) == before
+
+
+def test_a_load_that_breaks_at_the_fact_leaves_the_old_star_whole(spark, odd, monkeypatch):
+    raw = read_raw(spark, odd)
+    target = tempfile.mkdtemp(prefix="gold-")
+    gold.refresh_gold(spark, raw, target, dt.date(2026, 1, 1))
+    before = _rows(gold.read_star(spark, target).fact)
+
+    def broken(sales):
+        return sales.select(*FACT_COLUMNS).where(F.raise_error(F.lit("broken for the test")).isNull())
+
+    monkeypatch.setattr(gold.fact, "fact_rows", broken)
+    fewer = Raw(raw.customers.where("customer_id > 100"), raw.products, raw.order_lines)
+    with pytest.raises(Exception, match="broken for the test"):
+        gold.refresh_gold(spark, fewer, target, dt.date(2026, 1, 1))
+    stored = gold.read_star(spark, target)
+    assert _rows(stored.fact) == before
+    assert stored.fact.join(stored.dim_customer, "customer_key", "left_anti").count() == 0
 
 
 def test_load_bronze_round_trip_and_refusals(spark, odd):

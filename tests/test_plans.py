@@ -8,6 +8,8 @@ import io
 import pytest
 
 from starsales import jobs
+from starsales.plans import dashboard, growth
+from starsales.sources import gold
 from tests.test_against_sql import CASES
 
 
@@ -36,3 +38,12 @@ def test_growth_window_is_pushed_to_the_scan(spark, sf001):
     plan = _plan(jobs.product_monthly_growth(spark, sf001))
     scans = [block for block in plan.split("\n\n") if "Scan parquet" in block and "order_lines" in block]
     assert any("GreaterThanOrEqual(order_date" in s for s in scans)
+
+
+def test_date_filters_reach_the_scan_of_a_stored_fact(spark, sf001, tmp_path):
+    jobs.refresh_gold(spark, sf001, gold_dir=str(tmp_path)).collect()
+    stored = gold.read_star(spark, str(tmp_path))
+    sliced = dashboard.filter_sales(stored, start="2025-01-01", end="2025-06-30")
+    for rows in (sliced, growth.sales_in_window(stored)):
+        scans = [block for block in _plan(rows).split("\n\n") if "Scan parquet" in block and "fact_sales" in block]
+        assert scans and all("GreaterThanOrEqual(date_key" in s and "LessThanOrEqual(date_key" in s for s in scans)
