@@ -128,9 +128,9 @@ def rejects(lines: DataFrame) -> DataFrame:
 def write_landing(lines: DataFrame, bronze_dir: str, quarantine_dir: str) -> None:
     """Append valid rows to the bronze tables and rejected lines to a quarantine folder.
 
-    Each kind's rows keep their file name and line number, so a file landed
-    twice can be found and removed by those columns.
+    Bronze gets its own columns only; rejected lines keep their file name and line number. Pass each
+    file once: a second call appends its rows again.
     """
     for kind, table in (("orders", "orders"), ("products", "products"), ("customers", "customers")):
-        ingest(lines, kind).write.mode("append").parquet(f"{bronze_dir.rstrip('/')}/{table}")
+        ingest(lines, kind).drop("file_name", "line_no").write.mode("append").parquet(f"{bronze_dir.rstrip('/')}/{table}")
     rejects(lines).write.mode("append").parquet(quarantine_dir)

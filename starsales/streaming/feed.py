@@ -2,9 +2,8 @@
 
 The order feed is read with Structured Streaming (file source, declared
 schema). Each row is tagged with whether its order id occurs in the bulk
-order rows (a stream-static join), then grouped by order id into a keyed
-state operator (``applyInPandasWithState``): the state of an order holds its
-feed rows and their current outcome. When a batch brings rows of an order,
+order rows (a stream-static join), then grouped by order id in a streaming
+aggregation, whose state holds each order's feed rows. When a batch brings rows of an order,
 the order's rows are classified again - ``already_loaded`` when the bulk
 rows hold the id, ``later_delivery`` when a row arrived after the order's
 first delivery, ``duplicate_row`` for extra copies inside the first
