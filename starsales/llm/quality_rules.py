@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsales.llm.sampling import hash_sample
 from starsales.llm.staging import staged
 from starsales.llm.text_statistics import COUNTS, rule_shares, text_counts
 
@@ -97,13 +98,14 @@ def judge_quality(
     ``doc_id``, the counts, ``base_failed`` (under 10 words, or over a fifth of the words in repeated
     five-word windows), ``anomaly`` (the forest's score, 0 to 1) and ``kept``: neither failed nor anomalous.
 
-    The forest is fitted on ``trees * tree_rows`` documents, drawn by a hash of their id from those that
+    The forest is fitted on at most ``trees * tree_rows`` documents, drawn by a hash of their id from those that
     pass the fixed rules; every document is scored. ``labels`` (``doc_id``, ``quality`` 0 or 1) set the
     threshold. A null text has no words and fails; rows with a null id are judged like others.
     """
     counts = staged(text_counts(docs).withColumn("base_failed", F.expr(BASE_FAILED)), "counts")
-    order = F.xxhash64("doc_id", *COUNTS)
-    sample = counts.where("not base_failed").orderBy(order, "doc_id").limit(trees * tree_rows).select(COUNTS).toPandas()
+    key = ["doc_id", *COUNTS]
+    sample = hash_sample(counts.where("not base_failed"), key, trees * tree_rows)
+    sample = sample.orderBy(F.xxhash64(*key), "doc_id").select(COUNTS).toPandas()  # neighbours go to different trees
     forest = IsolationForest(_figures(sample.to_numpy(np.int64).reshape(-1, len(COUNTS))), trees)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
