@@ -31,10 +31,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group: that of the smallest id. Documents without an id stay."""
+    """One document of each near-duplicate group: that of the smallest id, or any one if none has an id.
+
+    Rows are told apart by a number of their own, since ids may repeat or be missing.
+    """
     ship_package(spark)
-    others = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    rows = staged(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row"))
+    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def keep_unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

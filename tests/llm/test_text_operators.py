@@ -10,6 +10,7 @@ import numpy as np
 import xxhash
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from corpus_pipeline import keep_one_of_each
 from starsales.llm.decontamination import find_benchmark_leaks
 from starsales.llm.packing import pack_documents
 from starsales.llm.perspectives import rotate_perspectives
@@ -77,6 +78,13 @@ def test_near_duplicates_equal_a_search_over_all_pairs(spark):
     assert near_duplicates(spark.createDataFrame(ODD, DOCS)).count() == len(ODD)
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat_or_are_missing(spark):
+    a, b, c = ("".join(f"{word}{i} " for i in range(40)) for word in ("apple", "road", "sea"))
+    docs = [(1, a, "x"), (1, a, "x"), (2, a, "x"), (None, a, "x"), (None, b, "x"), (None, b, "x"), (1, c, "x")]
+    rows = keep_one_of_each(spark, spark.createDataFrame(docs, DOCS), "").collect()
+    assert sorted(map(tuple, rows), key=repr) == sorted([(1, a, "x"), (None, b, "x"), (1, c, "x")], key=repr)
+
+
 def test_repeats_equal_a_scan_over_all_strings(spark):
     draw = random.Random(3)
     shared = [t for _, t, _ in texts(4, 6)]
