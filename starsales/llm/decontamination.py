@@ -25,7 +25,11 @@ PLAIN, NAME, NUMERIC, UNIT = range(4)
 PLACEHOLDERS = np.array([0, 0x1F3D5B79A2C4E6F1, 0x2E4C6A88B3D5F701, 0x3D5B7997C4E6082F], np.uint64)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-WINDOWS = "id long, template boolean, window long, place int, slots array<string>"
+PLACE_BITS = 1 << np.arange(WINDOW)[::-1]
+# For each set of places in a window, as bits, its subsets that are not empty.
+SUBSETS = np.array([[0 < part == part & whole for part in range(1 << WINDOW)] for whole in range(1 << WINDOW)])
+
+WINDOWS = "id long, template boolean, window long, place int, slots array<string>, guessed boolean"
 
 
 def _word_code(word: str) -> int:
@@ -44,13 +48,21 @@ def _word_code(word: str) -> int:
 
 
 class Windows:
-    """Hashes a text's word windows, as written and with typed placeholders."""
+    """Hashes a text's word windows, as written and with typed placeholders.
+
+    A capital at the start of a sentence or line may belong to a name or not, so windows over one are hashed in
+    both readings.
+    """
 
     def __init__(self):
         self.codes: dict[str, int] = {}
 
-    def read(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-        """Words; window hashes as written; window hashes of the template; which words are placeholders."""
+    def read(self, text: str) -> tuple[list[str], np.ndarray, int, np.ndarray, np.ndarray, np.ndarray]:
+        """The text's words, where its real words stand among them, and its number of windows.
+
+        Then each window's place, hash and placeholders, as bits: all windows as written, all as templates, and
+        those with sentence starts read as names.
+        """
         words = text.replace("\n", " \n ").split(" ")
         codes = self.codes
         if len(codes) > CACHED_WORDS:
@@ -66,25 +78,30 @@ class Windows:
         if line_ends is not None:
             first |= np.diff(np.cumsum(line_ends)[there], prepend=-1) > 0
         after_number = np.concatenate([[False], kind[:-1] == NUMERIC])[: len(code)]
-        kind[(kind == NAME) & first | (kind == UNIT) & ~after_number] = PLAIN
+        maybe = (kind == NAME) & first
+        kind[maybe | (kind == UNIT) & ~after_number] = PLAIN
         template = np.where(kind == PLAIN, plain, PLACEHOLDERS[kind])
-        slots = kind != PLAIN
-        return [words[i] for i in there] if slots.any() else [], _rolled(plain), _rolled(template), slots
-
-
-def _rolled(codes: np.ndarray) -> np.ndarray:
-    n = max(0, len(codes) - WINDOW + 1)
-    out = np.zeros(n, np.uint64)
-    for i in range(WINDOW):
-        out = (out ^ codes[i : i + n]) * FACTOR
-        out ^= out >> np.uint64(31)
-    return out
+        n = max(0, len(code) - WINDOW + 1)
+        if not n:
+            return words, there, 0, *[np.zeros(0, t) for t in (int, np.uint64, int)]
+        slots, open_slots = np.convolve(kind != PLAIN, PLACE_BITS, "valid"), np.convolve(maybe, PLACE_BITS, "valid")
+        at = np.flatnonzero(open_slots)
+        which, names = np.nonzero(SUBSETS[open_slots[at]])
+        at = at[which]
+        hashes = np.zeros(2 * n + len(at), np.uint64)
+        for i in range(WINDOW):
+            guessed = np.where(names & 1 << i, PLACEHOLDERS[NAME], template[at + i])
+            hashes = (hashes ^ np.concatenate([plain[i : i + n], template[i : i + n], guessed])) * FACTOR
+            hashes ^= hashes >> np.uint64(31)
+        every = np.arange(n)
+        return words, there, n, np.concatenate([every, every, at]), hashes, np.concatenate([0 * every, slots, slots[at] | names])
 
 
 def _windows(texts: DataFrame, wanted: np.ndarray | None) -> DataFrame:
     """A row for each window of ``texts`` (id, text); with ``wanted``, only if its hash prefix is among them.
 
-    Template rows stand only where a window has placeholders, but not nothing else.
+    Template rows stand only where a window has placeholders, but not nothing else. ``guessed`` ones read a
+    sentence start as a name.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,20 +113,17 @@ def _windows(texts: DataFrame, wanted: np.ndarray | None) -> DataFrame:
         for batch in batches:
             rows = []
             for text_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words, plain, template, slots = windows.read(text.as_py() or "")
-                filled = np.convolve(slots, np.ones(WINDOW, int), "valid") if len(slots) >= WINDOW else np.zeros(0, int)
-                for is_template, hashes in ((False, plain), (True, template)):
-                    keep = (filled > 0) & (filled < WINDOW) if is_template else np.ones(len(hashes), bool)
-                    if wanted is not None:
-                        keep &= open_prefixes[hashes >> shift]
-                    for at in np.flatnonzero(keep).tolist():
-                        own = [words[i].lower().strip(".,;:!?") for i in range(at, at + WINDOW) if slots[i]] if is_template else []
-                        rows.append((text_id, is_template, int(hashes[at].view(np.int64)), at, own))
-            types = [pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.list_(pa.string())]
-            columns = zip(*rows) if rows else [[]] * 5
-            yield pa.record_batch(
-                [pa.array(list(c), t) for c, t in zip(columns, types)], names=["id", "template", "window", "place", "slots"]
-            )
+                words, there, n, places, hashes, slots = windows.read(text.as_py() or "")
+                hits = np.arange(len(hashes)) if wanted is None else np.flatnonzero(open_prefixes[hashes >> shift])
+                hits = hits[(hits < n) | (slots[hits] > 0) & (slots[hits] < (1 << WINDOW) - 1)]
+                kept = (hits, places[hits], hashes[hits].view(np.int64), slots[hits])
+                for hit, at, window, filled in zip(*(column.tolist() for column in kept)):
+                    own = [words[there[at + i]].lower().strip(".,;:!?") for i in range(WINDOW) if filled >> i & 1]
+                    rows.append((text_id, hit >= n, window, at, own, hit >= 2 * n))
+            types = [pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.list_(pa.string()), pa.bool_()]
+            columns = zip(*rows) if rows else [[]] * 6
+            names = ["id", "template", "window", "place", "slots", "guessed"]
+            yield pa.record_batch([pa.array(list(c), t) for c, t in zip(columns, types)], names=names)
 
     return texts.mapInArrow(scan, WINDOWS)
 
@@ -121,14 +135,15 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: flo
     (``least_share`` or more) and ``changed``, whether numbers, names or units had to be replaced.
 
     Case and punctuation around words don't matter. Windows that match only as templates must fill the
-    item's slots consistently within the passage: one value for each value of the item. Null texts and null ids match
+    item's slots consistently within the passage: one value for each value of the item. A capitalised word that starts a
+    sentence counts as a word and as a name. Null texts and null ids match
     nothing, nor do items under five words. Repeated items are each reported, repeated documents once per id.
 
     Every document is read whole. A bit per hash prefix, of fixed size, tells which windows can match; the
     join that follows compares full hashes.
     """
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    asked = _windows(items, None).select(F.col("id").alias("item_id"), "template", "window", F.col("place").alias("at"), F.col("slots").alias("asked"))
+    asked = _windows(items, None).select(F.col("id").alias("item_id"), "template", "window", F.col("place").alias("at"), F.col("slots").alias("asked"), F.col("guessed").alias("also"))
     prefix = F.shiftrightunsigned("window", 64 - FILTER_BITS).cast("int")
     wanted = asked.select(prefix.alias("prefix")).distinct().toPandas()["prefix"].to_numpy()
     length = asked.where("not template").groupBy("item_id").agg(F.countDistinct("at").alias("length"))
@@ -136,7 +151,10 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: flo
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = _windows(docs, wanted).withColumnRenamed("id", "doc_id").join(asked, ["template", "window"])
     found = found.withColumn("shift", F.col("place") - F.col("at"))
-    passage = ["doc_id", "item_id", "shift", "template"]
+    # A passage is judged without guessed names and with them: other words that start sentences need not be consistent.
+    levels = F.when(~F.col("template"), F.array(F.lit(False))).when(F.col("guessed") | F.col("also"), F.array(F.lit(True)))
+    found = found.withColumn("names", F.explode(levels.otherwise(F.array(F.lit(False), F.lit(True)))))
+    passage = ["doc_id", "item_id", "shift", "template", "names"]
     fills = F.explode_outer(F.arrays_zip("asked", "slots")).alias("fill")
     fits = found.select(*passage, "at", fills).groupBy(*passage).agg(
         F.collect_set("at").alias("places"),

@@ -161,6 +161,18 @@ def test_secrets_equal_plain_searches_and_are_scanned_once(spark):
     assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 
     def search(text):
+def test_leaks_are_found_with_other_names_at_sentence_starts(spark):
+    # Questions made up for the test.
+    item = "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have?"
+    half = "The red car has 4 wheels and 2 doors today. The blue van that Ann drives has 6 wheels and 4 doors on it right now. The end is near."
+    items = spark.createDataFrame([(1, item), (2, half)], "item_id long, text string")
+    docs = [(10, item.replace("Tom", "Anna"), "x"), (11, item.replace("Tom", "Anna", 1).replace("Tom", "Bob", 1), "x")]
+    # Other words that start sentences must not hide the windows between them.
+    docs += [(12, half.replace("The red", "A red").replace("The end", "This end").replace("6", "8"), "x")]
+    rows = find_benchmark_leaks(spark.createDataFrame(docs, DOCS), items).select("doc_id", "item_id", "changed").collect()
+    assert sorted(map(tuple, rows)) == [(10, 1, True), (12, 2, True)]
+
+
         found = [(m.start(), 0, m.end(), "assign") for m in assign.finditer(text) if len(m[2]) >= 8]
         found += [(m.start(), 1, m.end(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
         found += [(m.start(), 2, m.end(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
