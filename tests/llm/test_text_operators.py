@@ -136,6 +136,14 @@ def test_classifier_holds_on_unlabelled_rows(spark, data_root):
     assert stay.get(True, 0) <= 0.1 * total[True]
 
 
+def test_few_labels_in_a_large_corpus_still_protect_clean_texts(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    # Labels made up for the test: a few texts that look unfit are the only ones known to be clean.
+    clean = [r.doc_id for r in labels.where("quality = 0 and toxic = 0").orderBy("doc_id").limit(4).collect()]
+    judged = classify_quality(docs, spark.createDataFrame([(i, 1, 0) for i in clean], LABELS), train_rows=200)
+    assert judged.where(judged.doc_id.isin(clean) & judged.kept).count() == len(clean) == 4
+
+
 def test_classifier_takes_odd_rows_and_no_labels(spark):
     none = spark.createDataFrame([], LABELS)
     assert classify_quality(spark.createDataFrame(ODD, DOCS), none).count() == len(ODD)
