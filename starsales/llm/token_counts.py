@@ -26,7 +26,7 @@ def read_pieces(model_file: str) -> list[tuple[str, float]]:
 class PieceCounter:
     """Counts the pieces of the best segmentation of each word.
 
-    A word with its leading space mark is segmented by itself, since no piece holds a mark or line
+    A word with all space marks before it is segmented by itself, since no piece holds a mark or line
     break behind other characters; pieces that do are left out. Characters without a piece count one for each of their bytes.
     """
 
@@ -34,7 +34,7 @@ class PieceCounter:
         self.matches = ahocorasick.Automaton()
         self.single = set()
         for piece, score in pieces:
-            if SPACE not in piece[1:] and (piece == "\n" or "\n" not in piece):
+            if SPACE not in piece.lstrip(SPACE) and (piece == "\n" or "\n" not in piece):
                 self.matches.add_word(piece, (len(piece), score))
                 if len(piece) == 1:
                     self.single.add(piece)
@@ -66,7 +66,8 @@ class PieceCounter:
 
     def count(self, text: str) -> int:
         spaced = text if text.startswith(" ") else " " + text
-        words = spaced.replace(" ", " " + SPACE).replace("\n", " \n ").split(" ")
+        marked = spaced.replace(" ", " " + SPACE).replace(SPACE + " ", SPACE)  # cut before each run of spaces
+        words = marked.replace("\n", " \n ").split(" ")
         known = self.words
         if len(known) > CACHED_WORDS:
             known.clear()

@@ -161,14 +161,6 @@ def test_leaks_are_found_as_written_and_with_other_values(spark):
     assert sorted(map(tuple, rows)) == [(10, 1, False), (11, 1, True), (12, 2, False)]
 
 
-def test_secrets_equal_plain_searches_and_are_scanned_once(spark):
-    # All keys and tokens here are made up for the test.
-    parts = ["token=", "secret: ", "password='", 'api_key = "', "AKIA", "ABCDEFGHIJKLMNOP", "0123456789abcdef", " ", "é😀", "\n", "xyz", ":", "Passwd"]
-    draw = random.Random(5)
-    docs = [(i, "".join(draw.choice(parts) for _ in range(draw.randint(0, 40))), "x") for i in range(400)] + [(800, "token=token:abcdefghij", "x"), *ODD]
-    assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
-
-    def search(text):
 def test_leaks_are_found_with_other_names_at_sentence_starts(spark):
     # Questions made up for the test.
     item = "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have?"
@@ -181,6 +173,14 @@ def test_leaks_are_found_with_other_names_at_sentence_starts(spark):
     assert sorted(map(tuple, rows)) == [(10, 1, True), (12, 2, True)]
 
 
+def test_secrets_equal_plain_searches_and_are_scanned_once(spark):
+    # All keys and tokens here are made up for the test.
+    parts = ["token=", "secret: ", "password='", 'api_key = "', "AKIA", "ABCDEFGHIJKLMNOP", "0123456789abcdef", " ", "é😀", "\n", "xyz", ":", "Passwd"]
+    draw = random.Random(5)
+    docs = [(i, "".join(draw.choice(parts) for _ in range(draw.randint(0, 40))), "x") for i in range(400)] + [(800, "token=token:abcdefghij", "x"), *ODD]
+    assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+
+    def search(text):
         found = [(m.start(), 0, m.end(), "assign") for m in assign.finditer(text) if len(m[2]) >= 8]
         found += [(m.start(), 1, m.end(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
         found += [(m.start(), 2, m.end(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
@@ -223,9 +223,9 @@ def test_each_participant_is_the_assistant_once(spark):
 
 def test_counts_equal_a_unigram_tokenizer(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    pieces = [(p, s) for p, s in read_pieces(file) if SPACE not in p[1:]]
-    exact = Tokenizer(models.Unigram([("<unk>", 0.0), *[(f"<0x{b:02X}>", -1.0) for b in range(256)], *pieces], 0, True))
-    exact.pre_tokenizer = pre_tokenizers.Metaspace(SPACE, "always", True)
-    docs = [*texts(6, 50, "abcdefgh étion.\n"), (60, "a  b   c", "x"), (61, " x\n\n日本語 😀", "x"), *ODD]
+    exact = Tokenizer(models.Unigram([("<unk>", 0.0), *[(f"<0x{b:02X}>", -1.0) for b in range(256)], *read_pieces(file)], 0, True))
+    exact.pre_tokenizer = pre_tokenizers.Metaspace(SPACE, "always", False)
+    docs = [*texts(6, 50, "abcdefgh étion.\n"), *texts(7, 50, "ab    \n"), (60, "a  b   c", "x"), (61, " x\n\n日本語 😀", "x"), *ODD]
+    docs += [(62, "if a:\n        c = 1  \n" + " " * 40 + "d", "x"), (63, "a▁ b ▁▁c", "x")]
     rows = count_tokens(spark.createDataFrame(docs, DOCS), file).collect()
     assert [r.n_tokens for r in rows] == [len(exact.encode(t or "", add_special_tokens=False).ids) for _, t, _ in docs]
