@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsales.llm.decontamination import find_benchmark_leaks
+from starsales.llm.exact_copies import exact_copies
 from starsales.llm.packing import pack_documents
 from starsales.llm.perspectives import rotate_perspectives
+from starsales.llm.phrases import collocations
 from starsales.llm.quality_classifier import classify_quality
 from starsales.llm.quality_rules import judge_quality
 from starsales.llm.repeated_strings import remove_repeats
@@ -93,3 +95,14 @@ def rotated_dialogues(spark: SparkSession, folder: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens a unigram tokenizer makes of each document."""
     return count_tokens(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def exact_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which row stays of each group of documents that are equal but for the case of A-Z."""
+    copies = exact_copies(_table(spark, folder, "documents"), hash_all=True)
+    return copies.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language that stick together most."""
+    return collocations(_table(spark, folder, "documents"))
