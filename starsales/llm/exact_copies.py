@@ -66,6 +66,8 @@ def exact_copies(docs: DataFrame, hash_all: bool = False) -> DataFrame:
     )
 
     groups = rows.where("shared").groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size"))
+    # Written first, so that the join knows its size and can split the rows of a large group.
+    groups = staged(groups, "groups")
     copies = rows.where("shared").join(groups, "text_sha256").select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("keep.row") == F.col("row")).alias("kept"), "text_sha256"
     )

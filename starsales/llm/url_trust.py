@@ -49,8 +49,8 @@ def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = 10, damping:
     """Personalised PageRank of each host, as ``trust`` and ``distrust``.
 
     ``seeds`` has ``host`` and ``verdict``. Trust starts at allowed hosts and follows links; distrust starts at
-    blocked hosts and follows links backwards, to those who link there. Each starts with 1 in all; what is left unspread after
-    ``rounds`` is under ``damping ** rounds``.
+    blocked hosts and follows links backwards, to those who link there. Every seed starts with 1, so that seeds a host has no
+    link to don't weigh on its score; what is left unspread after ``rounds`` is under ``damping ** rounds`` a seed.
     """
     forward = links.select(F.lit("allow").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "links")
     backward = links.select(F.lit("block").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), "links")
@@ -59,8 +59,7 @@ def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = 10, damping:
     edges = staged(edges.join(total, ["kind", "host"]).select("kind", "host", "to", (F.col("links") / F.col("total")).alias("part")), "edges")
 
     seeds = seeds.select(F.col("verdict").alias("kind"), "host").distinct()
-    size = seeds.groupBy("kind").agg(F.count("*").alias("size"))
-    start = staged(seeds.join(size, "kind").select("kind", "host", (1 / F.col("size")).alias("score")), "seeds")
+    start = staged(seeds.withColumn("score", F.lit(1.0)), "seeds")
     now = start
     for _ in range(rounds):
         moved = now.join(edges, ["kind", "host"]).select("kind", F.col("to").alias("host"), (damping * F.col("score") * F.col("part")).alias("score"))
