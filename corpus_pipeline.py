@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starsales.llm.decontamination import find_benchmark_leaks
 from starsales.llm.packing import pack_documents
-from starsales.llm.quality_classifier import classify_quality
+from starsales.llm.quality_classifier import unfit_score
 from starsales.llm.secret_scan import redact_secrets
 from starsales.llm.simhash import near_duplicates
 from starsales.llm.staging import staged
@@ -24,30 +24,36 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` written with a number for each row, since ids may repeat or be missing, and that column's name."""
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    return staged(docs.withColumn(row, F.monotonically_increasing_id()), "rows"), row
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are neither of low quality nor toxic."""
     ship_package(spark)
-    return classify_quality(docs, _read(spark, folder, "labels")).where("kept").select(docs.columns)
+    return docs.where(unfit_score(docs, _read(spark, folder, "labels")) <= 0.5)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group: that of the smallest id, or any one if none has an id.
-
-    Rows are told apart by a number of their own, since ids may repeat or be missing.
-    """
+    """One document of each near-duplicate group: that of the smallest id, or any one if none has an id."""
     ship_package(spark)
-    rows = staged(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
-    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row"))
-    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first.alias("first")).select("first.row")
-    return rows.join(kept, "row", "left_semi").select(docs.columns)
+    rows, row = _numbered(docs)
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", row))
+    kept = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(first.alias("first")).select(f"first.{row}")
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def keep_unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a benchmark item."""
     ship_package(spark)
-    leaks = find_benchmark_leaks(docs, _read(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows, row = _numbered(docs)
+    leaks = find_benchmark_leaks(rows.select(F.col(row).alias("doc_id"), "text"), _read(spark, folder, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
