@@ -324,8 +324,8 @@ def landing_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # --- order stream -------------------------------------------------------------
-# Each job runs the feed stream into a fresh folder under the cluster's
-# checkpoint folder (or resumes ``work_dir``) and reads its result.
+# Each job applies the feed in a fresh folder under the cluster's checkpoint
+# folder (or resumes ``work_dir``) and reads its result.
 
 
 def incremental_fact_load(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -341,21 +341,32 @@ def unmatched_feed_rows(spark: SparkSession, raw_dir: str, work_dir: str | None
 
 
 def customer_recency_merge(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
-    return feed.merged_customers(feed.run_from_raw(spark, raw_dir, work_dir))
+    return feed.merged_customers(feed.run_from_raw(spark, raw_dir, work_dir), read_raw(spark, raw_dir))
 
 
 def live_monthly_sales(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
-    return feed.live_monthly(feed.run_from_raw(spark, raw_dir, work_dir))
+    return feed.live_monthly(feed.run_from_raw(spark, raw_dir, work_dir), read_raw(spark, raw_dir))
 
 
 def live_sales_kpis(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
-    return feed.live_kpis(feed.run_from_raw(spark, raw_dir, work_dir))
+    return feed.live_kpis(feed.run_from_raw(spark, raw_dir, work_dir), read_raw(spark, raw_dir))
 
 
 def live_inactive_customers(
     spark: SparkSession, raw_dir: str, as_of: dt.date = STREAM_REPORT_DATE, work_dir: str | None = None
 ) -> DataFrame:
-    return feed.live_inactive(feed.run_from_raw(spark, raw_dir, work_dir), as_of)
+    merged = customer_recency_merge(spark, raw_dir, work_dir)
+    return reports.inactive_customers(merged, as_of)
+
+
+def late_row_restatements(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
+    return feed.late_row_restatements(feed.run_from_raw(spark, raw_dir, work_dir), read_raw(spark, raw_dir))
+
+
+def update_gold_from_feed(spark: SparkSession, raw_dir: str, gold_dir: str | None = None, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Apply the order stream to the stored star (built first if ``gold_dir`` holds none)."""
+    target = gold_dir or new_work_dir(spark, "gold")
+    return gold.update_from_feed(spark, read_raw(spark, raw_dir), f"{raw_dir.rstrip('/')}/order_feed.parquet", target, as_of)
 
 
 # --- loads --------------------------------------------------------------------

@@ -14,11 +14,11 @@ LINE_REVENUE = T.DecimalType(18, 2)
 MONEY_TOTAL = T.DecimalType(28, 2)
 
 
-def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+def table_schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
-CUSTOMERS = _schema(
+CUSTOMERS = table_schema(
     ("customer_id", T.LongType()),
     ("name", T.StringType()),
     ("email", T.StringType()),
@@ -26,20 +26,20 @@ CUSTOMERS = _schema(
     ("created_at", T.DateType()),
 )
 
-PRODUCTS = _schema(
+PRODUCTS = table_schema(
     ("product_id", T.LongType()),
     ("name", T.StringType()),
     ("category", T.StringType()),
     ("price", PRICE),
 )
 
-PRICE_HISTORY = _schema(
+PRICE_HISTORY = table_schema(
     ("product_id", T.LongType()),
     ("price", PRICE),
     ("valid_from", T.DateType()),
 )
 
-ORDER_LINES = _schema(
+ORDER_LINES = table_schema(
     ("order_id", T.LongType()),
     ("customer_id", T.LongType()),
     ("product_id", T.LongType()),
@@ -47,7 +47,7 @@ ORDER_LINES = _schema(
     ("order_date", T.DateType()),
 )
 
-ORDER_FEED = _schema(
+ORDER_FEED = table_schema(
     ("order_id", T.LongType()),
     ("customer_id", T.LongType()),
     ("product_id", T.LongType()),
@@ -56,7 +56,7 @@ ORDER_FEED = _schema(
     ("arrived_at", T.TimestampType()),
 )
 
-LANDING_LINES = _schema(
+LANDING_LINES = table_schema(
     ("file_name", T.StringType()),
     ("line_no", T.LongType()),
     ("line", T.StringType()),
@@ -71,7 +71,7 @@ RAW_TABLES: dict[str, T.StructType] = {
     "landing_lines": LANDING_LINES,
 }
 
-DIM_DATE = _schema(
+DIM_DATE = table_schema(
     ("date_key", T.LongType()),
     ("full_date", T.DateType()),
     ("year", T.LongType()),
@@ -83,7 +83,7 @@ DIM_DATE = _schema(
     ("is_weekend", T.BooleanType()),
 )
 
-DIM_PRODUCT = _schema(
+DIM_PRODUCT = table_schema(
     ("product_key", T.LongType()),
     ("product_id", T.LongType()),
     ("name", T.StringType()),
@@ -91,7 +91,7 @@ DIM_PRODUCT = _schema(
     ("current_price", PRICE),
 )
 
-DIM_CUSTOMER = _schema(
+DIM_CUSTOMER = table_schema(
     ("customer_key", T.LongType()),
     ("customer_id", T.LongType()),
     ("name", T.StringType()),
@@ -101,7 +101,7 @@ DIM_CUSTOMER = _schema(
     ("last_order_date", T.DateType()),
 )
 
-FACT_SALES = _schema(
+FACT_SALES = table_schema(
     ("date_key", T.LongType()),
     ("customer_key", T.LongType()),
     ("product_key", T.LongType()),

@@ -1,51 +1,59 @@
-"""Orders arriving after the bulk load, processed as a stream.
-
-The order feed is read with Structured Streaming (file source, declared
-schema). Each row is tagged with whether its order id occurs in the bulk
-order rows (a stream-static join), then grouped by order id in a streaming
-aggregation, whose state holds each order's feed rows. When a batch brings rows of an order,
-the order's rows are classified again - ``already_loaded`` when the bulk
-rows hold the id, ``later_delivery`` when a row arrived after the order's
-first delivery, ``duplicate_row`` for extra copies inside the first
-delivery, kept otherwise - and every row of the order is emitted with its
-new and its previous outcome. Only orders touched by the batch are read or
-written, so a batch costs what it carries, not what came before.
-
-``foreachBatch`` then writes, per micro-batch ``N`` (overwriting only that
-batch's folders, so a replayed batch writes the same files again):
-
-* ``classified/batch_id=N`` - the touched orders' rows and outcomes; the
-  newest classification of an order wins;
-* ``recency/batch_id=N`` - the latest order date per customer in the batch;
-* ``published/<name>/batch_id=N`` - the live monthly series and headline
-  figures: the previous snapshot plus the change in the touched orders'
-  contribution (their new kept rows minus their previously kept rows).
-
-Because an order's outcome is recomputed from all of its rows, the final
-state does not depend on how rows were batched or in which order batches
-came; the checkpoint holds the state and the source offsets, so a stop and
-restart neither loses nor repeats rows. No row is dropped for arriving late:
-there is no watermark and order state never expires.
+"""Orders arriving after the bulk load, applied as a stream.
+
+Tables of the feed are cut by ranges of order ids. A micro-batch adds its rows to a log, reads back the rows of the
+ranges it touches, judges each of their orders anew and writes what follows from it: repeats, rows that can't
+enter the fact, fact rows and monthly totals. Order numbers grow with time, so a batch touches few ranges,
+and neither the bulk orders nor older feed rows outside them are read.
+
+Every table has a folder per micro-batch and range, and the newest batch of a range counts. A batch lists its ranges
+after all else is written. One that is stopped half-way thus changes nothing, and when it runs again it
+writes the same folders. Since an order is always judged from all of its rows, results don't depend on how rows were
+batched or in which order they came. No row is dropped for arriving late.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import math
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starsales.functions import calendar as cal
+from starsales.functions.money import money_ratio, share, sql_share
 from starsales.operators import dims, fact
-from starsales.functions.money import money_ratio
-from starsales.plans import reports
-from starsales.schemas import FACT_COLUMNS, FACT_SALES, FEED_COLUMNS, MONEY_TOTAL, ORDER_FEED
+from starsales.plans.star import over_star
+from starsales.schemas import FACT_COLUMNS, FACT_SALES, FEED_COLUMNS, MONEY_TOTAL, ORDER_FEED, table_schema
 from starsales.session import new_work_dir
 from starsales.sources.raw import Raw, read_raw
 
+# Bulk orders of one range, and the number of the last range, which takes all higher ids.
+ORDERS_A_RANGE = 2_000_000
+LAST_RANGE = 10_000
+
+_PARTS = [("rev_sum", T.DecimalType(38, 2)), *[(name, T.LongType()) for name in ("rev_n", "qty_sum", "qty_n", "orders", "lines")]]
+_PART_COLUMNS = [name for name, _ in _PARTS]
+_PLACE = table_schema(("order_range", T.IntegerType()), ("batch_id", T.IntegerType()))
+_RANGES = table_schema(("first", T.DoubleType()), ("width", T.DoubleType()), ("lo", T.DateType()), ("hi", T.DateType()))
+_ORDER_IDS = table_schema(("order_id", T.LongType()), ("order_range", T.IntegerType()))
+
+
+def _with(schema: T.StructType, *more: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([*schema.fields, *table_schema(*more).fields])
+
+
+TABLES = {
+    "rows": ORDER_FEED,
+    "judged": _with(ORDER_FEED, ("reason", T.StringType())),
+    "unmatched": _with(ORDER_FEED, ("reason", T.StringType())),
+    "fact_sales": _with(FACT_SALES, ("arrived_at", T.TimestampType())),
+    "totals": table_schema(("year_month", T.StringType()), ("late", T.BooleanType()), *_PARTS),
+}
+
+
 def stream_path(path: str) -> str:
     """A path the file stream source accepts: a folder as is, a single file as a glob of itself."""
     if path.endswith("/") or os.path.isdir(path) or any(ch in path for ch in "*?[{"):
@@ -53,360 +61,279 @@ def stream_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored table, or no rows where nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 @dataclass(frozen=True)
 class FeedState:
-    """Folders written by one feed run, and the dimensions it keyed rows with."""
+    """What the feed has stored under ``work_dir``, as of the batches in ``newest`` (range to batch)."""
 
     spark: SparkSession
     work_dir: str
+    customers: DataFrame
+    products: DataFrame
+    newest: dict[int, int] = field(default_factory=dict)
+
+    @property
+    def last_batch(self) -> int:
+        return max(self.newest.values(), default=-1)
+
+    def log(self, name: str) -> DataFrame:
+        """Everything ever written to a table."""
+        return read_or_empty(self.spark, f"{self.work_dir}/{name}", T.StructType([*TABLES[name].fields, *_PLACE.fields]))
+
+    def current(self, name: str) -> DataFrame:
+        """A table's rows by the newest batch of each range. Only their folders are read."""
+        folders = [batch * (1 << 20) + order_range for order_range, batch in self.newest.items()]
+        return self.log(name).where((F.col("batch_id").cast("long") * (1 << 20) + F.col("order_range")).isin(folders)).drop("batch_id", "order_range")
+
+    def up_to(self, last_batch: int | None = None) -> FeedState:
+        """The state after ``last_batch``, or after all complete ones."""
+        done = read_or_empty(self.spark, f"{self.work_dir}/batches", _PLACE)
+        done = done if last_batch is None else done.where(F.col("batch_id") <= last_batch)
+        newest = {r["order_range"]: r["batch"] for r in done.groupBy("order_range").agg(F.max("batch_id").alias("batch")).collect()}
+        return FeedState(self.spark, self.work_dir, self.customers, self.products, newest)
+
+
+def _bulk_ranges(state: FeedState, order_lines: DataFrame) -> tuple[float, float]:
+    """Where ranges begin and how wide they are; cut once, with the bulk order ids stored by range."""
+    path = f"{state.work_dir}/ranges"
+    found = read_or_empty(state.spark, path, _RANGES).first()
+    if not found:
+        ends = F.percentile_approx(F.col("order_id").cast("double"), [0.01, 0.99], 1000)
+        seen = order_lines.agg(ends.alias("ends"), F.count("*").alias("n"), F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
+        first, last = seen["ends"] or (0.0, 0.0)
+        width = max(1.0, (last - first) / math.ceil(max(seen["n"], 1) / ORDERS_A_RANGE))
+        ids = order_lines.select("order_id").distinct().withColumn("order_range", _order_range(first, width))
+        ids.hint("rebalance", "order_range").write.mode("overwrite").partitionBy("order_range").parquet(f"{state.work_dir}/order_ids")
+        state.spark.createDataFrame([(first, width, seen["lo"], seen["hi"])], _RANGES).coalesce(1).write.mode("overwrite").parquet(path)
+        found = state.spark.read.schema(_RANGES).parquet(path).first()
+    return found["first"], found["width"]
+
+
+def _order_range(first: float, width: float) -> Column:
+    """The range of an order id, from -1 (below the bulk's ids) to a last one for all ids far above them."""
+    place = F.floor((F.col("order_id").cast("double") - first) / width)
+    return F.greatest(F.lit(-1), F.least(place, F.lit(LAST_RANGE))).cast("int")
+
+
+def judge_rows(rows: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Feed rows with the ``reason`` they are ignored as repeats, null for those kept.
+
+    ``already_loaded`` when ``loaded`` holds the order, ``later_delivery`` when the order arrived earlier too,
+    ``duplicate_row`` for all copies but one of a row. One shuffle by order id serves the join and both windows.
+    """
+    known = loaded.select("order_id", F.lit(True).alias("_loaded"))
+    order = Window.partitionBy("order_id")
+    row = F.struct(*FEED_COLUMNS)
+    copy = F.lag(row).over(order.orderBy(*FEED_COLUMNS[1:])).eqNullSafe(row)
+    reason = (
+        F.when(F.col("_loaded"), "already_loaded")
+        .when(F.col("arrived_at") > F.min("arrived_at").over(order), "later_delivery")
+        .when(copy, "duplicate_row")
+    )
+    return rows.join(known, "order_id", "left").withColumn("reason", reason).drop("_loaded")
 
-    def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.work_dir}/{name}")
-
-    def dim_product(self) -> DataFrame:
-        return self._read("gold/dim_product")
-
-    def customer_keys(self) -> DataFrame:
-        return self._read("gold/customer_keys")
-
-    def dim_customer_bulk(self) -> DataFrame:
-        return self._read("gold/dim_customer")
-
-    def current(self) -> DataFrame:
-        """The newest classification of every feed row."""
-        c = self._read("classified").select(*FEED_COLUMNS, "skip_reason", "batch_id")
-        newest = c.groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
-        return c.join(newest, ["order_id", "batch_id"]).drop("batch_id")
-
-    def snapshot(self, name: str, before_batch: int | None = None) -> DataFrame:
-        """The published pieces of ``name`` before ``before_batch`` (or the newest), else the bulk pieces.
-
-        Every batch publishes, so the snapshot before batch N is batch N-1's;
-        only the final read has to look for the newest batch.
-        """
-        base = self._read("gold/bulk_monthly" if name == "monthly_sales" else "gold/bulk_kpis")
-        root = f"{self.work_dir}/published/{name}"
-        if before_batch is not None:
-            # Starting again from the bulk totals would lose what earlier batches added, so a missing snapshot fails.
-            return self.spark.read.parquet(f"{root}/batch_id={before_batch - 1}") if before_batch > 0 else base
-        if not _exists(self.spark, root):
-            return base
-        p = self._read(f"published/{name}")
-        newest = p.agg(F.max("batch_id").alias("batch_id"))
-        return p.join(F.broadcast(newest), "batch_id").drop("batch_id")
-
-
-def _fact_view(kept: DataFrame, state: FeedState) -> DataFrame:
-    """Kept feed rows priced and keyed like the bulk fact (sales columns)."""
-    return fact.enriched_sales(kept, state.customer_keys(), state.dim_product())
 
+def _late() -> Column:
+    """Whether a row arrived after the month of its order date was over, by the UTC clock."""
+    next_month = F.unix_date(F.add_months(F.trunc("order_date", "month"), 1)).cast("long")
+    return F.unix_micros("arrived_at") >= next_month * 86_400_000_000
 
-# Additive pieces of the monthly series and headline figures. Sums carry the count
-# of non-null terms, so a total built from pieces is null exactly when every term
-# was; order counts add up because two different orders never share an id.
-_PART_COLS = ["rev_sum", "rev_n", "qty_sum", "qty_n", "orders", "lines"]
 
+def _totals(sales: DataFrame, keys: list[str]) -> DataFrame:
+    """Pieces of the monthly series (null month: of all months) that can be added up.
 
-def _part_aggs() -> list:
-    return [
+    Sums carry the number of their non-null terms, so that a total is null exactly if every term was. Order counts
+    add up because an order lies in one range, and either in the bulk or in the feed.
+    """
+    parts = [
         F.coalesce(F.sum("total_revenue"), F.lit(0)).cast("decimal(38,2)").alias("rev_sum"),
         F.count("total_revenue").alias("rev_n"),
-        F.coalesce(F.sum("quantity_sold"), F.lit(0)).cast("bigint").alias("qty_sum"),
+        F.coalesce(F.sum("quantity_sold"), F.lit(0)).cast("long").alias("qty_sum"),
         F.count("quantity_sold").alias("qty_n"),
         F.count_distinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
+        F.count("*").alias("lines"),
     ]
-
-
-def _add(parts: DataFrame, keys: list[str]) -> DataFrame:
-    g = parts.groupBy(*keys) if keys else parts.groupBy()
-    summed = g.agg(*[F.sum(c).alias(c) for c in _PART_COLS])
-    return summed.select(
-        *keys,
-        F.col("rev_sum").cast("decimal(38,2)").alias("rev_sum"),
-        *[F.col(c).cast("bigint").alias(c) for c in _PART_COLS[1:]],
+    sales = sales.withColumn("year_month", cal.year_month("order_date"))
+    by_month = sales.groupBy(*keys, "year_month", "late").agg(*parts)
+    overall = sales.groupBy(*keys).agg(*parts).select(*keys, F.lit(None).alias("year_month"), F.lit(None).alias("late"), *_PART_COLUMNS)
+    return by_month.unionByName(overall)
+
+
+def _apply(state: FeedState, rows: DataFrame, batch_id: int, order_range: Column) -> None:
+    """Writes what follows from one micro-batch for every order range it touches."""
+
+    def write(name: str, table: DataFrame) -> DataFrame:
+        by_range = table.hint("rebalance", "order_range")
+        by_range.write.mode("overwrite").partitionBy("order_range").parquet(f"{state.work_dir}/{name}/batch_id={batch_id}")
+        return state.log(name).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+    touched = write("rows", rows.withColumn("order_range", order_range)).select("order_range").distinct()
+    own = F.col("order_range").isin([r["order_range"] for r in touched.collect()])
+    so_far = state.log("rows").where(own & (F.col("batch_id") <= batch_id)).drop("batch_id")
+    loaded = read_or_empty(state.spark, f"{state.work_dir}/order_ids", _ORDER_IDS).where(own)
+    kept = write("judged", judge_rows(so_far, loaded)).where("reason is null").drop("reason")
+    write("unmatched", fact.dropped_rows(kept, state.customers, state.products, extra_cols=["arrived_at", "order_range"]))
+    sales = fact.enriched_sales(kept, state.customers, state.products, extra_cols=["arrived_at", "order_range"])
+    sales = write("fact_sales", sales.select(*FACT_COLUMNS, "arrived_at", "order_range"))
+    sales = sales.withColumn("order_date", cal.key_to_date("date_key")).withColumn("late", _late())
+    write("totals", _totals(sales, ["order_range"]))
+    # Last, for it makes the batch count.
+    touched.write.mode("overwrite").parquet(f"{state.work_dir}/batches/batch_id={batch_id}")
+
+
+def apply_feed(state: FeedState, order_lines: DataFrame, feed_path: str, files_per_batch: int | None = None) -> FeedState:
+    """Applies every feed file that ``state`` has not seen yet, and returns the new state.
+
+    The checkpoint beside the tables remembers the files. ``order_lines`` are the bulk orders the state began with.
+    """
+    first, width = _bulk_ranges(state, order_lines)
+    reader = state.spark.readStream.schema(ORDER_FEED)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    query = (
+        reader.parquet(stream_path(feed_path))
+        .writeStream.foreachBatch(lambda rows, batch_id: _apply(state, rows, batch_id, _order_range(first, width)))
+        .option("checkpointLocation", f"{state.work_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
+    query.awaitTermination()
+    return state.up_to()
 
 
-def _prepare(spark: SparkSession, raw: Raw, work_dir: str) -> None:
-    """Write the bulk dimensions, bulk order ids and bulk totals once per work folder.
+def run_feed(spark: SparkSession, raw: Raw, feed_path: str, work_dir: str | None = None, files_per_batch: int | None = None) -> FeedState:
+    """Applies the feed to the raw tables in a folder of its own, without a stored star.
 
-    Writing them cuts the lineage of every later batch and keeps surrogate
-    keys fixed for the whole run.
+    The customers' and products' keys are written once, so that they stay the same whenever the folder is used again.
     """
-    if _exists(spark, f"{work_dir}/gold/bulk_kpis"):
-        return
-    keys = dims.customer_keys(raw.customers)
-    keys.write.mode("overwrite").parquet(f"{work_dir}/gold/customer_keys")
-    keys = spark.read.parquet(f"{work_dir}/gold/customer_keys")
-    dims.dim_product(raw.products).write.mode("overwrite").parquet(f"{work_dir}/gold/dim_product")
-    dims.dim_customer(raw.customers, raw.order_lines, keyed=keys).write.mode("overwrite").parquet(
-        f"{work_dir}/gold/dim_customer"
-    )
-    raw.order_lines.select("order_id").distinct().write.mode("overwrite").parquet(f"{work_dir}/gold/bulk_order_ids")
-    raw.order_lines.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).write.mode(
-        "overwrite"
-    ).parquet(f"{work_dir}/gold/dim_date_bounds")
-    product_dim = spark.read.parquet(f"{work_dir}/gold/dim_product")
-    bulk_sales = fact.enriched_sales(raw.order_lines, keys, product_dim)
-    # The bulk fact is priced once: both totals come from its (month, order) pieces,
-    # kept only while this function runs.
-    per_order = bulk_sales.groupBy(cal.year_month("order_date").alias("year_month"), "order_id").agg(
-        F.coalesce(F.sum("total_revenue"), F.lit(0)).cast("decimal(38,2)").alias("rev_sum"),
-        F.count("total_revenue").alias("rev_n"),
-        F.coalesce(F.sum("quantity_sold"), F.lit(0)).cast("bigint").alias("qty_sum"),
-        F.count("quantity_sold").alias("qty_n"),
-        F.count(F.lit(1)).alias("lines"),
-    ).persist()
-    try:
-        sums = [F.sum(c).alias(c) for c in ("rev_sum", "rev_n", "qty_sum", "qty_n", "lines")]
-        monthly = per_order.groupBy("year_month").agg(*sums, F.count(F.lit(1)).alias("orders"))
-        monthly.select("year_month", *_PART_COLS).write.mode("overwrite").parquet(f"{work_dir}/gold/bulk_monthly")
-        kpis = per_order.agg(*sums, F.count_distinct("order_id").alias("orders")).where(F.col("lines") > 0)
-        # Written last: its presence means the whole preparation finished.
-        kpis.select(*_PART_COLS).write.mode("overwrite").parquet(f"{work_dir}/gold/bulk_kpis")
-    finally:
-        per_order.unpersist()
+    work_dir = work_dir or new_work_dir(spark, "order_feed")
+    for name, make in (("customers", lambda: dims.customer_keys(raw.customers)), ("products", lambda: dims.dim_product(raw.products))):
+        try:
+            spark.read.parquet(f"{work_dir}/{name}")
+        except AnalysisException:
+            make().write.mode("overwrite").parquet(f"{work_dir}/{name}")
+    state = FeedState(spark, work_dir, spark.read.parquet(f"{work_dir}/customers"), spark.read.parquet(f"{work_dir}/products"))
+    return apply_feed(state, raw.order_lines, feed_path, files_per_batch)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+def run_from_raw(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> FeedState:
+    return run_feed(spark, read_raw(spark, raw_dir), f"{raw_dir.rstrip('/')}/order_feed.parquet", work_dir)
 
 
-# --- keyed order state ------------------------------------------------------------
+# --- what a state holds ------------------------------------------------------------
 
 
-def _reclassify(updated: DataFrame) -> DataFrame:
-    """Every row of the orders a batch touched, with its outcome now and before the batch.
+def skipped_rows(state: FeedState) -> DataFrame:
+    """Feed rows ignored as repeats, with the reason."""
+    return state.current("judged").where("reason is not null")
 
-    ``updated`` holds one row per touched order: all its rows so far (each
-    stamped with the time of the micro-batch that brought it) and whether
-    the bulk rows hold its id. Rows stamped with the order's latest time are
-    the ones this batch brought; the others were present before.
 
-    Outcomes: ``already_loaded`` when the bulk rows hold the id,
-    ``later_delivery`` when the row arrived after the order's first
-    delivery, ``duplicate_row`` for a second or later copy of an identical
-    row, null (kept) otherwise. Every window partitions by order id, so one
-    shuffle serves them all and a task holds whole orders, never a table.
-    Among identical rows those present before sort first, so the copy kept
-    before stays the kept one.
-    """
-    rows = updated.select("order_id", "in_bulk", F.explode("rows").alias("r")).select(
-        "r.*", F.col("in_bulk").alias("_in_bulk")
-    )
-    order = Window.partitionBy("order_id")
-    rows = (
-        rows.withColumn("was_present", F.col("_seen_at") < F.max("_seen_at").over(order))
-        .withColumn("_first_now", F.min("arrived_at").over(order))
-        .withColumn("_first_before", F.min(F.when(F.col("was_present"), F.col("arrived_at"))).over(order))
-    )
-    ordered = Window.partitionBy("order_id").orderBy(*FEED_COLUMNS[1:], F.desc("was_present"))
-    ident = F.struct(*FEED_COLUMNS)
-    same_as_previous = F.coalesce(F.lag(ident).over(ordered).eqNullSafe(ident), F.lit(False))
-    previous_present = F.coalesce(F.lag("was_present").over(ordered), F.lit(False))
-    rows = rows.withColumn("_dup", same_as_previous).withColumn("_dup_before", same_as_previous & previous_present)
-    now = (
-        F.when(F.col("_in_bulk"), "already_loaded")
-        .when(F.col("arrived_at") > F.col("_first_now"), "later_delivery")
-        .when(F.col("_dup"), "duplicate_row")
-    )
-    before = (
-        F.when(~F.col("was_present"), F.lit(None))
-        .when(F.col("_in_bulk"), "already_loaded")
-        .when(F.col("arrived_at") > F.col("_first_before"), "later_delivery")
-        .when(F.col("_dup_before"), "duplicate_row")
-    )
-    return rows.select(*FEED_COLUMNS, now.alias("skip_reason"), before.alias("prev_reason"), "was_present")
+def unmatched_rows(state: FeedState) -> DataFrame:
+    """Rows of new orders that can't enter the fact, with the reason."""
+    return state.current("unmatched")
 
 
-def _publish(state: FeedState, classified: DataFrame, batch_id: int) -> None:
-    """Previous snapshot plus the change in the touched orders' contribution.
+def appended_fact(state: FeedState) -> DataFrame:
+    """The fact rows the feed adds."""
+    return state.current("fact_sales").select(*FACT_COLUMNS)
 
-    The touched orders' rows kept now count +1 and their rows kept before
-    this batch count -1; both go through one pricing join.
-    """
-    kept_now = classified.where(F.col("skip_reason").isNull()).select(*FEED_COLUMNS, F.lit(1).alias("_sign"))
-    kept_before = classified.where(F.col("was_present") & F.col("prev_reason").isNull()).select(
-        *FEED_COLUMNS, F.lit(-1).alias("_sign")
-    )
-    sales = fact.enriched_sales(
-        kept_now.unionByName(kept_before), state.customer_keys(), state.dim_product(), extra_cols=["_sign"]
-    )
-    for name, keys in (("monthly_sales", ["year_month"]), ("sales_kpis", [])):
-        grouped = sales.groupBy("_sign", *([cal.year_month("order_date").alias("year_month")] if keys else []))
-        signed = grouped.agg(*_part_aggs()).select(
-            *keys, *[(F.col(c) * F.col("_sign")).alias(c) for c in _PART_COLS]
-        )
-        previous = state.snapshot(name, batch_id)
-        snapshot = _add(previous.unionByName(signed), keys)
-        if keys:
-            snapshot = snapshot.where(F.col("lines") > 0)
-        snapshot.write.mode("overwrite").parquet(f"{state.work_dir}/published/{name}/batch_id={batch_id}")
-
-
-def _process_batch(state: FeedState, updated: DataFrame, batch_id: int) -> None:
-    spark = state.spark
-    wd = state.work_dir
-    # Written once and read back, so the batch's state rows are computed once.
-    _reclassify(updated).write.mode("overwrite").parquet(f"{wd}/classified/batch_id={batch_id}")
-    classified = spark.read.parquet(f"{wd}/classified/batch_id={batch_id}")
-    recency = (
-        classified.where(~F.col("was_present") & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.max("order_date").alias("last_order_date"))
-    )
-    recency.write.mode("overwrite").parquet(f"{wd}/recency/batch_id={batch_id}")
-    new_rows = classified.where(~F.col("was_present"))
-    new_rows.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).write.mode("overwrite").parquet(
-        f"{wd}/date_bounds/batch_id={batch_id}"
-    )
-    kept = classified.where(F.col("skip_reason").isNull()).select(*FEED_COLUMNS)
-    touched = classified.select("order_id").distinct()
-    # The touched orders' fact rows as of this batch (none when an order has no kept row left).
-    facts = _fact_view(kept, state).select(*FACT_COLUMNS)
-    facts.unionByName(
-        touched.join(facts.select("order_id").distinct(), "order_id", "left_anti").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "order_id" else F.col("order_id") for f in FACT_SALES.fields]
-        )
-    ).write.mode("overwrite").parquet(f"{wd}/fact/batch_id={batch_id}")
-    _publish(state, classified, batch_id)
-
-
-def run_feed(
-    spark: SparkSession,
-    raw: Raw,
-    feed_path: str,
-    work_dir: str | None = None,
-    files_per_batch: int | None = None,
-    state_partitions: int | None = None,
-) -> FeedState:
-    """Process every feed file not yet processed in ``work_dir``, then stop.
-
-    With the same ``work_dir`` a later call resumes from the checkpoint and
-    handles only new files. The per-order state lives in the streaming
-    aggregation's state store under the checkpoint, split into
-    ``state_partitions`` parts (by default the cluster's parallelism). That
-    number is fixed when the checkpoint is created; later runs reuse it.
-    """
-    work_dir = work_dir or new_work_dir(spark, "order_feed")
-    state = FeedState(spark, work_dir)
-    _prepare(spark, raw, work_dir)
-    reader = spark.readStream.schema(ORDER_FEED)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(stream_path(feed_path))
-    bulk = spark.read.parquet(f"{work_dir}/gold/bulk_order_ids").withColumn("_in_bulk", F.lit(True))
-    # current_timestamp() is fixed for a whole micro-batch, so it marks which rows each batch brought.
-    tagged = stream.join(bulk, "order_id", "left").withColumn("_seen_at", F.current_timestamp())
-    per_order = tagged.groupBy("order_id").agg(
-        F.collect_list(F.struct(*FEED_COLUMNS, "_seen_at")).alias("rows"),
-        F.max(F.coalesce(F.col("_in_bulk"), F.lit(False))).alias("in_bulk"),
-    )
-    writer = (
-        per_order.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: _process_batch(state, df, bid))
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-    )
-    # The stateful shuffle's width is read when the query starts and kept in the checkpoint.
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
-    try:
-        query = writer.start()
-    finally:
-        spark.conf.set(key, previous)
-    query.awaitTermination()
-    return state
 
+def order_dates(state: FeedState) -> DataFrame:
+    """The first and last order date of the bulk rows and of the feed's, as ``order_date``."""
+    bulk = state.spark.read.parquet(f"{state.work_dir}/ranges").select("lo", "hi")
+    fed = state.log("rows").agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
+    return bulk.union(fed).select(F.explode(F.array("lo", "hi")).alias("order_date"))
 
-# --- results of a run -----------------------------------------------------------
 
+def merge_recency(state: FeedState, dim_customer: DataFrame, after_batch: int = -1) -> DataFrame:
+    """``dim_customer`` with last order dates raised by every feed row of batches after ``after_batch``."""
+    fed = dims.last_order_dates(state.log("rows").where((F.col("batch_id") > after_batch) & (F.col("batch_id") <= state.last_batch)))
+    both = dim_customer.join(fed.withColumnRenamed("last_order_date", "_fed"), "customer_id", "left")
+    return both.withColumn("last_order_date", F.greatest("last_order_date", "_fed")).select(dim_customer.columns)
 
-def skipped_rows(state: FeedState) -> DataFrame:
-    """Feed rows the incremental load ignores as repeats, with the reason."""
-    cur = state.current()
-    return cur.where(F.col("skip_reason").isNotNull()).select(*FEED_COLUMNS, F.col("skip_reason").alias("reason"))
 
+def merged_customers(state: FeedState, raw: Raw) -> DataFrame:
+    """The customer dimension after the feed."""
+    return merge_recency(state, dims.dim_customer(raw.customers, raw.order_lines, keyed=state.customers))
 
-def _kept(state: FeedState) -> DataFrame:
-    return state.current().where(F.col("skip_reason").isNull()).select(*FEED_COLUMNS)
 
+def _live_totals(state: FeedState, raw: Raw) -> DataFrame:
+    """The totals of the bulk fact, computed once and stored, and those of the feed."""
+    path = f"{state.work_dir}/bulk_totals"
+    if read_or_empty(state.spark, path, TABLES["totals"]).isEmpty():
+        bulk = fact.enriched_sales(raw.order_lines, state.customers, state.products)
+        _totals(bulk.withColumn("late", F.lit(False)), []).write.mode("overwrite").parquet(path)
+    return read_or_empty(state.spark, path, TABLES["totals"]).unionByName(state.current("totals"))
 
-def unmatched_rows(state: FeedState) -> DataFrame:
-    """Kept feed rows of new orders that cannot enter the fact, with the reason."""
-    keys = state.customer_keys().select("customer_id")
-    products = state.dim_product().select("product_id")
-    return fact.dropped_rows(_kept(state), keys, products, extra_cols=["arrived_at"]).select(
-        *FEED_COLUMNS, "reason"
-    )
 
+def _sums(wanted: Column) -> dict[str, Column]:
+    of = {c: F.coalesce(F.sum(F.when(wanted, F.col(c))), F.lit(0)) for c in _PART_COLUMNS}
+    return {
+        "total_revenue": F.when(of["rev_n"] > 0, of["rev_sum"]).cast(MONEY_TOTAL),
+        "total_quantity": F.when(of["qty_n"] > 0, of["qty_sum"]).cast("long"),
+        "total_orders": of["orders"].cast("long"),
+    }
 
-def appended_fact(state: FeedState) -> DataFrame:
-    """The fact rows the feed appends: kept rows that pass the fact's rules.
 
-    Each batch wrote the touched orders' fact rows; the newest batch of an
-    order wins, and an order whose newest batch left no kept row wrote one
-    marker row without a date key, which is dropped here.
-    """
-    f = state._read("fact")
-    newest = f.groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
-    return f.join(newest, ["order_id", "batch_id"]).where(F.col("date_key").isNotNull()).select(*FACT_COLUMNS)
-
-
-def extended_dim_date(state: FeedState, as_of: dt.date | None = None) -> DataFrame:
-    """The calendar dimension widened to cover the order dates the feed brought."""
-    bulk = state.spark.read.parquet(f"{state.work_dir}/gold/dim_date_bounds")
-    both = bulk.unionByName(state._read("date_bounds").select("lo", "hi"))
-    dates = both.select(F.explode(F.array("lo", "hi")).alias("order_date"))
-    return dims.dim_date(dates, as_of)
-
-
-def merged_customers(state: FeedState) -> DataFrame:
-    """The customer dimension with last order dates raised by every feed row."""
-    recency = state._read("recency").groupBy("customer_id").agg(F.max("last_order_date").alias("_feed_last"))
-    d = state.dim_customer_bulk()
-    j = d.join(recency, "customer_id", "left")
-    last = F.greatest(F.col("last_order_date"), F.col("_feed_last"))
-    return j.select(
-        "customer_key", "customer_id", "name", "email", "city", "created_at", last.alias("last_order_date")
-    )
+def live_monthly(state: FeedState, raw: Raw) -> DataFrame:
+    """The monthly sales series including the feed."""
+    months = _live_totals(state, raw).where("year_month is not null").groupBy("year_month")
+    return months.agg(*[c.alias(name) for name, c in _sums(F.lit(True)).items()]).orderBy("year_month")
 
 
-def live_inactive(state: FeedState, as_of: dt.date) -> DataFrame:
-    return reports.inactive_customers(merged_customers(state), as_of)
-
-
-def live_monthly(state: FeedState) -> DataFrame:
-    """The newest published monthly series."""
-    p = state.snapshot("monthly_sales")
-    return p.select(
-        "year_month",
-        F.when(F.col("rev_n") > 0, F.col("rev_sum")).cast(MONEY_TOTAL).alias("total_revenue"),
-        F.when(F.col("qty_n") > 0, F.col("qty_sum")).cast("bigint").alias("total_quantity"),
-        F.col("orders").cast("bigint").alias("total_orders"),
-    ).orderBy("year_month")
-
-
-def live_kpis(state: FeedState) -> DataFrame:
-    """The newest published headline figures; one row."""
-    p = state.snapshot("sales_kpis")
-    one = p.groupBy().agg(*[F.sum(c).alias(c) for c in _PART_COLS])
-    revenue = F.when(F.col("rev_n") > 0, F.col("rev_sum")).cast(MONEY_TOTAL)
-    orders = F.coalesce(F.col("orders"), F.lit(0)).cast("bigint")
-    return one.select(
-        revenue.alias("total_revenue"),
-        orders.alias("total_orders"),
-        F.when(F.col("qty_n") > 0, F.col("qty_sum")).cast("bigint").alias("total_quantity"),
-        money_ratio(revenue, orders).alias("avg_ticket"),
-    )
+def live_kpis(state: FeedState, raw: Raw) -> DataFrame:
+    """The headline figures including the feed; one row."""
+    one = _live_totals(state, raw).where("year_month is null").agg(*[c.alias(name) for name, c in _sums(F.lit(True)).items()])
+    ticket = money_ratio(F.col("total_revenue"), F.col("total_orders")).alias("avg_ticket")
+    return one.select("total_revenue", "total_orders", "total_quantity", ticket)
 
 
-def run_from_raw(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> FeedState:
-    raw = read_raw(spark, raw_dir)
-    return run_feed(spark, raw, f"{raw_dir.rstrip('/')}/order_feed.parquet", work_dir)
+def late_row_restatements(state: FeedState, raw: Raw) -> DataFrame:
+    """What rows that arrived after their month was over added to each month.
+
+    A month is published from 00:00 UTC on the first day of the next one. Bulk rows are never late. ``restated_share``
+    is late over published revenue, null unless the latter is above 0.
+    """
+    months = _live_totals(state, raw).where("year_month is not null").groupBy("year_month")
+    columns = []
+    for name, condition in (("published", ~F.col("late")), ("late", F.col("late"))):
+        sums = _sums(condition)
+        columns.append(F.coalesce(sums["total_revenue"], F.lit(0)).cast(MONEY_TOTAL).alias(f"{name}_revenue"))
+        columns.append(sums["total_orders"].alias(f"{name}_orders"))
+    restated = share(F.col("late_revenue"), F.col("published_revenue")).alias("restated_share")
+    return months.agg(*columns).select("*", restated).orderBy("year_month")
+
+
+# SQL for DuckDB over the raw tables: the restatements, with the feed read as one table.
+LATE_ROW_RESTATEMENTS_SQL = over_star(f"""
+, first AS (
+    SELECT order_id, min(arrived_at) AS arrived_at FROM order_feed
+    WHERE order_id NOT IN (SELECT order_id FROM order_lines) GROUP BY order_id
+),
+kept AS (SELECT DISTINCT f.* FROM order_feed f JOIN first USING (order_id, arrived_at)),
+every_row AS (
+    SELECT year_month, order_id, total_revenue, false AS late FROM sales
+    UNION ALL
+    SELECT strftime(k.order_date, '%Y-%m'), k.order_id, CAST(k.quantity * p.current_price AS DECIMAL(18,2)),
+           k.arrived_at >= date_trunc('month', k.order_date) + INTERVAL 1 MONTH
+    FROM kept k JOIN dim_customer c ON k.customer_id = c.customer_id JOIN dim_product p ON k.product_id = p.product_id
+    WHERE k.order_date IS NOT NULL
+),
+months AS (
+    SELECT year_month,
+           CAST(coalesce(sum(total_revenue) FILTER (NOT late), 0) AS DECIMAL(28,2)) AS published_revenue,
+           count(DISTINCT order_id) FILTER (NOT late) AS published_orders,
+           CAST(coalesce(sum(total_revenue) FILTER (late), 0) AS DECIMAL(28,2)) AS late_revenue,
+           count(DISTINCT order_id) FILTER (late) AS late_orders
+    FROM every_row GROUP BY year_month
+)
+SELECT *, {sql_share("late_revenue", "published_revenue")} AS restated_share FROM months""")

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from starsales.operators import dims
+from starsales.plans import reports
+from starsales.plans.star import build_star
+from starsales.sources import gold
 from starsales.sources.raw import read_raw, read_table
 from starsales.streaming import feed
+from tests.helpers import assert_same
 
 
 def _frame(df) -> pd.DataFrame:
@@ -43,14 +50,14 @@ def test_skipped_and_kept_match_plain_rules(spark, small, one_batch):
     bulk = set(_frame(read_table(spark, small, "order_lines"))["order_id"])
     want = _expected_reasons(rows, bulk).value_counts(dropna=False).to_dict()
     got = _frame(feed.skipped_rows(one_batch))["reason"].value_counts().to_dict()
-    kept = feed._kept(one_batch).count()
+    kept = one_batch.current("judged").where("reason is null").count()
     assert got == {k: v for k, v in want.items() if k is not None and not pd.isna(k)}
     assert kept + sum(got.values()) == len(rows)
     assert feed.appended_fact(one_batch).count() + feed.unmatched_rows(one_batch).count() == kept
 
 
 def test_recency_merge_takes_every_feed_row(spark, small, one_batch):
-    merged = _frame(feed.merged_customers(one_batch)).set_index("customer_id")["last_order_date"]
+    merged = _frame(feed.merged_customers(one_batch, read_raw(spark, small))).set_index("customer_id")["last_order_date"]
     rows = _frame(read_table(spark, small, "order_feed"))
     bulk = _frame(read_table(spark, small, "order_lines"))
     both = pd.concat([rows[["customer_id", "order_date"]], bulk[["customer_id", "order_date"]]]).dropna()
@@ -70,7 +77,7 @@ def _split_feed(spark, small, folder: str, parts: int, reverse: bool) -> None:
         spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(f"{folder}/part{i:03d}")
 
 
-def _results(state):
+def _results(state, raw):
     def key(df):
         return sorted(tuple(r) for r in df.collect())
 
@@ -78,9 +85,10 @@ def _results(state):
         key(feed.skipped_rows(state)),
         key(feed.unmatched_rows(state)),
         key(feed.appended_fact(state)),
-        key(feed.merged_customers(state)),
-        key(feed.live_monthly(state)),
-        key(feed.live_kpis(state)),
+        key(feed.merged_customers(state, raw)),
+        key(feed.live_monthly(state, raw)),
+        key(feed.live_kpis(state, raw)),
+        key(feed.late_row_restatements(state, raw)),
     )
 
 
@@ -92,14 +100,12 @@ def test_batching_order_and_restart_do_not_change_results(spark, small, one_batc
     work = tempfile.mkdtemp(prefix="feed-many-")
     # Stop after two files, then resume with the same folder and checkpoint.
     first = feed.run_feed(spark, raw, f"{src}/part00[01]", work, files_per_batch=1)
-    assert first.current().count() > 0
+    assert first.current("judged").count() > 0
     again = feed.run_feed(spark, raw, f"{src}/part*", work, files_per_batch=1)
-    assert _results(again) == _results(one_batch)
+    assert _results(again, raw) == _results(one_batch, raw)
 
 
 def test_split_deliveries_and_a_late_earlier_delivery(spark, small):
-    import datetime as dt
-
     raw = read_raw(spark, small)
     cust = raw.customers.orderBy("customer_id").first().customer_id
     prod = raw.products.orderBy("product_id").first().product_id
@@ -131,16 +137,84 @@ def test_split_deliveries_and_a_late_earlier_delivery(spark, small):
         (900000001, 1),
         (900000002, 3),
     ]
-    bulk_orders = raw.order_lines.join(
-        feed.FeedState(spark, state.work_dir).customer_keys(), "customer_id"
-    ).join(raw.products, "product_id").where("order_date IS NOT NULL").select("order_id").distinct().count()
-    assert feed.live_kpis(state).first().total_orders == bulk_orders + 2
-
-
-def test_calendar_is_widened_to_feed_dates(spark, small, one_batch):
-    cal = feed.extended_dim_date(one_batch)
-    rows = read_table(spark, small, "order_feed").agg({"order_date": "max"}).first()[0]
-    hi = cal.agg({"full_date": "max"}).first()[0]
-    assert hi.year * 12 + hi.month == rows.year * 12 + rows.month + 60
-    days = cal.count()
-    assert days == (cal.agg({"full_date": "max"}).first()[0] - cal.agg({"full_date": "min"}).first()[0]).days + 1
+    bulk_orders = raw.order_lines.join(state.customers, "customer_id").join(raw.products, "product_id").where("order_date IS NOT NULL").select("order_id").distinct().count()
+    assert feed.live_kpis(state, raw).first().total_orders == bulk_orders + 2
+
+
+@pytest.fixture()
+def narrow_ranges(monkeypatch):
+    """Ranges of a few orders, so that batches touch some of many."""
+    monkeypatch.setattr(feed, "ORDERS_A_RANGE", 300)
+
+
+def _stored(spark, folder):
+    return {name: sorted(map(repr, t.collect())) for name, t in gold.stored_tables(spark, folder).items()}
+
+
+def test_stored_star_takes_each_feed_row_once_through_stops_and_reruns(spark, small, tmp_path, one_batch, narrow_ranges, monkeypatch):
+    raw, day = read_raw(spark, small), dt.date(2026, 1, 1)
+    src, target = str(tmp_path / "src"), str(tmp_path / "gold")
+    _split_feed(spark, small, src, parts=4, reverse=True)
+    gold.refresh_gold(spark, raw, target, day)
+    bulk = {name: t.count() for name, t in gold.stored_tables(spark, target).items()}
+
+    # The third batch stops after most of its tables are written.
+    totals, calls = feed._totals, []
+
+    def stops(*args):
+        calls.append(1)
+        if len(calls) == 3:
+            raise RuntimeError("stopped for the test")
+        return totals(*args)
+
+    monkeypatch.setattr(feed, "_totals", stops)
+    with pytest.raises(Exception, match="stopped for the test"):
+        gold.update_from_feed(spark, raw, f"{src}/part*", target, day, files_per_batch=1)
+    assert {name: t.count() for name, t in gold.stored_tables(spark, target).items()} == bulk
+
+    counts = {r.table_name: (r.rows_before, r.rows_after) for r in gold.update_from_feed(spark, raw, f"{src}/part*", target, day, files_per_batch=1).collect()}
+    stored = _stored(spark, target)
+    assert counts == {name: (bulk[name], len(rows)) for name, rows in stored.items()}
+    fed = read_table(spark, small, "order_feed")
+    added = sum(after - before for name, (before, after) in counts.items() if not name.startswith("dim"))
+    assert added == fed.count() and counts["dim_product"][0] == counts["dim_product"][1]
+
+    bulk_fact = build_star(raw).fact
+    assert stored["fact_sales"] == sorted(map(repr, bulk_fact.unionByName(feed.appended_fact(one_batch)).collect()))
+    assert stored["dim_customer"] == sorted(map(repr, feed.merged_customers(one_batch, raw).collect()))
+    assert stored["skipped_feed_rows"] == sorted(map(repr, feed.skipped_rows(one_batch).collect()))
+    assert stored["unmatched_feed_rows"] == sorted(map(repr, feed.unmatched_rows(one_batch).collect()))
+    dates = fed.select("order_date").union(raw.order_lines.select("order_date"))
+    assert stored["dim_date"] == sorted(map(repr, dims.dim_date(dates, day).collect()))
+
+    again = gold.update_from_feed(spark, raw, f"{src}/part*", target, day)
+    assert all(r.rows_before == r.rows_after for r in again.collect())
+    assert _stored(spark, target) == stored
+    monthly = reports.monthly_sales(gold.read_star(spark, target))
+    assert monthly.collect() == feed.live_monthly(one_batch, raw).collect()
+
+
+def test_a_batch_reads_only_the_order_ranges_it_touches(spark, small, tmp_path, narrow_ranges):
+    raw = read_raw(spark, small)
+    state = feed.run_feed(spark, raw, f"{small}/order_feed.parquet", str(tmp_path / "work"))
+    assert len(state.newest) > 3
+    least = min(state.newest)
+    row = state.log("rows").where(F.col("order_range") == least).drop("order_range", "batch_id").limit(1)
+    row.write.parquet(str(tmp_path / "more"))
+    after = feed.apply_feed(state, raw.order_lines, str(tmp_path / "more") + "/*.parquet")
+    assert {k for k, batch in after.newest.items() if batch != state.newest[k]} == {least}
+    assert state.log("judged").where("batch_id = 1").select("order_range").distinct().count() == 1
+
+
+def test_restatements_match_their_sql(spark, small, odd):
+    for folder in (small, odd):
+        raw = read_raw(spark, folder)
+        state = feed.run_from_raw(spark, folder, tempfile.mkdtemp(prefix="feed-late-"))
+        late = feed.late_row_restatements(state, raw)
+        assert_same(late, folder, feed.LATE_ROW_RESTATEMENTS_SQL)
+
+
+def test_an_empty_feed_leaves_the_star_as_it_is(spark, small, tmp_path):
+    read_table(spark, small, "order_feed").limit(0).write.parquet(str(tmp_path / "none"))
+    counts = gold.update_from_feed(spark, read_raw(spark, small), str(tmp_path / "none"), str(tmp_path / "gold"), dt.date(2026, 1, 1))
+    assert all(r.rows_before == r.rows_after for r in counts.collect())
