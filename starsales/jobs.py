@@ -21,6 +21,7 @@ from starsales.plans import (
     dashboard,
     feed_quality,
     growth,
+    labels,
     models,
     pricing,
     products,
@@ -31,7 +32,7 @@ from starsales.plans import (
 from starsales.plans.star import Star, star_from_raw
 from starsales.operators import dims, fact, quality
 from starsales.session import new_work_dir
-from starsales.sources import bronze, gold, landing
+from starsales.sources import bronze, gold, landed_loads, landing
 from starsales.sources.raw import read_raw, read_table
 from starsales.streaming import feed
 
@@ -307,20 +308,34 @@ def churn_risk(spark: SparkSession, raw_dir: str, as_of: dt.date | None = None)
 # --- landed CSV files ---------------------------------------------------------
 
 
-def ingest_order_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return landing.ingest(read_table(spark, raw_dir, "landing_lines"), "orders")
+# Each job loads into a fresh bronze folder unless one is given, and returns what is stored there.
 
 
-def ingest_product_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return landing.ingest(read_table(spark, raw_dir, "landing_lines"), "products")
+def _landed(spark: SparkSession, raw_dir: str, bronze_dir: str | None, *tables: str) -> str:
+    target = bronze_dir or new_work_dir(spark, "bronze")
+    landed_loads.load_landed_files(read_table(spark, raw_dir, "landing_lines"), target, tables or tuple(landing.HEADERS))
+    return target
+
+
+def ingest_order_csv(spark: SparkSession, raw_dir: str, bronze_dir: str | None = None) -> DataFrame:
+    return landed_loads.landed_rows(spark, _landed(spark, raw_dir, bronze_dir, "orders"), "orders")
+
 
+def ingest_product_csv(spark: SparkSession, raw_dir: str, bronze_dir: str | None = None) -> DataFrame:
+    return landed_loads.landed_rows(spark, _landed(spark, raw_dir, bronze_dir, "products"), "products")
 
-def ingest_customer_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return landing.ingest(read_table(spark, raw_dir, "landing_lines"), "customers")
 
+def ingest_customer_csv(spark: SparkSession, raw_dir: str, bronze_dir: str | None = None) -> DataFrame:
+    return landed_loads.landed_rows(spark, _landed(spark, raw_dir, bronze_dir, "customers"), "customers")
 
-def landing_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return landing.rejects(read_table(spark, raw_dir, "landing_lines"))
+
+def landing_rejects(spark: SparkSession, raw_dir: str, bronze_dir: str | None = None) -> DataFrame:
+    return landed_loads.quarantined_lines(spark, _landed(spark, raw_dir, bronze_dir))
+
+
+def load_landed_files(spark: SparkSession, raw_dir: str, bronze_dir: str | None = None) -> DataFrame:
+    """Load every landed file into bronze once, with an account of each file's lines."""
+    return landed_loads.load_landed_files(read_table(spark, raw_dir, "landing_lines"), bronze_dir or new_work_dir(spark, "bronze"))
 
 
 # --- order stream -------------------------------------------------------------
@@ -382,3 +397,27 @@ def refresh_gold(spark: SparkSession, raw_dir: str, gold_dir: str | None = None,
     """Reload the gold star (into a fresh folder under the checkpoint folder by default)."""
     target = gold_dir or new_work_dir(spark, "gold")
     return gold.refresh_gold(spark, read_raw(spark, raw_dir), target, as_of)
+
+
+def refresh_gold_with_landed_files(
+    spark: SparkSession, raw_dir: str, gold_dir: str | None = None, bronze_dir: str | None = None, as_of: dt.date = REPORT_DATE
+) -> DataFrame:
+    """Reload the gold star from the raw tables and all landed files together; the stored fact."""
+    loaded = _landed(spark, raw_dir, bronze_dir)
+    rows = {table: landed_loads.landed_rows(spark, loaded, table) for table in landing.HEADERS}
+    target = gold_dir or new_work_dir(spark, "gold")
+    gold.refresh_gold(spark, landed_loads.with_landed_rows(read_raw(spark, raw_dir), rows), target, as_of)
+    return gold.read_star(spark, target).fact
+
+
+def standardize_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = read_raw(spark, raw_dir)
+    return labels.standardize_labels(dims.unique_customers(raw.customers), raw.products)
+
+
+def build_silver_sales(spark: SparkSession, raw_dir: str, silver_dir: str | None = None) -> DataFrame:
+    """Store sales without repeats and with standard spellings, and return what was stored."""
+    target = f"{silver_dir or new_work_dir(spark, 'silver')}/sales"
+    cleaned = labels.cleaned_sales(star_from_raw(spark, raw_dir).sales, standardize_labels(spark, raw_dir))
+    cleaned.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

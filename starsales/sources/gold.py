@@ -14,9 +14,8 @@ from pyspark.sql import types as T
 from starsales.operators import dims, fact
 from starsales.plans.star import Star, star_from_tables
 from starsales.schemas import table_schema
-from starsales.sources.raw import Raw
+from starsales.sources.raw import Raw, read_or_empty
 from starsales.streaming import feed
-from starsales.streaming.feed import read_or_empty
 
 GOLD = ("dim_date", "dim_product", "dim_customer", "fact_sales")
 # A table of the complete versions and where their tables lie.

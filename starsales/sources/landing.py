@@ -123,14 +123,3 @@ def rejects(lines: DataFrame) -> DataFrame:
         r = _only(classify(lines, kind), "rejected", ["file_name", "line_no", "line"])
         out = r if out is None else out.unionByName(r)
     return out
-
-
-def write_landing(lines: DataFrame, bronze_dir: str, quarantine_dir: str) -> None:
-    """Append valid rows to the bronze tables and rejected lines to a quarantine folder.
-
-    Bronze gets its own columns only; rejected lines keep their file name and line number. Pass each
-    file once: a second call appends its rows again.
-    """
-    for kind, table in (("orders", "orders"), ("products", "products"), ("customers", "customers")):
-        ingest(lines, kind).drop("file_name", "line_no").write.mode("append").parquet(f"{bronze_dir.rstrip('/')}/{table}")
-    rejects(lines).write.mode("append").parquet(quarantine_dir)

@@ -28,7 +28,7 @@ from starsales.operators import dims, fact
 from starsales.plans.star import over_star
 from starsales.schemas import FACT_COLUMNS, FACT_SALES, FEED_COLUMNS, MONEY_TOTAL, ORDER_FEED, table_schema
 from starsales.session import new_work_dir
-from starsales.sources.raw import Raw, read_raw
+from starsales.sources.raw import Raw, read_or_empty, read_raw
 
 # Bulk orders of one range, and the number of the last range, which takes all higher ids.
 ORDERS_A_RANGE = 2_000_000
@@ -61,16 +61,6 @@ def stream_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A stored table, or no rows where nothing has been written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 @dataclass(frozen=True)
 class FeedState:
     """What the feed has stored under ``work_dir``, as of the batches in ``newest`` (range to batch)."""
