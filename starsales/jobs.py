@@ -23,6 +23,7 @@ from starsales.plans import (
     growth,
     labels,
     models,
+    order_counts,
     pricing,
     products,
     reports,
@@ -421,3 +422,10 @@ def build_silver_sales(spark: SparkSession, raw_dir: str, silver_dir: str | None
     cleaned = labels.cleaned_sales(star_from_raw(spark, raw_dir).sales, standardize_labels(spark, raw_dir))
     cleaned.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def orders_by_period(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store the bitmaps of each month's orders, and count months, quarters and years from them."""
+    target = f"{work_dir or new_work_dir(spark, 'order_counts')}/months"
+    order_counts.order_bitmaps(star_from_raw(spark, raw_dir)).write.mode("overwrite").parquet(target)
+    return order_counts.orders_by_period(spark.read.parquet(target))

@@ -1,8 +1,7 @@
 """Datasets behind the sales dashboard: headline figures, shares, trends and filters.
 
-Shares divide a group's revenue by the revenue of all sales rows. That total
-is one aggregate row, computed with full map-side combining and attached to
-the grouped rows by a broadcast of exactly one row.
+Shares divide a group's revenue by the revenue of all sales rows. That total is
+the sum of the groups' own revenues, so that a report reads the sales once.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ import dataclasses
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsales.functions import calendar as cal
@@ -38,10 +37,14 @@ def _totals() -> list:
     ]
 
 
-def _with_grand_total(grouped: DataFrame, sales: DataFrame) -> DataFrame:
-    """Attach ``grand_total``, the revenue of all sales rows (a one-row frame)."""
-    total = sales.agg(sum_money("total_revenue").alias("grand_total"))
-    return grouped.crossJoin(F.broadcast(total))
+def _over_groups(aggregate: Column) -> Column:
+    """``aggregate`` over all groups of a report: one row a label, so a single task can hold them."""
+    return aggregate.over(Window.partitionBy())
+
+
+def _grand_total() -> Column:
+    """The revenue of all sales rows, from the groups' own sums, so that the sales are read once."""
+    return _over_groups(F.sum("total_revenue")).cast(MONEY_TOTAL)
 
 
 def kpis(sales: DataFrame) -> DataFrame:
@@ -69,25 +72,20 @@ def category_profile(star: Star) -> DataFrame:
         sum_money("total_revenue").alias("total_revenue"),
         F.count_distinct("order_id").alias("total_orders"),
     )
-    smallest = grouped.agg(F.min("total_revenue").alias("smallest"))
-    j = _with_grand_total(grouped, star.sales).crossJoin(F.broadcast(smallest))
-    return j.select(
+    return grouped.select(
         "category",
         "total_revenue",
         "total_orders",
         money_ratio(F.col("total_revenue"), F.col("total_orders")).alias("avg_ticket"),
-        share(F.col("total_revenue"), F.col("grand_total")).alias("revenue_share"),
-        share(F.col("total_revenue"), F.col("smallest")).alias("revenue_multiple"),
+        share(F.col("total_revenue"), _grand_total()).alias("revenue_share"),
+        share(F.col("total_revenue"), _over_groups(F.min("total_revenue"))).alias("revenue_multiple"),
     ).orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("category"))
 
 
 def city_revenue_share(star: Star) -> DataFrame:
     grouped = star.sales.groupBy("city").agg(sum_money("total_revenue").alias("total_revenue"))
-    return (
-        _with_grand_total(grouped, star.sales)
-        .select("city", "total_revenue", share(F.col("total_revenue"), F.col("grand_total")).alias("revenue_share"))
-        .orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("city"))
-    )
+    shares = grouped.select("city", "total_revenue", share(F.col("total_revenue"), _grand_total()).alias("revenue_share"))
+    return shares.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("city"))
 
 
 def filter_sales(
@@ -156,12 +154,12 @@ def category_city_revenue(star: Star) -> DataFrame:
     g = star.sales.groupBy("category", "city").agg(
         sum_money("total_revenue").alias("total_revenue"), F.count_distinct("order_id").alias("total_orders")
     )
-    return _with_grand_total(g, star.sales).select(
+    return g.select(
         "category",
         "city",
         "total_revenue",
         "total_orders",
-        share(F.col("total_revenue"), F.col("grand_total")).alias("revenue_share"),
+        share(F.col("total_revenue"), _grand_total()).alias("revenue_share"),
     )
 
 
@@ -246,8 +244,8 @@ BREAKDOWNS = ("category", "city", "year_month", "customer", "product")
 def revenue_reconciliation(star: Star) -> DataFrame:
     """Per breakdown, the sum of its group revenues beside the fact's total.
 
-    All five breakdowns come from one scan: each sales row is tagged with its
-    five group keys, summed per group with map-side combining, then summed
+    All five breakdowns and the total come from one scan: each sales row is tagged with its
+    group keys and once for the fact as a whole, summed per group with map-side combining, then summed
     per breakdown.
     """
     s = with_period(star.sales)
@@ -255,6 +253,7 @@ def revenue_reconciliation(star: Star) -> DataFrame:
         "total_revenue",
         F.explode(
             F.array(
+                F.struct(F.lit("fact").alias("b"), F.lit(None).cast("string").alias("k")),
                 F.struct(F.lit("category").alias("b"), F.col("category").alias("k")),
                 F.struct(F.lit("city").alias("b"), F.col("city").alias("k")),
                 F.struct(F.lit("year_month").alias("b"), F.col("year_month").alias("k")),
@@ -267,10 +266,10 @@ def revenue_reconciliation(star: Star) -> DataFrame:
         sum_money("total_revenue").alias("group_total")
     )
     per_breakdown = groups.groupBy("breakdown").agg(F.sum("group_total").cast(MONEY_TOTAL).alias("breakdown_total"))
-    fact_total = star.sales.agg(sum_money("total_revenue").alias("fact_total"))
+    of_fact = _over_groups(F.max(F.when(F.col("breakdown") == "fact", F.col("breakdown_total"))))
+    per_breakdown = per_breakdown.withColumn("fact_total", of_fact)
     names = star.sales.sparkSession.createDataFrame([(b,) for b in BREAKDOWNS], "breakdown string")
-    out = names.join(per_breakdown, "breakdown", "left").crossJoin(F.broadcast(fact_total))
-    return out.select(
+    return names.join(per_breakdown, "breakdown", "left").select(
         "breakdown",
         "breakdown_total",
         "fact_total",

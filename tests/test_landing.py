@@ -6,6 +6,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import Row
 
 from starsales import jobs
 from starsales.sources import landing
@@ -120,7 +121,8 @@ def test_every_line_is_counted_once(spark, odd):
     assert valid + skipped + jobs.landing_rejects(spark, odd).count() == total
 
 
-def test_landed_files_round_trip_to_lines(spark, data_root, tmp_path):
+@pytest.mark.parametrize("block", ["128m", "300"])
+def test_landed_files_round_trip_to_lines(spark, data_root, tmp_path, block):
     from starsales.sources.csv_files import read_landed_lines
 
     lines = read_table(spark, str(data_root / "sf0.001"), "landing_lines").collect()
@@ -130,8 +132,18 @@ def test_landed_files_round_trip_to_lines(spark, data_root, tmp_path):
     for name, rows in by_file.items():
         text = "\n".join(line for _, line in sorted(rows)) + "\n"
         (tmp_path / name).write_bytes(text.encode("utf-8"))
-    back = read_landed_lines(spark, str(tmp_path))
-    assert sorted(tuple(r) for r in back.collect()) == sorted((r.file_name, r.line_no, r.line) for r in lines)
+    # Line ends made up for the test: none after the last line, and none at all.
+    for name, text, numbered in (("orders_end.csv", "\ufeffa\n\nb" * 90, True), ("orders_empty.csv", "", False)):
+        (tmp_path / name).write_bytes(text.encode("utf-8"))
+        lines += [Row(file_name=name, line_no=i, line=line) for i, line in enumerate(text.split("\n"), 1) if numbered]
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, block)
+    try:
+        back = read_landed_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sorted(tuple(r) for r in back) == sorted((r.file_name, r.line_no, r.line) for r in lines)
 
 
 def test_clean_csv_reads_typed_and_fails_fast(spark, tmp_path):

@@ -20,7 +20,11 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
-@pytest.mark.parametrize("job", [c[0] for c in CASES], ids=[c[0].__name__ for c in CASES])
+# Spark composes no accents, so distinct labels are composed in Python.
+JVM_JOBS = [job for job, _ in CASES if job is not jobs.standardize_labels]
+
+
+@pytest.mark.parametrize("job", JVM_JOBS, ids=[job.__name__ for job in JVM_JOBS])
 def test_no_python_in_report_plans(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "CartesianProduct"):
@@ -47,3 +51,10 @@ def test_date_filters_reach_the_scan_of_a_stored_fact(spark, sf001, tmp_path):
     for rows in (sliced, growth.sales_in_window(stored)):
         scans = [block for block in _plan(rows).split("\n\n") if "Scan parquet" in block and "fact_sales" in block]
         assert scans and all("GreaterThanOrEqual(date_key" in s and "LessThanOrEqual(date_key" in s for s in scans)
+
+
+@pytest.mark.parametrize("job", ["category_profile", "city_revenue_share", "category_city_revenue", "revenue_reconciliation"])
+def test_reports_with_totals_read_the_sales_once(spark, sf001, job):
+    plan = _plan(getattr(jobs, job)(spark, sf001))
+    scans = [block for block in plan.split("\n\n") if "Scan parquet" in block and "order_lines" in block]
+    assert len(scans) == 1
