@@ -11,9 +11,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsales.llm.word_cache import WordCache
+
 WINDOW = 5
 FILTER_BITS = 22
-CACHED_WORDS = 400_000
 # Names and signs of common units; they count as a unit only after a number.
 UNITS = frozenset(
     "% $ € £ km m cm mm mi miles mile ft feet foot inch inches yd yards kg g mg lb lbs oz pounds grams l ml liters litres "
@@ -55,7 +56,7 @@ class Windows:
     """
 
     def __init__(self):
-        self.codes: dict[str, int] = {}
+        self.codes = WordCache()
 
     def read(self, text: str) -> tuple[list[str], np.ndarray, int, np.ndarray, np.ndarray, np.ndarray]:
         """The text's words, where its real words stand among them, and its number of windows.
@@ -65,9 +66,7 @@ class Windows:
         """
         words = text.replace("\n", " \n ").split(" ")
         codes = self.codes
-        if len(codes) > CACHED_WORDS:
-            codes.clear()
-        codes.update((word, _word_code(word)) for word in set(words) if word not in codes)
+        codes.update([(word, _word_code(word)) for word in codes.missing(set(words))])
         code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
         there = np.flatnonzero(code)
         line_ends = np.fromiter((word == "\n" for word in words), bool, len(words)) if "\n" in text else None
@@ -128,6 +127,36 @@ def _windows(texts: DataFrame, wanted: np.ndarray | None) -> DataFrame:
     return texts.mapInArrow(scan, WINDOWS)
 
 
+def best_passage(runs: list[dict], length: int) -> tuple[int, int]:
+    """The most windows of an item found in one passage of a document, and how many of them as written.
+
+    A run holds matches at one distance (``shift``) between document and item; each added or dropped word begins another.
+    Runs make a passage if they lie within half the item's length of each other. The larger ones go first, and one that fills
+    a slot with another value than they do is left out.
+    """
+    best = (0, 0)
+    for names in (False, True):
+        own = sorted((run for run in runs if not run["template"] or run["names"] == names), key=lambda run: run["shift"])
+        end = 0
+        for begin, first in enumerate(own):
+            while end < len(own) and own[end]["shift"] - first["shift"] <= length // 2 + WINDOW:
+                end += 1
+            passage = own[begin:end]
+            if sum(len(run["places"]) for run in passage) <= best[0]:
+                continue
+            filled: dict[str, str] = {}
+            found, written = set(), set()
+            for run in sorted(passage, key=lambda run: -len(run["places"])):
+                fills = [(fill["asked"], fill["slots"]) for fill in run["fills"]]
+                agreed = filled | dict(fills)
+                if all(agreed[asked] == value and filled.get(asked, value) == value for asked, value in fills):
+                    filled = agreed
+                    found.update(run["places"])
+                    written.update([] if run["template"] else run["places"])
+            best = max(best, (len(found), len(written)))
+    return best
+
+
 def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
     """Documents that hold a benchmark item, as written or re-parameterised.
 
@@ -135,7 +164,7 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: flo
     (``least_share`` or more) and ``changed``, whether numbers, names or units had to be replaced.
 
     Case and punctuation around words don't matter. Windows that match only as templates must fill the
-    item's slots consistently within the passage: one value for each value of the item. A capitalised word that starts a
+    item's slots consistently within the passage: one value for each value of the item. Words may be added or left out in between. A capitalised word that starts a
     sentence counts as a word and as a name. Null texts and null ids match
     nothing, nor do items under five words. Repeated items are each reported, repeated documents once per id.
 
@@ -154,19 +183,21 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: flo
     # A passage is judged without guessed names and with them: other words that start sentences need not be consistent.
     levels = F.when(~F.col("template"), F.array(F.lit(False))).when(F.col("guessed") | F.col("also"), F.array(F.lit(True)))
     found = found.withColumn("names", F.explode(levels.otherwise(F.array(F.lit(False), F.lit(True)))))
-    passage = ["doc_id", "item_id", "shift", "template", "names"]
-    fills = F.explode_outer(F.arrays_zip("asked", "slots")).alias("fill")
-    fits = found.select(*passage, "at", fills).groupBy(*passage).agg(
-        F.collect_set("at").alias("places"),
-        F.countDistinct("fill.asked").alias("values"),
-        F.countDistinct("fill.asked", "fill.slots").alias("fills"),
-        F.max(F.col("fill.asked") != F.col("fill.slots")).alias("differs"),
-    )
-    shares = fits.where("values = fills").groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
-        F.size(F.array_distinct(F.flatten(F.collect_list(F.when(~F.col("template"), F.col("places")))))).alias("as_written"),
-    )
-    shares = shares.join(length, "item_id").withColumn("share", F.col("found") / F.col("length"))
-    return shares.where(F.col("share") >= least_share).select(
-        "doc_id", "item_id", "share", (F.col("as_written") < F.col("found")).alias("changed")
+    aligned = found.select("doc_id", "item_id", "shift", "template", "names", "at", F.explode_outer(F.arrays_zip("asked", "slots")).alias("fill"))
+    aligned = aligned.groupBy("doc_id", "item_id", "shift", "template", "names").agg(
+        F.collect_set("at").alias("places"), F.collect_set(F.when(F.col("fill").isNotNull(), F.col("fill"))).alias("fills")
     )
+    runs = F.collect_list(F.struct("shift", "template", "names", "places", "fills")).alias("runs")
+    items = aligned.groupBy("doc_id", "item_id").agg(runs, F.sum(F.size("places")).alias("most")).join(length, "item_id")
+    possible = items.where(F.col("most") >= least_share * F.col("length")).select("doc_id", "item_id", "length", "runs")
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.column("runs").to_pylist(), batch.column("length").to_pylist())
+            best = [best_passage(runs, length) for runs, length in pairs]
+            columns = [*batch.columns[:3], *[pa.array([row[i] for row in best], pa.int64()) for i in (0, 1)]]
+            yield pa.record_batch(columns, names=["doc_id", "item_id", "length", "found", "as_written"])
+
+    judged = possible.mapInArrow(judge, "doc_id long, item_id long, length long, found long, as_written long")
+    judged = judged.withColumn("share", F.col("found") / F.col("length")).where(F.col("share") >= least_share)
+    return judged.select("doc_id", "item_id", "share", (F.col("as_written") < F.col("found")).alias("changed"))

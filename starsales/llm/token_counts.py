@@ -11,9 +11,10 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsales.llm.word_cache import WordCache
+
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 400_000
 
 
 def read_pieces(model_file: str) -> list[tuple[str, float]]:
@@ -40,7 +41,7 @@ class PieceCounter:
                     self.single.add(piece)
         self.matches.make_automaton()
         self.unknown = min((score for _, score in pieces), default=0.0) - UNKNOWN_PENALTY
-        self.words: dict[str, int] = {"": 0}
+        self.words = WordCache()
 
     def count_word(self, word: str) -> int:
         """Viterbi over all matches, keeping only the best score and its number of pieces.
@@ -69,9 +70,7 @@ class PieceCounter:
         marked = spaced.replace(" ", " " + SPACE).replace(SPACE + " ", SPACE)  # cut before each run of spaces
         words = marked.replace("\n", " \n ").split(" ")
         known = self.words
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        known.update((word, self.count_word(word)) for word in set(words) if word not in known)
+        known.update([(word, self.count_word(word)) for word in known.missing(set(words))])
         return sum(map(known.__getitem__, words))
 
 

@@ -19,12 +19,11 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
+from starsales.llm.word_cache import WordCache
+
 WORD_END = "</w>"
 # Lower-case letters of one or two UTF-8 bytes that end in a-z, then any punctuation.
 PLAIN = re.compile(r"([a-zß-öø-ÿ]*[a-z])([.,;:!?|#*$%&]*)")
-CACHE_BYTES = 200_000_000
-# What a word takes in the cache besides its characters, and what a character takes with its tokens.
-BYTES_A_WORD, BYTES_A_CHARACTER = 150, 16
 
 
 def _byte_characters() -> dict[str, int]:
@@ -39,9 +38,7 @@ class WordTokens:
 
     def __init__(self, tokenizer_file: str):
         self.exact = Tokenizer.from_file(tokenizer_file)
-        self.words: dict[str, bytes] = {"": b""}
-        self.used = 0
-        self.tails: dict[str, bytes] = {"": b""}
+        self.words, self.tails = WordCache(), WordCache()
         self.merges, self.ends = self._merge_table()
 
     def _merge_table(self) -> tuple[tiktoken.Encoding, np.ndarray]:
@@ -77,7 +74,7 @@ class WordTokens:
             else:
                 other.append(word)
         self.words.update(zip(other, self._exactly(other)))
-        tails = list({tail for *_, tail in plain} - set(self.tails))
+        tails = self.tails.missing({tail for *_, tail in plain})
         self.tails.update(zip(tails, self._exactly(tails)))
         if plain:
             marked = " ".join([stem[:-1] + stem[-1].upper() for _, stem, _ in plain])
@@ -87,22 +84,11 @@ class WordTokens:
             for (word, _, tail), start, stop in zip(plain, [0, *stops], stops):
                 self.words[word] = raw[start:stop] + self.tails[tail]
 
-    def _make_room(self, new: list[str], present: set[str]) -> None:
-        """Forgets words that the texts at hand don't have, once ``new`` ones would fill the cache. Frequent words stay that way."""
-        size = lambda words: BYTES_A_WORD * len(words) + BYTES_A_CHARACTER * sum(map(len, words))
-        self.used += size(new)
-        if self.used > CACHE_BYTES:
-            self.words = {"": b""} | {word: self.words[word] for word in present if word in self.words}
-            self.tails = {"": b""}
-            self.used = size(present)
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        present = set().union(*split)
-        new = [word for word in present if word not in self.words]
+        new = self.words.missing(set().union(*split))
         if new:
-            self._make_room(new, present)
             self._learn(new)
         known = self.words
         return [b"".join(map(known.__getitem__, words)) for words in split]

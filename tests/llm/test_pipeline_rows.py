@@ -34,14 +34,13 @@ def test_hosts_without_links_change_no_verdict(spark):
     assert found[0] == found[1] and found[0][2][0] == "allow"
 
 
-def test_word_cache_is_bounded_by_bytes(monkeypatch):
-    monkeypatch.setattr(word_tokens, "CACHE_BYTES", 100_000)
+def test_word_cache_is_bounded_by_bytes():
     cache = word_tokens.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    cache.words.most_bytes = 100_000
     unspaced = ["".join(chr(0x4E00 + (i * j) % 5000) for j in range(900)) for i in range(1, 40)]
-    exact = cache.exact
     for text in unspaced:
         text += " often seen"
-        want = b"".join(i.to_bytes(4, "little") for i in exact.encode(text, add_special_tokens=False).ids)
+        want = b"".join(i.to_bytes(4, "little") for i in cache.exact.encode(text, add_special_tokens=False).ids)
         assert cache.encode([text]) == [want]
-        assert sum(map(len, cache.words)) < 100_000 / word_tokens.BYTES_A_CHARACTER + 1000
+        assert sum(map(len, cache.words)) * cache.words.BYTES_A_CHARACTER <= 100_000
     assert {"often", "seen"} <= set(cache.words)
