@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from starsales.plans import (
     approx,
     baskets,
+    bridge,
+    concentration,
+    cube,
     customers,
     dashboard,
     feed_quality,
@@ -258,6 +261,31 @@ def price_effect_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     return pricing.price_effect_by_category(star_from_raw(spark, raw_dir), read_table(spark, raw_dir, "price_history"))
 
 
+def sales_by_price_period(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return pricing.sales_by_price_period(star_from_raw(spark, raw_dir), read_table(spark, raw_dir, "price_history"))
+
+
+def revenue_bridge(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return bridge.revenue_bridge(star_from_raw(spark, raw_dir))
+
+
+def revenue_concentration(
+    spark: SparkSession, raw_dir: str, limit_a: float = 0.8, limit_b: float = 0.95, work_dir: str | None = None
+) -> DataFrame:
+    """Store customers and products in parts by revenue (in a new folder), and rank and class them from there."""
+    target = f"{work_dir or new_work_dir(spark, 'concentration')}/parts"
+    concentration.ranked_parts(star_from_raw(spark, raw_dir)).write.parquet(target)
+    return concentration.revenue_concentration(spark.read.parquet(target), limit_a, limit_b)
+
+
+def build_sales_cube(spark: SparkSession, raw_dir: str, cube_dir: str | None = None) -> DataFrame:
+    """Store the dashboard's totals with all subtotals in a new folder, and return what was stored."""
+    target = cube_dir or new_work_dir(spark, "cube")
+    cube.order_cells(star_from_raw(spark, raw_dir)).write.parquet(f"{target}/order_cells")
+    cube.sales_cube(spark.read.parquet(f"{target}/order_cells")).write.parquet(f"{target}/totals")
+    return spark.read.parquet(f"{target}/totals")
+
+
 def feed_arrival_lag(spark: SparkSession, raw_dir: str) -> DataFrame:
     return feed_quality.feed_arrival_lag(read_table(spark, raw_dir, "order_feed"))
 
@@ -417,15 +445,15 @@ def standardize_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def build_silver_sales(spark: SparkSession, raw_dir: str, silver_dir: str | None = None) -> DataFrame:
-    """Store sales without repeats and with standard spellings, and return what was stored."""
+    """Store sales without repeats and with standard spellings in a new folder, and return what was stored."""
     target = f"{silver_dir or new_work_dir(spark, 'silver')}/sales"
     cleaned = labels.cleaned_sales(star_from_raw(spark, raw_dir).sales, standardize_labels(spark, raw_dir))
-    cleaned.write.mode("overwrite").parquet(target)
+    cleaned.write.parquet(target)
     return spark.read.parquet(target)
 
 
 def orders_by_period(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the bitmaps of each month's orders, and count months, quarters and years from them."""
+    """Store the bitmaps of each month's orders in a new folder, and count months, quarters and years from them."""
     target = f"{work_dir or new_work_dir(spark, 'order_counts')}/months"
-    order_counts.order_bitmaps(star_from_raw(spark, raw_dir)).write.mode("overwrite").parquet(target)
+    order_counts.order_bitmaps(star_from_raw(spark, raw_dir)).write.parquet(target)
     return order_counts.orders_by_period(spark.read.parquet(target))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsales.functions import calendar as cal
 from starsales.functions.money import round_ratio_decimals
 from starsales.schemas import FACT_COLUMNS, LINE_REVENUE
-from starsales.plans.star import Star
+from starsales.plans.star import Star, over_star
 
 
 def _price_ranges(history: DataFrame) -> DataFrame:
@@ -62,6 +62,49 @@ def price_effect_by_category(star: Star, history: DataFrame) -> DataFrame:
     return sums.withColumn("price_effect", effect).withColumn("price_index", index.cast("double"))
 
 
+def _units_before(sales: DataFrame, days: DataFrame) -> DataFrame:
+    """For each of ``days``, the units of all products sold before it (one row a day, so one task can hold them)."""
+    sold = sales.groupBy(F.col("order_date").alias("day")).agg(F.sum("quantity_sold").alias("units"))
+    units = sold.unionByName(days.withColumn("units", F.lit(0).cast("bigint"))).groupBy("day").agg(F.sum("units").alias("units"))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return units.select("day", F.coalesce(F.sum("units").over(earlier), F.lit(0)).alias("before"), F.sum("units").over(Window.partitionBy()).alias("total"))
+
+
+def sales_by_price_period(star: Star, history: DataFrame) -> DataFrame:
+    """How each product sold while each of its list prices held, beside the price before.
+
+    ``unit_share`` compares with everything sold in the same days, so that seasons cancel out. The units of any
+    period are the difference of two running totals, however many periods overlap.
+    """
+    periods = _price_ranges(history.join(star.products.select("product_id"), "product_id", "left_semi"))
+    days = star.sales.groupBy(F.col("product_id").alias("_id"), "order_date").agg(
+        F.sum("quantity_sold").alias("units"), F.sum("total_revenue").alias("revenue")
+    )
+    inside = (F.col("_id") == F.col("product_id")) & (F.col("order_date") >= F.col("valid_from"))
+    inside &= F.col("until").isNull() | (F.col("order_date") < F.col("until"))
+    own = periods.join(days, inside, "left").groupBy("product_id", "valid_from", "until", "price").agg(
+        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("total_quantity"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("total_revenue"),
+    )
+    # Every end of a period is the start of another one.
+    marks = _units_before(star.sales, periods.select(F.col("valid_from").alias("day")).distinct())
+    starts = marks.select(F.col("day").alias("valid_from"), F.col("before").alias("at_start"), "total")
+    ends = marks.select(F.col("day").alias("until"), F.col("before").alias("at_end"))
+    units = F.coalesce("at_end", "total") - F.col("at_start")
+    shared = own.join(starts, "valid_from").join(ends, "until", "left")
+    shared = shared.withColumn("unit_share", F.when(units > 0, F.col("total_quantity") / units))
+    order = Window.partitionBy("product_id").orderBy("valid_from")
+
+    def ratio(name: str) -> Column:
+        before = F.lag(name).over(order).cast("double")
+        return F.when(before > 0, F.col(name).cast("double") / before)
+
+    return shared.select(
+        "product_id", "valid_from", "price", "total_quantity", "total_revenue", "unit_share",
+        ratio("price").alias("price_ratio"), ratio("unit_share").alias("share_ratio"),
+    )
+
+
 _PRICED = """
 WITH h AS (SELECT *, lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from) AS until
            FROM (SELECT DISTINCT product_id, price, valid_from FROM price_history)),
@@ -90,3 +133,23 @@ PRICE_EFFECT_BY_CATEGORY_SQL = _PRICED + """
 SELECT year_month, category, revenue, old AS revenue_at_old_prices, revenue - old AS price_effect,
        CASE WHEN old > 0 THEN round(CAST(revenue AS DOUBLE) / CAST(old AS DOUBLE), 4) END AS price_index
 FROM g"""
+
+# DuckDB check of sales_by_price_period.
+SALES_BY_PRICE_PERIOD_SQL = over_star("""
+, h AS (SELECT *, lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from) AS until
+        FROM (SELECT DISTINCT product_id, price, valid_from FROM price_history) WHERE product_id IN (SELECT product_id FROM products)),
+own AS (SELECT h.product_id, h.valid_from, h.until, h.price, coalesce(sum(s.quantity_sold), 0) AS q, coalesce(sum(s.total_revenue), 0) AS r
+        FROM h LEFT JOIN sales s ON s.product_id = h.product_id AND s.order_date >= h.valid_from AND (h.until IS NULL OR s.order_date < h.until)
+        GROUP BY ALL),
+spans AS (SELECT DISTINCT valid_from, until FROM h),
+days AS (SELECT order_date, sum(quantity_sold) AS q FROM sales GROUP BY 1),
+whole AS (SELECT p.valid_from, p.until, sum(d.q) AS q
+          FROM spans p LEFT JOIN days d ON d.order_date >= p.valid_from AND (p.until IS NULL OR d.order_date < p.until) GROUP BY ALL),
+shares AS (SELECT own.*, CASE WHEN whole.q > 0 THEN CAST(own.q AS DOUBLE) / CAST(whole.q AS DOUBLE) END AS unit_share
+           FROM own JOIN whole ON whole.valid_from = own.valid_from AND whole.until IS NOT DISTINCT FROM own.until),
+earlier AS (SELECT *, lag(price) OVER w AS old_price, lag(unit_share) OVER w AS old_share FROM shares
+            WINDOW w AS (PARTITION BY product_id ORDER BY valid_from))
+SELECT product_id, valid_from, price, CAST(q AS BIGINT) AS total_quantity, CAST(r AS DECIMAL(28,2)) AS total_revenue, unit_share,
+       CASE WHEN old_price > 0 THEN CAST(price AS DOUBLE) / CAST(old_price AS DOUBLE) END AS price_ratio,
+       CASE WHEN old_share > 0 THEN unit_share / old_share END AS share_ratio
+FROM earlier""")

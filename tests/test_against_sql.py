@@ -6,7 +6,7 @@ import pytest
 
 from starsales import jobs
 from starsales.operators import fact, quality
-from starsales.plans import baskets, customers, dashboard, feed_quality, growth, labels, order_counts, pricing, products, reports, retention, returns, star
+from starsales.plans import baskets, bridge, concentration, cube, customers, dashboard, feed_quality, growth, labels, order_counts, pricing, products, reports, retention, returns, star
 from tests.helpers import assert_same
 
 CASES = [
@@ -55,6 +55,10 @@ CASES = [
     (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (jobs.price_fact_at_sale_date, pricing.PRICE_FACT_AT_SALE_DATE_SQL),
     (jobs.price_effect_by_category, pricing.PRICE_EFFECT_BY_CATEGORY_SQL),
+    (jobs.sales_by_price_period, pricing.SALES_BY_PRICE_PERIOD_SQL),
+    (jobs.revenue_bridge, bridge.REVENUE_BRIDGE_SQL),
+    (jobs.revenue_concentration, concentration.REVENUE_CONCENTRATION_SQL),
+    (jobs.build_sales_cube, cube.SALES_CUBE_SQL),
     (jobs.orders_by_period, order_counts.ORDERS_BY_PERIOD_SQL),
     (jobs.standardize_labels, labels.STANDARDIZE_LABELS_SQL),
     (jobs.build_silver_sales, labels.CLEANED_SALES_SQL),
