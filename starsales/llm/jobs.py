@@ -15,11 +15,11 @@ from starsales.llm.phrases import collocations
 from starsales.llm.quality_classifier import classify_quality
 from starsales.llm.quality_rules import judge_quality
 from starsales.llm.repeated_strings import remove_repeats
-from starsales.llm.secret_scan import BASE_KINDS, scan_versions, span_text
+from starsales.llm.secret_scan import BASE_KINDS, scan_with_stored_ledger, span_text
 from starsales.llm.simhash import near_duplicates
 from starsales.llm.token_counts import count_tokens
 from starsales.llm.url_trust import judge_urls
-from starsales.session import ship_package
+from starsales.session import new_work_dir, ship_package
 
 # Parts of the web to take or leave, whatever their hosts' links say.
 URL_RULES = [
@@ -72,9 +72,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return find_benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
-def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in each document: counts of the base kinds, their digest, and all spans."""
-    found, _ = scan_versions(_table(spark, folder, "documents"), "doc_id")
+def secret_findings(spark: SparkSession, folder: str, ledger_dir: str | None = None) -> DataFrame:
+    """Secrets in each document: counts of the base kinds, their digest, and all spans.
+
+    With the same ``ledger_dir`` a later run scans only contents and rules that are new since.
+    """
+    found = scan_with_stored_ledger(_table(spark, folder, "documents"), "doc_id", ledger_dir or new_work_dir(spark, "llm/secret-ledger"))
     base = F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))
     kinds = F.transform("found", lambda s: s["kind"])
     counts = [(F.size("found") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS]

@@ -1,9 +1,11 @@
 """Text operators against plain readings of their rules, over small texts made up for the tests."""
 
+import dataclasses
 import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -17,7 +19,7 @@ from starsales.llm.perspectives import rotate_perspectives
 from starsales.llm.quality_classifier import classify_quality
 from starsales.llm.quality_rules import judge_quality
 from starsales.llm.repeated_strings import remove_repeats
-from starsales.llm.secret_scan import redact_secrets, scan_versions
+from starsales.llm.secret_scan import RULES, redact_secrets, scan_versions, scan_with_stored_ledger
 from starsales.llm.simhash import near_duplicates
 from starsales.llm.text_statistics import count_text
 from starsales.llm.token_counts import SPACE, count_tokens, read_pieces
@@ -197,6 +199,32 @@ def test_secrets_equal_plain_searches_and_are_scanned_once(spark):
     assert not any(search(r.text or "") for r in redacted.where("doc_id < 400").collect() if "[secret]" not in (r.text or ""))
 
 
+def test_a_stored_ledger_leaves_only_new_contents_and_rules_to_scan(spark, tmp_path):
+    # Secrets made up for the test.
+    folder, docs = str(tmp_path / "ledger"), [(1, "token=abcdefghij", "x"), (2, "token=abcdefghij", "x"), (3, None, "x")]
+
+    def scan(rows, rules):
+        found = {r.path: [tuple(f) for f in r.found] for r in scan_with_stored_ledger(spark.createDataFrame(rows, DOCS), "doc_id", folder, rules).collect()}
+        return found, spark.read.parquet(folder).count()
+
+    secret = [("assign", 0, 16)]
+    assert scan(docs, RULES[:2]) == ({1: secret, 2: secret, 3: []}, 4)
+    assert scan(docs, RULES[:2]) == ({1: secret, 2: secret, 3: []}, 4)
+    docs.append((4, "AKIA" + "A" * 16, "x"))
+    assert scan(docs, RULES[:2]) == ({1: secret, 2: secret, 3: [], 4: [("access", 0, 20)]}, 6)
+    stricter = [dataclasses.replace(RULES[0], version=2, least=11), RULES[1]]
+    assert scan(docs, stricter) == ({1: [], 2: [], 3: [], 4: [("access", 0, 20)]}, 9)
+
+
+def test_many_secrets_in_one_text_take_seconds(spark):
+    # Secrets made up for the test.
+    df = spark.createDataFrame([(1, "token=abcdefghij é\n" * 40_000, "x")], DOCS)
+    began = time.monotonic()
+    found = scan_versions(df, "doc_id")[0].first().found
+    assert time.monotonic() - began < 20
+    assert [(f.start, f.end) for f in found] == [(i * 19, i * 19 + 16) for i in range(40_000)]
+
+
 def test_url_rules_come_first_and_links_decide_the_rest(spark):
     link = '<a href="http://{}/x">'.format
     pages = [
