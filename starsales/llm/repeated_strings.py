@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsales.llm.sorted_groups import group_starts, whole_groups
+from starsales.llm.sorted_groups import group_starts
 from starsales.llm.staging import staged
 
 DIGIT = 32
@@ -159,7 +159,7 @@ def _with_spans(docs: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def _strings(docs: DataFrame, spans: DataFrame, length: int) -> DataFrame:
-    """The last pass's rows: every string of the open spans, with the hash of all its bytes."""
+    """The last pass's rows: every string of the open spans, with hashes of all its bytes."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -174,9 +174,10 @@ def _strings(docs: DataFrame, spans: DataFrame, length: int) -> DataFrame:
                     middle = int(np.argmin(digits >> np.uint64(32))) - (length - DIGIT) // 2
                     first = np.arange(len(own) - length + 1)
                     first = first[(first <= middle) & bool(sides & BEFORE) | (first >= middle) & bool(sides & BEHIND)]
-                    hashes = _string_hashes(digits, first, first + length, length).view(np.int64)
+                    # Two hashes, since one of 64 bits would take different strings for equal in a large corpus.
+                    hashes = [_string_hashes(d, first, first + length, length).view(np.int64) for d in (digits, _mixed(digits))]
                     ids, blank = np.full(len(first), doc_id), np.zeros(len(first), np.int64)
-                    held.append(np.stack([hashes, blank, ids, first + start, first + start + length, blank], axis=1))
+                    held.append(np.stack([*hashes, ids, first + start, first + start + length, blank], axis=1))
                     size += len(first)
                     if size >= BATCH // DIGIT:
                         yield _suffix_rows(held)
@@ -204,16 +205,24 @@ def _compared(suffixes: DataFrame) -> DataFrame:
     """Spans that repeat an earlier string as a whole, and ``open`` ones that may do so in part.
 
     A span stays open if its digit also occurs among other bytes, but with the same bytes on one side:
-    the next pass looks at its strings.
+    the next pass looks at its strings. Rows are compared batch by batch, with the first row of the last
+    string carried on, so a digit of very many rows needs no more memory. Where a batch may cut
+    a digit's rows apart, all of them stay open.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, 1):
-            found = rows[:, 5] == -1
-            known, rows = rows[found], rows[~found]
-            later = (rows[:, 2:4] != _first_of_equals(rows)[:, 2:4]).any(axis=1)
+        carried = np.empty((0, 6), np.int64)
+        for batch in batches:
+            rows = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns], axis=1)
+            known, fresh = rows[rows[:, 5] == -1], rows[rows[:, 5] != -1]
+            rows = np.concatenate([carried, fresh])
+            earliest = _first_of_equals(rows)
+            later = (rows[:, 2:4] != earliest[:, 2:4]).any(axis=1)
             sides = _shared_sides(rows, ~later)
+            sides[~later & np.isin(rows[:, 0], [*carried[:, 0], *rows[-1:, 0]])] = BEFORE | BEHIND
             keep = later | (sides > 0)
+            keep[: len(carried)] = False
+            carried = earliest[-1:]
             columns = np.concatenate([known[:, 2:5], rows[keep, 2:5]]).T
             still_open = np.concatenate([np.zeros(len(known), np.int32), sides[keep]]).astype(np.int32)
             yield pa.record_batch([*map(pa.array, columns), pa.array(still_open)], names=["doc_id", "start", "stop", "open"])
@@ -261,7 +270,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         raise ValueError(f"length must be at least {2 * DIGIT}")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     spans = staged(_compared(_suffixes(docs, length)), "spans")
-    found = spans.where("open = 0").union(_compared(_strings(docs, spans, length)))
+    found = spans.union(_compared(_strings(docs, spans, length))).where("open = 0")
     whole, listed = _with_spans(docs, found)
     none = F.lit(None).cast("array<long>")
     return whole.select("*", none.alias("starts"), none.alias("stops")).union(listed.drop("opens")).mapInArrow(_cut, KEPT)

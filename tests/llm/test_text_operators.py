@@ -105,6 +105,14 @@ def test_repeats_equal_a_scan_over_all_strings(spark):
     draw.shuffle(docs)
     assert sum(w[2] for w in want) > 1000
     assert sorted(map(tuple, remove_repeats(spark.createDataFrame(docs, DOCS)).collect())) == want
+    # Batches of three rows cut the rows of most digits apart.
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(size)
+    spark.conf.set(size, "3")
+    try:
+        assert sorted(map(tuple, remove_repeats(spark.createDataFrame(docs, DOCS)).collect())) == want
+    finally:
+        spark.conf.set(size, usual)
     assert remove_repeats(spark.createDataFrame(ODD, DOCS)).count() == len(ODD)
 
 
