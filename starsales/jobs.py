@@ -29,6 +29,7 @@ from starsales.plans import (
     order_counts,
     pricing,
     products,
+    recommendations,
     reports,
     retention,
     returns,
@@ -253,6 +254,15 @@ def products_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
     return baskets.products_bought_together(star_from_raw(spark, raw_dir))
 
 
+def recommend_products(spark: SparkSession, raw_dir: str, per_customer: int = 5, work_dir: str | None = None) -> DataFrame:
+    """Store who bought what and the products' shelves (in a new folder), and recommend from there."""
+    target = work_dir or new_work_dir(spark, "recommendations")
+    recommendations.purchases(star_from_raw(spark, raw_dir)).write.parquet(f"{target}/purchases")
+    bought = spark.read.parquet(f"{target}/purchases")
+    recommendations.shelves(bought).write.parquet(f"{target}/shelves")
+    return recommendations.recommend_products(bought, spark.read.parquet(f"{target}/shelves"), per_customer)
+
+
 def price_fact_at_sale_date(spark: SparkSession, raw_dir: str) -> DataFrame:
     return pricing.price_fact_at_sale_date(star_from_raw(spark, raw_dir), read_table(spark, raw_dir, "price_history"))
 
