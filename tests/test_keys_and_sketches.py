@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from starsales.operators import keys
 from starsales.plans import approx, customers, dashboard, models
-from starsales.plans.star import Star, star_from_raw
+from starsales.plans.star import Star, build_star, star_from_raw
+from starsales.schemas import CUSTOMERS, ORDER_LINES, PRODUCTS
+from starsales.sources.raw import Raw
 
 
 @pytest.fixture(scope="module")
@@ -83,14 +86,35 @@ def test_segments_cover_every_customer_once(star):
     assert (seg["segment"] == "no_purchase").sum() == (seg["frequency"] == 0).sum()
 
 
-def test_forecast_beats_forecasting_zero_on_held_out_months(star):
+def test_segments_of_a_hand_written_star(spark):
+    """Made-up customers: the i-th of five by recency and by number of orders gets score i."""
+    scores = {1: (5, 1, "new"), 2: (1, 5, "at_risk"), 3: (3, 3, "loyal"), 4: (4, 4, "champions"), 5: (2, 2, "hibernating")}
+    as_of = dt.date(2026, 1, 1)
+    orders = [
+        (customer * 10 + i, customer, 1, 1, as_of - dt.timedelta(days=60 - 10 * recency))
+        for customer, (recency, frequency, _) in scores.items()
+        for i in range(frequency)
+    ]
+    raw = Raw(
+        customers=spark.createDataFrame([(c, None, None, None, None) for c in range(1, 7)], CUSTOMERS),
+        products=spark.createDataFrame([(1, "Produto", "Casa", Decimal("1.00"))], PRODUCTS),
+        order_lines=spark.createDataFrame(orders, ORDER_LINES),
+    )
+    got = {r.customer_id: (r.r_score, r.f_score, r.segment) for r in models.customer_segments(build_star(raw), as_of).collect()}
+    assert got == scores | {6: (None, None, "no_purchase")}
+
+
+def test_forecast_beats_the_same_months_last_year_on_held_out_months(star):
     cutoff = dt.date(2025, 10, 1)
     held = dataclasses.replace(star, sales=star.sales.where(F.col("order_date") < cutoff))
     fc = models.revenue_forecast(held, 3).toPandas()
     actual = dashboard.monthly_category_sales(star).where("year_month >= '2025-10'").toPandas()
-    j = fc.merge(actual, on=["category", "year_month"], how="inner")
-    err = (j["forecast_revenue"].astype(float) - j["total_revenue"].astype(float)).abs().sum()
-    assert err < j["total_revenue"].astype(float).abs().sum()
+    last_year = dashboard.monthly_category_sales(star).where("year_month BETWEEN '2024-10' AND '2024-12'").toPandas()
+    last_year["year_month"] = last_year["year_month"].str.replace("2024", "2025")
+    j = actual.merge(fc, on=["category", "year_month"]).merge(last_year, on=["category", "year_month"], suffixes=("", "_before"))
+    money = j[["total_revenue", "forecast_revenue", "total_revenue_before"]].astype(float)
+    error = money.sub(money["total_revenue"], axis=0).abs().sum()
+    assert error["forecast_revenue"] < error["total_revenue_before"]
 
 
 def test_churn_scores_rank_real_churners_higher(star):

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import contextlib
+import dataclasses
 import io
 
 import pytest
 
 from starsales import jobs
-from starsales.plans import dashboard, growth
+from starsales.plans import customers, dashboard, growth, reports
+from starsales.plans.star import build_star
 from starsales.sources import gold
+from starsales.sources.raw import read_raw
 from tests.test_against_sql import CASES
 
 
@@ -58,3 +61,32 @@ def test_reports_with_totals_read_the_sales_once(spark, sf001, job):
     plan = _plan(getattr(jobs, job)(spark, sf001))
     scans = [block for block in plan.split("\n\n") if "Scan parquet" in block and "order_lines" in block]
     assert len(scans) == 1
+
+
+# Sizes at which the sample's most active customer stands out as one with a tenth of a large table does.
+SMALL_CLUSTER = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.autoBroadcastJoinThreshold": "60k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.files.openCostInBytes": "4m",
+    "spark.sql.files.maxPartitionBytes": "4m",
+}
+
+
+@pytest.mark.parametrize("report", [reports.top_customers, customers.customer_spend_summary], ids=["top", "summary"])
+def test_a_hot_customer_is_split_in_reports_by_customer(spark, sf001, tmp_path, report):
+    raw = read_raw(spark, sf001)
+    raw.order_lines.repartition(12).write.parquet(f"{tmp_path}/orders")
+    before = {key: spark.conf.get(key) for key in SMALL_CLUSTER}
+    try:
+        for key, value in SMALL_CLUSTER.items():
+            spark.conf.set(key, value)
+        result = report(build_star(dataclasses.replace(raw, order_lines=spark.read.parquet(f"{tmp_path}/orders"))))
+        result.collect()
+        assert "skew=true" in _plan(result)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
