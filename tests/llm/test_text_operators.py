@@ -154,6 +154,15 @@ def test_few_labels_in_a_large_corpus_still_protect_clean_texts(spark, sf001):
     assert judged.where(judged.doc_id.isin(clean) & judged.kept).count() == len(clean) == 4
 
 
+def test_all_documents_count_however_few_are_read_at_once(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    judged = classify_quality(docs, labels, train_rows=50).select("doc_id", "kept").join(labels, "doc_id").collect()
+    clean = [r.kept for r in judged if r.quality == 1 and r.toxic == 0]
+    toxic = [r.kept for r in judged if r.toxic == 1]
+    assert clean.count(False) <= 0.003 * len(clean)
+    assert toxic.count(True) <= 0.1 * len(toxic)
+
+
 def test_classifier_takes_odd_rows_and_no_labels(spark):
     none = spark.createDataFrame([], LABELS)
     assert classify_quality(spark.createDataFrame(ODD, DOCS), none).count() == len(ODD)
