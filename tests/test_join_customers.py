@@ -30,3 +30,12 @@ def test_orders_of_a_busy_customer_are_dealt_over_tasks(spark):
 def test_no_orders_give_no_rows(spark):
     none = spark.createDataFrame([], "order_id long, customer_id long")
     assert join_customers(none, spark.range(3).withColumnRenamed("id", "customer_id")).count() == 0
+
+
+def test_a_task_joins_no_more_orders_however_large_the_table(spark):
+    orders = spark.range(40_000).select(F.col("id").alias("order_id"), (F.col("id") % 1_000).alias("customer_id"))
+    customers = spark.range(1_000).select(F.col("id").alias("customer_id"), F.lit("x").alias("city"))
+    joined = join_customers(orders, customers, rows_per_part=1_000)
+    tasks = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 40_000
+    assert max(tasks) < 4_000
