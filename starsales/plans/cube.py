@@ -1,25 +1,28 @@
 """Every total the dashboard can ask for, in one small table.
 
 Distinct orders and customers don't add up over categories, cities or months. So each order, and each
-customer, is gathered once with the few cells it lies in, and counts once in every subtotal over them.
+customer, is paired once with every subtotal it lies in. Subtotals are numbered, so that a pair is two numbers.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsales.functions.money import money_ratio, sql_money_ratio, sum_money, sum_units
 from starsales.plans.star import Star, over_star, with_period
 from starsales.schemas import MONEY_TOTAL
 
+# Rows of orders whose totals a task holds comfortably.
+ROWS_PER_TASK = 250_000
 CELL = ("year_month", "year", "quarter", "category", "city")
 
 
 def order_cells(star: Star) -> DataFrame:
-    """Revenue and units of each order per month, category and city; to be stored, since the cube reads it three times."""
+    """Revenue and units of each order per month, category and city; to be stored, since the cube reads it several times."""
     sums = (sum_money("total_revenue").alias("revenue"), sum_units("quantity_sold").alias("quantity"))
     return with_period(star.sales).groupBy("order_id", "customer_id", *CELL).agg(*sums)
 
@@ -45,25 +48,36 @@ def _totals_over(cell: Column) -> Column:
     )
 
 
-def sales_cube(cells: DataFrame) -> DataFrame:
-    """Totals by period, category and city with all subtotals, from stored :func:`order_cells`."""
-    cell = F.struct(*CELL)
-    sums = cells.groupBy(cell.alias("cell")).agg(F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"), F.sum("quantity").alias("quantity"))
-    sums = sums.select(F.explode(_totals_over(F.col("cell"))).alias("of"), "revenue", "quantity")
+def cell_totals(cells: DataFrame) -> DataFrame:
+    """Each total (``of``) that a cell counts towards, both numbered, with the cell's revenue and units; to be stored.
+
+    There is a row for each month, category and city and each of its sixteen totals, so a single task can number them.
+    """
+    sums = cells.groupBy(F.struct(*CELL).alias("cell")).agg(F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"), F.sum("quantity").alias("quantity"))
+    totals = sums.select("cell", "revenue", "quantity", F.explode(_totals_over(F.col("cell"))).alias("of"))
+    return totals.withColumn("total", F.dense_rank().over(Window.orderBy("of"))).withColumn("number", F.dense_rank().over(Window.orderBy("cell")))
+
+
+def sales_cube(cells: DataFrame, totals: DataFrame) -> DataFrame:
+    """Totals by period, category and city with all subtotals, from stored :func:`order_cells` and :func:`cell_totals`."""
+    # Rows for each month, category and city: few beside the orders, however many there are.
+    numbers = F.broadcast(totals.select("number", *[F.col("cell")[name].alias(f"_{name}") for name in CELL]).distinct())
+    totals_of = F.broadcast(totals.groupBy("number").agg(F.collect_list("total").alias("totals")))
+    same = reduce(lambda a, b: a & b, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in CELL])
+    numbered = cells.join(numbers, same).select("order_id", "customer_id", "number")
+    tasks = max(math.ceil(cells.count() / ROWS_PER_TASK), cells.sparkSession.sparkContext.defaultParallelism)
 
     def members(key: str, name: str) -> DataFrame:
-        own = cells.groupBy(key).agg(F.collect_set(cell).alias("cells"))
-        return own.select(F.explode(F.array_distinct(F.flatten(F.transform("cells", _totals_over)))).alias("of"), F.lit(1).alias(name))
-
-    parts = [sums, members("order_id", "orders"), members("customer_id", "customers")]
-    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    totals = both.groupBy("of").agg(
-        F.sum("revenue").cast(MONEY_TOTAL).alias("total_revenue"),
-        F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.sum("orders").alias("total_orders"),
-        F.sum("customers").alias("total_customers"),
+        # All cells of an order or customer meet in one task before they multiply into totals, which then needn't be moved.
+        own = numbered.select(key, "number").repartition(tasks, key, "number").distinct().repartition(tasks, key)
+        own = own.join(totals_of, "number").select(key, F.explode("totals").alias("total")).distinct()
+        return own.groupBy("total").agg(F.count("*").alias(name))
+
+    sums = totals.groupBy("total", "of").agg(
+        F.sum("revenue").cast(MONEY_TOTAL).alias("total_revenue"), F.sum("quantity").cast("bigint").alias("total_quantity")
     )
-    return totals.select("of.*", "total_revenue", "total_quantity", "total_orders", "total_customers").withColumn(
+    found = sums.join(members("order_id", "total_orders"), "total").join(members("customer_id", "total_customers"), "total")
+    return found.select("of.*", "total_revenue", "total_quantity", "total_orders", "total_customers").withColumn(
         "avg_ticket", money_ratio(F.col("total_revenue"), F.col("total_orders"))
     )
 
