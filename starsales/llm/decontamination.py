@@ -11,9 +11,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsales.llm.word_cache import WordCache
+from starsales.llm.word_cache import WordCache, kept_reader
 
 WINDOW = 5
+LINE_END = 1
 FILTER_BITS = 22
 # Names and signs of common units; they count as a unit only after a number.
 UNITS = frozenset(
@@ -34,7 +35,9 @@ WINDOWS = "id long, template boolean, window long, place int, slots array<string
 
 
 def _word_code(word: str) -> int:
-    """A hash of the word with its kind in the low bits, and whether a sentence ends after it. 0: no word."""
+    """A hash of the word with its kind in the low bits, and whether a sentence ends after it. 0: no word, ``LINE_END``: a line break."""
+    if word == "\n":
+        return LINE_END
     bare = EDGES.sub("", word)
     if not bare:
         return 0
@@ -68,8 +71,8 @@ class Windows:
         codes = self.codes
         codes.update([(word, _word_code(word)) for word in codes.missing(set(words))])
         code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
-        there = np.flatnonzero(code)
-        line_ends = np.fromiter((word == "\n" for word in words), bool, len(words)) if "\n" in text else None
+        there = np.flatnonzero(code > LINE_END)
+        line_ends = code == LINE_END if "\n" in text else None
         code = code[there]
         plain = code >> np.uint64(3)
         kind = (code >> np.uint64(1) & np.uint64(3)).astype(int)
@@ -104,7 +107,7 @@ def _windows(texts: DataFrame, wanted: np.ndarray | None) -> DataFrame:
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = Windows()
+        windows = kept_reader(Windows)
         shift = np.uint64(64 - FILTER_BITS)
         if wanted is not None:
             open_prefixes = np.zeros(1 << FILTER_BITS, bool)

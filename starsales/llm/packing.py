@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starsales.llm.bin_completion import Packing, pack_lengths
 from starsales.llm.staging import staged
+from starsales.llm.word_cache import kept_reader
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 END_OF_DOCUMENT = b"\0\0\0\0"
@@ -21,12 +21,11 @@ SALTS = 256
 RANK_BITS = 48
 
 
-@lru_cache(maxsize=1)
 def _tokens(tokenizer_file: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
     from starsales.llm.word_tokens import WordTokens
 
-    return WordTokens(tokenizer_file)
+    return kept_reader(WordTokens, tokenizer_file)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 
 class WordCache(dict):
     """A table by word that takes about ``most_bytes``.
@@ -31,3 +33,12 @@ class WordCache(dict):
             self.update(kept)
             self.used = self._size(present)
         return new
+
+
+@lru_cache(maxsize=1)
+def kept_reader(kind: type, *args):
+    """``kind(*args)``, whose word tables a worker keeps from one task to the next.
+
+    Only one reader is kept: a worker that goes on to another operator drops the tables of the one before.
+    """
+    return kind(*args)
