@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsales.operators.tasks import tasks_for
 from starsales.operators.topk import top_per_group
 from starsales.plans.star import Star
 
 ALL_PRODUCTS = "all products"
+# Purchases whose customers a task serves comfortably.
+PURCHASES_PER_TASK = 300_000
 
 
 def purchases(star: Star) -> DataFrame:
@@ -33,7 +36,8 @@ def category_loyalty(bought: DataFrame) -> DataFrame:
     as customers keep to a single one. Each customer with two products or more counts the same.
     """
     n = F.col("n")
-    per_category = bought.groupBy("customer_id", _shelf().alias("shelf")).agg(F.count("*").alias("n"))
+    by_customer = bought.select("customer_id", _shelf().alias("shelf")).repartition(tasks_for(bought, PURCHASES_PER_TASK), "customer_id")
+    per_category = by_customer.groupBy("customer_id", "shelf").agg(F.count("*").alias("n"))
     per_customer = per_category.groupBy("customer_id").agg(F.sum(n * (n - 1)).alias("same"), F.sum(n).alias("n"))
     within = per_customer.where(n > 1).agg(F.avg(F.col("same") / (n * (n - 1))).alias("within"))
     shares = per_category.groupBy("shelf").agg(F.sum(n).cast("double").alias("n"))
@@ -89,7 +93,7 @@ def recommend_products(bought: DataFrame, placed: DataFrame, k: int = 5) -> Data
     in_order = shelf.orderBy("place")
     place, nth = F.col("place"), F.col("nth")
     following = F.coalesce(F.lead("place").over(in_order), F.col("places") + 1)
-    seen = taken.repartition("customer_id").select(
+    seen = taken.repartition(tasks_for(bought, PURCHASES_PER_TASK), "customer_id").select(
         "customer_id",
         "shelf",
         "place",

@@ -96,3 +96,13 @@ def test_held_out_purchases_are_found_as_often_as_by_popularity(spark, sf001, tm
     popular = sorted(buyers, key=lambda p: (-buyers[p], p))
     plain = sum((c, p) in later for c, have in owned.items() for p in [p for p in popular if p not in have][:5])
     assert found >= 0.95 * plain > 0
+
+
+def test_a_task_serves_no_more_customers_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "PURCHASES_PER_TASK", 500)
+    # Made up for the test: 5,000 customers with four of 40 products each.
+    customer, product = (F.col("id") / 4).cast("long"), (F.col("id") * 7) % 40
+    bought = spark.range(20_000).select(customer.alias("customer_id"), product.alias("product_id"), F.lit("a").alias("category"))
+    tasks = [r["count"] for r in _recommend(bought).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 25_000
+    assert max(tasks) < 2_000
