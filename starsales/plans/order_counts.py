@@ -10,14 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsales.operators.tasks import tasks_for
 from starsales.plans.star import Star, over_star, with_period
 
+# Order rows whose ids a task sorts comfortably.
+ROWS_PER_TASK = 2_000_000
 
-def order_bitmaps(star: Star) -> DataFrame:
-    """The orders of each month as ``bits`` per ``block`` of order ids."""
+
+def order_bitmaps(star: Star, order_lines: DataFrame) -> DataFrame:
+    """The orders of each month as ``bits`` per ``block`` of order ids.
+
+    A bitmap takes 4 KB however few orders it has, so the ids are brought together before any is made, in more
+    tasks for more ``order_lines``, the stored rows behind the star.
+    """
     block = F.bitmap_bucket_number("order_id").alias("block")
-    bits = F.bitmap_construct_agg(F.bitmap_bit_position("order_id")).alias("bits")
-    return with_period(star.sales).groupBy("year_month", "year", "quarter", block).agg(bits)
+    ids = with_period(star.sales).select("year_month", "year", "quarter", block, F.bitmap_bit_position("order_id").alias("bit"))
+    together = ids.repartition(tasks_for(order_lines, ROWS_PER_TASK), "year_month", "block")
+    return together.groupBy("year_month", "year", "quarter", "block").agg(F.bitmap_construct_agg("bit").alias("bits"))
 
 
 def orders_by_period(bitmaps: DataFrame) -> DataFrame:

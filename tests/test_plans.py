@@ -9,7 +9,7 @@ import io
 import pytest
 
 from starsales import jobs
-from starsales.plans import customers, dashboard, growth, reports
+from starsales.plans import customers, dashboard, growth, order_counts, reports
 from starsales.plans.star import build_star
 from starsales.sources import gold
 from starsales.sources.raw import read_raw
@@ -34,6 +34,15 @@ def test_no_python_in_report_plans(spark, sf001, job):
         assert marker not in plan
 
 
+def test_ids_of_a_month_meet_before_they_become_bitmaps(spark, sf001, monkeypatch):
+    monkeypatch.setattr(order_counts, "ROWS_PER_TASK", 1_000)
+    raw = read_raw(spark, sf001)
+    plan = order_counts.order_bitmaps(build_star(raw), raw.order_lines)._jdf.queryExecution().executedPlan().toString()
+    above, _, below = plan.partition("Exchange hashpartitioning(")
+    assert "partial_bitmap_construct_agg" in above and "bitmap_construct_agg" not in below
+    assert int(below.split("),")[0].split(", ")[-1].rstrip(")")) == -(-raw.order_lines.count() // 1_000)
+
+
 def test_dashboard_date_slice_is_pushed_to_the_scan(spark, sf001):
     plan = _plan(jobs.filter_sales(spark, sf001))
     scans = [block for block in plan.split("\n\n") if "Scan parquet" in block and "order_lines" in block]
