@@ -45,6 +45,14 @@ def test_no_key_range_exceeds_twice_the_mean(spark, monkeypatch, ranges):
     assert max(b - a for a, b in zip(bounds, bounds[1:])) <= 2 * rows / ranges
 
 
+def test_a_task_numbers_one_range_of_ids(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_RANGE", 1_000)
+    keyed = keys.with_dense_key(spark.range(40_000).withColumnRenamed("id", "k"), "k", "key")
+    tasks = [r["count"] for r in keyed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 40_000
+    assert max(tasks) <= 2_000
+
+
 def test_repeated_id_fails_the_key_build(spark):
     df = spark.createDataFrame([(1,), (2,), (2,)], "k long")
     with pytest.raises(Exception):
