build_sales_cube: store sales as joined and move them once per count

Symptom: build_sales_cube shuffled 916 MB for an input of 0.07 GB.
Evidence: One shuffle of 244 MB moved every sale with its labels to add up rows of one order, which merged only 5% of them. Four more moved all pairs of order or customer and cell twice, to protect tasks from very active keys.
Fix: Sales are stored without that grouping, and pairs move once for orders and once for customers. Only keys with over 10,000 rows are cut to one row a cell first.
Effect: at 1 GB of input CPU 2923 -> 2247 s, shuffle 7.67 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.68 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 1409 -> 1409 MB; at 6 GB of input CPU 14760 -> 10804 s, shuffle 47.35 -> 19.02 GB, spill 0.00 -> 0.00 GB, read 15.37 -> 15.72 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 1845 -> 1845 MB; with hot keys, at 1 GB of input CPU 2590 -> 2316 s, shuffle 7.28 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.64 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 1309 -> 1309 MB.

@@ -12,19 +12,26 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsales.functions.money import money_ratio, sql_money_ratio, sum_money, sum_units
+from starsales.functions.money import money_ratio, sql_money_ratio
 from starsales.plans.star import Star, over_star, with_period
 from starsales.schemas import MONEY_TOTAL
 
 # Rows of orders whose totals a task holds comfortably.
 ROWS_PER_TASK = 250_000
+# An order or customer with more rows than this is cut to one row a cell before a task takes it; at most so many are looked for.
+BUSY_ROWS = 10_000
+MOST_BUSY = 1_000
 CELL = ("year_month", "year", "quarter", "category", "city")
 
 
 def order_cells(star: Star) -> DataFrame:
-    """Revenue and units of each order per month, category and city; to be stored, since the cube reads it several times."""
-    sums = (sum_money("total_revenue").alias("revenue"), sum_units("quantity_sold").alias("quantity"))
-    return with_period(star.sales).groupBy("order_id", "customer_id", *CELL).agg(*sums)
+    """Revenue and units of each sale with its month, category and city; to be stored, since the cube reads it several times.
+
+    Rows of one order in one cell aren't added up: that would move every sale with its labels, and the cube counts an order once anyway.
+    """
+    return with_period(star.sales).select(
+        "order_id", "customer_id", *CELL, F.col("total_revenue").alias("revenue"), F.col("quantity_sold").alias("quantity")
+    )
 
 
 def _totals_over(cell: Column) -> Column:
@@ -65,12 +72,18 @@ def sales_cube(cells: DataFrame, totals: DataFrame) -> DataFrame:
     totals_of = F.broadcast(totals.groupBy("number").agg(F.collect_list("total").alias("totals")))
     same = reduce(lambda a, b: a & b, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in CELL])
     numbered = cells.join(numbers, same).select("order_id", "customer_id", "number")
-    tasks = max(math.ceil(cells.count() / ROWS_PER_TASK), cells.sparkSession.sparkContext.defaultParallelism)
+    most = [F.expr(f"approx_top_k({key}, {MOST_BUSY}, {10 * MOST_BUSY})").alias(key) for key in ("order_id", "customer_id")]
+    seen = cells.agg(F.count("*").alias("rows"), *most).first()
+    tasks = max(math.ceil(seen["rows"] / ROWS_PER_TASK), cells.sparkSession.sparkContext.defaultParallelism)
 
     def members(key: str, name: str) -> DataFrame:
+        own = numbered.select(key, "number")
+        busy = [r["item"] for r in seen[key] or [] if r["count"] > BUSY_ROWS]
+        if busy:
+            is_busy = F.coalesce(F.col(key).isin(busy), F.lit(False))
+            own = own.where(~is_busy).unionByName(own.where(is_busy).distinct())
         # All cells of an order or customer meet in one task before they multiply into totals, which then needn't be moved.
-        own = numbered.select(key, "number").repartition(tasks, key, "number").distinct().repartition(tasks, key)
-        own = own.join(totals_of, "number").select(key, F.explode("totals").alias("total")).distinct()
+        own = own.repartition(tasks, key).join(totals_of, "number").select(key, F.explode("totals").alias("total")).distinct()
         return own.groupBy("total").agg(F.count("*").alias(name))
 
     sums = totals.groupBy("total", "of").agg(
