@@ -144,18 +144,22 @@ def _totals(sales: DataFrame, keys: list[str]) -> DataFrame:
     Sums carry the number of their non-null terms, so that a total is null exactly if every term was. Order counts
     add up because an order lies in one range, and either in the bulk or in the feed.
     """
-    parts = [
-        F.coalesce(F.sum("total_revenue"), F.lit(0)).cast("decimal(38,2)").alias("rev_sum"),
+    sales = sales.withColumn("year_month", cal.year_month("order_date"))
+    # The sales are read and joined once: first to a row for each order and month, then to both kinds of totals.
+    orders = sales.groupBy(*keys, "order_id", "year_month", "late").agg(
+        F.coalesce(F.sum("total_revenue"), F.lit(0)).alias("rev_sum"),
         F.count("total_revenue").alias("rev_n"),
-        F.coalesce(F.sum("quantity_sold"), F.lit(0)).cast("long").alias("qty_sum"),
+        F.coalesce(F.sum("quantity_sold"), F.lit(0)).alias("qty_sum"),
         F.count("quantity_sold").alias("qty_n"),
-        F.count_distinct("order_id").alias("orders"),
         F.count("*").alias("lines"),
-    ]
-    sales = sales.withColumn("year_month", cal.year_month("order_date"))
-    by_month = sales.groupBy(*keys, "year_month", "late").agg(*parts)
-    overall = sales.groupBy(*keys).agg(*parts).select(*keys, F.lit(None).alias("year_month"), F.lit(None).alias("late"), *_PART_COLUMNS)
-    return by_month.unionByName(overall)
+    )
+    # An order with several months counts in each of them, and once over all months.
+    place = F.row_number().over(Window.partitionBy(*keys, "order_id").orderBy("year_month", "late"))
+    sums = [F.sum(name).cast(kind).alias(name) for name, kind in _PARTS if name != "orders"]
+    counts = [F.count("order_id").alias("in_month"), F.count(F.when(F.col("place") == 1, F.col("order_id"))).alias("in_all")]
+    months = [*keys, "year_month", "late"]
+    totals = orders.withColumn("place", place).groupingSets([months, keys], *months).agg(*sums, *counts)
+    return totals.withColumn("orders", F.when(F.col("year_month").isNull(), F.col("in_all")).otherwise(F.col("in_month"))).select(*months, *_PART_COLUMNS)
 
 
 def _apply(state: FeedState, rows: DataFrame, batch_id: int, order_range: Column) -> None:

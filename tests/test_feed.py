@@ -218,3 +218,21 @@ def test_an_empty_feed_leaves_the_star_as_it_is(spark, small, tmp_path):
     read_table(spark, small, "order_feed").limit(0).write.parquet(str(tmp_path / "none"))
     counts = gold.update_from_feed(spark, read_raw(spark, small), str(tmp_path / "none"), str(tmp_path / "gold"), dt.date(2026, 1, 1))
     assert all(r.rows_before == r.rows_after for r in counts.collect())
+
+
+def test_totals_of_months_and_of_all_months_come_from_one_reading(spark, tmp_path):
+    # Made up for the test: order 1 has rows in two months, one of them late, order 2 has no revenue, order 3 the same row twice.
+    march, april = dt.date(2025, 3, 1), dt.date(2025, 4, 1)
+    rows = [(1, march, False, 10, 1), (1, april, True, 20, None), (2, march, False, None, 2), (3, april, False, 5, 1), (3, april, False, 5, 1)]
+    sales = spark.createDataFrame(rows, "order_id long, order_date date, late boolean, total_revenue long, quantity_sold long")
+    sales = sales.withColumn("total_revenue", F.col("total_revenue").cast("decimal(18,2)"))
+    sales.write.parquet(str(tmp_path / "sales"))
+    totals = feed._totals(spark.read.parquet(str(tmp_path / "sales")), [])
+    assert totals._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert sorted(tuple(r) for r in totals.fillna("", ["year_month"]).fillna(False, ["late"]).collect()) == [
+        ("", False, 40, 4, 5, 4, 3, 5),
+        ("2025-03", False, 10, 1, 3, 2, 2, 2),
+        ("2025-04", False, 10, 2, 2, 2, 1, 2),
+        ("2025-04", True, 20, 1, 0, 0, 1, 1),
+    ]
+    assert feed._totals(sales.limit(0), []).where("year_month is not null").isEmpty()
