@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsales.operators import dims, fact
+from starsales.operators.keys import cut_points
 from starsales.plans.star import Star, star_from_tables
 from starsales.schemas import table_schema
 from starsales.sources.raw import Raw, read_or_empty
@@ -75,9 +76,12 @@ def refresh_gold(spark: SparkSession, raw: Raw, gold_dir: str, as_of: dt.date |
     before = _current(spark, gold_dir)
     number = before.version + 1 if before else 1
     root = _new_folder(gold_dir, number)
-    date_dim = dims.dim_date(raw.order_lines, as_of)
-    product_dim = dims.dim_product(raw.products)
-    keys = dims.customer_keys(raw.customers)
+    # Dimensions are computed to be validated and again to be written, so what can be found once is found here.
+    ends = raw.order_lines.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
+    date_dim = dims.dim_date(spark.createDataFrame([(ends["lo"],), (ends["hi"],)], "order_date date"), as_of)
+    customer_cuts, product_cuts = cut_points([(raw.customers, "customer_id"), (raw.products, "product_id")])
+    product_dim = dims.dim_product(raw.products, cuts=product_cuts)
+    keys = dims.customer_keys(raw.customers, cuts=customer_cuts)
     customer_dim = dims.dim_customer(raw.customers, raw.order_lines, keyed=keys)
     _validate("dim_date", date_dim, "date_key", ["date_key", "full_date"])
     _validate("dim_product", product_dim, "product_id", ["product_key", "product_id"])

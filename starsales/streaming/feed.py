@@ -170,8 +170,8 @@ def _apply(state: FeedState, rows: DataFrame, batch_id: int, order_range: Column
         by_range.write.mode("overwrite").partitionBy("order_range").parquet(f"{state.work_dir}/{name}/batch_id={batch_id}")
         return state.log(name).where(F.col("batch_id") == batch_id).drop("batch_id")
 
-    touched = write("rows", rows.withColumn("order_range", order_range)).select("order_range").distinct()
-    own = F.col("order_range").isin([r["order_range"] for r in touched.collect()])
+    touched = write("rows", rows.withColumn("order_range", order_range)).select("order_range").distinct().collect()
+    own = F.col("order_range").isin([r["order_range"] for r in touched])
     so_far = state.log("rows").where(own & (F.col("batch_id") <= batch_id)).drop("batch_id")
     loaded = read_or_empty(state.spark, f"{state.work_dir}/order_ids", _ORDER_IDS).where(own)
     kept = write("judged", judge_rows(so_far, loaded)).where("reason is null").drop("reason")
@@ -181,7 +181,8 @@ def _apply(state: FeedState, rows: DataFrame, batch_id: int, order_range: Column
     sales = sales.withColumn("order_date", cal.key_to_date("date_key")).withColumn("late", _late())
     write("totals", _totals(sales, ["order_range"]))
     # Last, for it makes the batch count.
-    touched.write.mode("overwrite").parquet(f"{state.work_dir}/batches/batch_id={batch_id}")
+    listed = state.spark.createDataFrame(touched, "order_range int").coalesce(1)
+    listed.write.mode("overwrite").parquet(f"{state.work_dir}/batches/batch_id={batch_id}")
 
 
 def apply_feed(state: FeedState, order_lines: DataFrame, feed_path: str, files_per_batch: int | None = None) -> FeedState:

@@ -94,3 +94,16 @@ def test_reports_fail_on_repeated_ids_even_without_keys(spark, sf001):
     conflicting = Raw(raw.customers.unionByName(first), raw.products, raw.order_lines)
     with pytest.raises(Exception):
         reports.sales_by_category(build_star(conflicting)).collect()
+
+
+def test_the_calendar_of_a_load_takes_order_dates_read_once(spark, data_root, tmp_path, monkeypatch):
+    raw, day = read_raw(spark, str(data_root / "sf0.001")), dt.date(2026, 1, 1)
+    want = _rows(build_star(raw, day).dim_date)
+    dim_date, given = gold.dims.dim_date, []
+    monkeypatch.setattr(gold.dims, "dim_date", lambda dates, as_of: given.append(dates) or dim_date(dates, as_of))
+    gold.refresh_gold(spark, raw, str(tmp_path / "dated"), day)
+    assert "FileScan" not in given[0]._jdf.queryExecution().executedPlan().toString()
+    assert _rows(gold.stored_tables(spark, str(tmp_path / "dated"))["dim_date"]) == want
+    undated = Raw(raw.customers, raw.products, raw.order_lines.withColumn("order_date", F.lit(None).cast("date")))
+    gold.refresh_gold(spark, undated, str(tmp_path / "undated"), day)
+    assert [r.full_date for r in gold.stored_tables(spark, str(tmp_path / "undated"))["dim_date"].collect()] == [day]
